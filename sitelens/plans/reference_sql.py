@@ -7,6 +7,8 @@ with the Spark plan (which aggregates before joining) checks that rewrite.
 Ties of "most common" labels go to the lowest label, as in the Spark jobs.
 """
 
+from sitelens.operators.hits import HIT_COLUMNS
+
 STG_PAGEVIEWS_SQL = """
 SELECT "date" AS pageview_date, landingPage AS landingpage,
   landingPagePlusQueryString AS landingpageplusquerystring, newUsers AS newusers,
@@ -353,3 +355,190 @@ SELECT s.pageview_date, s.staged_pageviews, coalesce(r.rollup_pageviews, 0) AS r
        THEN coalesce(r.rollup_pageviews, 0) / s.staged_pageviews END AS inflation,
   coalesce(r.rollup_rows, 0) AS rollup_rows, coalesce(r.capped_rows, 0) AS capped_rows
 FROM s LEFT JOIN r ON r.pageview_date = s.pageview_date"""
+
+# ------------------------------------------------------------ hit-level jobs
+
+def unique_hits_sql(columns) -> str:
+    """CTE ``u``: one row per hit_id, its first arrival, ties by the columns used."""
+    order = ", ".join(f"{c} NULLS FIRST" for c in ["received_at"] + [
+        c for c in HIT_COLUMNS if c in set(columns) and c not in ("hit_id", "received_at")])
+    return f"""
+WITH u AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY hit_id ORDER BY {order}) AS rn FROM hits)
+  WHERE rn = 1)"""
+
+
+_UNIQUE_HITS = unique_hits_sql(HIT_COLUMNS)
+
+DEDUP_HITS_SQL = _UNIQUE_HITS + "\nSELECT * FROM u"
+
+DAILY_TRAFFIC_SQL = unique_hits_sql(["ts", "user_id", "session_id", "eventName", "firstSessionDate", "session_engaged"]) + """
+SELECT CAST(ts AS DATE) AS "date", COUNT(*) AS hits,
+  COUNT(*) FILTER (WHERE eventName = 'page_view') AS pageviews,
+  COUNT(DISTINCT session_id) AS sessions, COUNT(DISTINCT user_id) AS users,
+  COUNT(DISTINCT user_id) FILTER (WHERE firstSessionDate = CAST(ts AS DATE)) AS new_users,
+  COUNT(DISTINCT session_id) FILTER (WHERE session_engaged) AS engaged_sessions,
+  (COUNT(DISTINCT session_id) FILTER (WHERE session_engaged)) / COUNT(DISTINCT session_id)
+    AS engagement_rate
+FROM u GROUP BY 1"""
+
+_SESSION_HITS = unique_hits_sql(["ts", "user_id", "session_id", "eventName", "pagePath",
+                                 "landingPage", "sessionSource", "sessionMedium",
+                                 "session_engaged"])
+
+_SESSIONS = """,
+sessions AS (
+  SELECT session_id, MIN(user_id) AS user_id, MIN(ts) AS session_start,
+    MAX(ts) AS session_end, COUNT(*) AS hits,
+    COUNT(*) FILTER (WHERE eventName = 'page_view') AS pageviews,
+    COUNT(DISTINCT pagePath) AS distinct_pages, MIN(landingPage) AS landing_page,
+    arg_max_null(pagePath, (ts, hit_id)) AS exit_page, MIN(sessionSource) AS sessionSource,
+    MIN(sessionMedium) AS sessionMedium, MAX(session_engaged) AS session_engaged
+  FROM u GROUP BY session_id)"""
+
+SESSION_SUMMARY_SQL = _SESSION_HITS + _SESSIONS + "\nSELECT * FROM sessions"
+
+LANDING_PAGE_PERFORMANCE_SQL = _SESSION_HITS + _SESSIONS + """
+SELECT landing_page, COUNT(*) AS sessions,
+  COUNT(*) FILTER (WHERE session_engaged) AS engaged_sessions,
+  1 - (COUNT(*) FILTER (WHERE session_engaged)) / COUNT(*) AS bounce_rate,
+  COUNT(*) FILTER (WHERE pageviews <= 1) AS single_page_sessions,
+  AVG(pageviews) AS avg_pageviews
+FROM sessions GROUP BY 1"""
+
+PAGE_TRANSITIONS_SQL = unique_hits_sql(["ts", "session_id", "eventName", "pagePath"]) + """,
+v AS (
+  SELECT session_id, pagePath,
+    lag(pagePath) OVER (PARTITION BY session_id ORDER BY ts, hit_id) AS prev
+  FROM u WHERE eventName = 'page_view' AND pagePath IS NOT NULL)
+SELECT prev AS from_page, pagePath AS to_page, COUNT(*) AS transitions,
+  COUNT(DISTINCT session_id) AS sessions
+FROM v WHERE prev IS NOT NULL GROUP BY 1, 2"""
+
+FUNNEL_CONVERSION_SQL = unique_hits_sql(["ts", "session_id", "sessionSource", "eventName"]) + """,
+s1 AS (
+  SELECT session_id, MIN(sessionSource) AS src,
+    MIN(ts) FILTER (WHERE lower(eventName) = 'page_view') AS t1
+  FROM u GROUP BY 1),
+s2 AS (
+  SELECT s1.*, (SELECT MIN(x.ts) FROM u x WHERE x.session_id = s1.session_id
+                AND lower(x.eventName) = 'form_start' AND x.ts >= s1.t1) AS t2 FROM s1),
+s3 AS (
+  SELECT s2.*, (SELECT MIN(x.ts) FROM u x WHERE x.session_id = s2.session_id
+                AND lower(x.eventName) = 'form_submit' AND x.ts >= s2.t2) AS t3 FROM s2),
+s4 AS (
+  SELECT s3.*, (SELECT MIN(x.ts) FROM u x WHERE x.session_id = s3.session_id
+                AND contains(lower(x.eventName), 'conversion')
+                AND lower(x.eventName) NOT IN ('page_view', 'form_start', 'form_submit')
+                AND x.ts >= s3.t3) AS t4 FROM s3),
+per_source AS (
+  SELECT src, COUNT(t1) AS c1, COUNT(t2) AS c2, COUNT(t3) AS c3, COUNT(t4) AS c4
+  FROM s4 GROUP BY 1 HAVING COUNT(t1) > 0)
+SELECT src AS sessionSource, 1 AS step, 'page_view' AS step_name, c1 AS sessions FROM per_source
+UNION ALL SELECT src, 2, 'form_start', c2 FROM per_source
+UNION ALL SELECT src, 3, 'form_submit', c3 FROM per_source
+UNION ALL SELECT src, 4, 'conversion', c4 FROM per_source"""
+
+HOURLY_TRAFFIC_HEATMAP_SQL = unique_hits_sql(["ts", "session_id", "eventName"]) + """,
+st AS (SELECT session_id, MIN(ts) AS t FROM u GROUP BY 1),
+a AS (SELECT isodow(ts) AS weekday, hour(ts) AS hour, COUNT(*) AS hits,
+        COUNT(*) FILTER (WHERE eventName = 'page_view') AS page_views FROM u GROUP BY 1, 2),
+b AS (SELECT isodow(t) AS weekday, hour(t) AS hour, COUNT(*) AS n FROM st GROUP BY 1, 2)
+SELECT a.weekday, a.hour, a.hits, a.page_views, coalesce(b.n, 0) AS sessions_started
+FROM a LEFT JOIN b ON a.weekday = b.weekday AND a.hour = b.hour"""
+
+FIRST_LAST_TOUCH_ATTRIBUTION_SQL = unique_hits_sql(["ts", "user_id", "session_id", "sessionSource", "eventName"]) + """,
+s AS (
+  SELECT session_id, MIN(user_id) AS user_id, MIN(ts) AS start,
+    MIN(sessionSource) AS src,
+    bool_or(coalesce(contains(lower(eventName), 'conversion'), false)) AS conv
+  FROM u GROUP BY 1),
+f AS (SELECT user_id, arg_min(src, (start, session_id)) AS first_src FROM s GROUP BY 1),
+c AS (SELECT s.src, f.first_src FROM s JOIN f ON s.user_id = f.user_id WHERE conv),
+credits AS (SELECT src, 0 AS ft, 1 AS lt FROM c UNION ALL SELECT first_src, 1, 0 FROM c)
+SELECT src AS sessionSource, SUM(ft) AS first_touch, SUM(lt) AS last_touch
+FROM credits GROUP BY 1"""
+
+LATE_ARRIVALS_BY_HOUR_SQL = """
+SELECT date_trunc('hour', received_at) AS arrival_hour, COUNT(*) AS delivered,
+  COUNT(*) FILTER (WHERE received_at > ts + INTERVAL 1 HOUR) AS late,
+  COUNT(*) FILTER (WHERE received_at < ts) AS early,
+  CAST(MAX(floor((epoch_us(received_at) - epoch_us(ts)) / 1000000.0)) AS BIGINT)
+    AS max_delay_seconds
+FROM hits GROUP BY 1"""
+
+_IN_RANGE = "CAST(ts AS DATE) BETWEEN DATE '2024-10-01' AND DATE '2025-03-31'"
+
+PAGE_REPORT_SQL = unique_hits_sql(["ts", "user_id", "session_id", "eventName", "firstSessionDate", "engagement_seconds", "pagePath", "landingPage", "landingPagePlusQueryString", "pageTitle", "sessionSource", "sessionMedium", "pageReferrer"]) + f""",
+h AS (
+  SELECT CAST(ts AS DATE) AS "date", coalesce(pagePath, '(not set)') AS pagePath,
+    coalesce(landingPage, '(not set)') AS landingPage,
+    coalesce(landingPagePlusQueryString, '(not set)') AS landingPagePlusQueryString,
+    coalesce(pageTitle, '(not set)') AS pageTitle,
+    coalesce(sessionSource, '(not set)') AS sessionSource,
+    coalesce(sessionMedium, '(not set)') AS sessionMedium,
+    coalesce(pageReferrer, '(not set)') AS pageReferrer,
+    user_id, session_id, eventName, firstSessionDate, engagement_seconds
+  FROM u WHERE {_IN_RANGE})
+SELECT "date", pagePath, landingPage, landingPagePlusQueryString, pageTitle, sessionSource,
+  sessionMedium, pageReferrer,
+  CAST(COUNT(*) FILTER (WHERE eventName = 'page_view') AS INTEGER) AS screenPageViews,
+  CAST(COUNT(DISTINCT session_id) AS INTEGER) AS sessions,
+  CAST(COUNT(DISTINCT user_id) AS INTEGER) AS totalUsers,
+  CAST(COUNT(DISTINCT user_id) FILTER (WHERE firstSessionDate = "date") AS INTEGER) AS newUsers,
+  CAST(coalesce(SUM(engagement_seconds), 0) AS FLOAT) AS userEngagementDuration
+FROM h GROUP BY ALL"""
+
+ENGAGEMENT_REPORT_SQL = unique_hits_sql(["ts", "session_id", "eventName", "pagePath", "pageTitle", "sessionSource", "sessionMedium", "session_engaged", "session_seconds", "engagement_seconds"]) + f""",
+h AS (
+  SELECT CAST(ts AS DATE) AS "date", coalesce(pagePath, '(not set)') AS pagePath,
+    coalesce(pageTitle, '(not set)') AS pageTitle,
+    strftime(ts, '%Y%m%d%H%M') AS dateHourMinute,
+    coalesce(eventName, '(not set)') AS eventName,
+    coalesce(sessionSource, '(not set)') AS sessionSource,
+    coalesce(sessionMedium, '(not set)') AS sessionMedium,
+    session_id, session_engaged, session_seconds, engagement_seconds
+  FROM u WHERE {_IN_RANGE}),
+r AS (
+  SELECT "date", pagePath, pageTitle, dateHourMinute, eventName, sessionSource, sessionMedium,
+    COUNT(*) AS ec, coalesce(SUM(engagement_seconds), 0) AS ued
+  FROM h GROUP BY ALL),
+per_session AS (
+  SELECT "date", pagePath, pageTitle, dateHourMinute, eventName, sessionSource, sessionMedium,
+    session_id, bool_or(coalesce(session_engaged, false)) AS eng,
+    MIN(session_seconds) AS secs
+  FROM h GROUP BY ALL),
+ss AS (
+  SELECT "date", pagePath, pageTitle, dateHourMinute, eventName, sessionSource, sessionMedium,
+    COUNT(*) AS n, COUNT(*) FILTER (WHERE eng) AS e, AVG(secs) AS asd
+  FROM per_session GROUP BY ALL)
+SELECT r."date", r.pagePath, r.pageTitle, r.dateHourMinute, r.eventName, r.sessionSource,
+  r.sessionMedium, CAST(r.ec AS INTEGER) AS eventCount, CAST(ss.e AS INTEGER) AS engagedSessions,
+  CAST(1 - ss.e / ss.n AS FLOAT) AS bounceRate, CAST(ss.asd AS FLOAT) AS averageSessionDuration,
+  CAST(r.ued AS FLOAT) AS userEngagementDuration
+FROM r JOIN ss ON r."date" = ss."date" AND r.pagePath = ss.pagePath
+  AND r.pageTitle = ss.pageTitle AND r.dateHourMinute = ss.dateHourMinute
+  AND r.eventName = ss.eventName AND r.sessionSource = ss.sessionSource
+  AND r.sessionMedium = ss.sessionMedium"""
+
+USER_REPORT_SQL = unique_hits_sql(["ts", "user_id", "session_id", "session_engaged", "city", "region", "deviceCategory", "operatingSystem", "browser", "firstSessionDate", "searchTerm", "platform"]) + f""",
+h AS (
+  SELECT CAST(ts AS DATE) AS "date", coalesce(city, '(not set)') AS city,
+    coalesce(region, '(not set)') AS region,
+    coalesce(deviceCategory, '(not set)') AS deviceCategory,
+    coalesce(operatingSystem, '(not set)') AS operatingSystem,
+    coalesce(browser, '(not set)') AS browser,
+    coalesce(firstSessionDate, CAST(ts AS DATE)) AS firstSessionDate,
+    coalesce(searchTerm, '(not set)') AS searchTerm,
+    coalesce(platform, '(not set)') AS platform,
+    user_id, session_id, coalesce(session_engaged, false) AS eng
+  FROM u WHERE {_IN_RANGE})
+SELECT "date", city, region, deviceCategory, operatingSystem, browser, firstSessionDate,
+  searchTerm, platform,
+  CAST(COUNT(DISTINCT user_id) AS INTEGER) AS totalUsers,
+  CAST(COUNT(DISTINCT user_id) FILTER (WHERE eng) AS INTEGER) AS activeUsers,
+  CAST((COUNT(DISTINCT session_id) FILTER (WHERE eng)) / COUNT(DISTINCT session_id) AS FLOAT)
+    AS engagementRate,
+  CAST(COUNT(DISTINCT session_id) / COUNT(DISTINCT user_id) AS FLOAT) AS sessionsPerUser
+FROM h GROUP BY ALL"""
