@@ -542,3 +542,38 @@ SELECT "date", city, region, deviceCategory, operatingSystem, browser, firstSess
     AS engagementRate,
   CAST(COUNT(DISTINCT session_id) / COUNT(DISTINCT user_id) AS FLOAT) AS sessionsPerUser
 FROM h GROUP BY ALL"""
+
+# ------------------------------------------------------------ loading health
+
+
+def _freshness(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, a."date", a.row_count, a.loads, a.first_loaded, a.last_loaded,
+  CAST(datediff('day', a."date", a.last_loaded) AS INTEGER) AS max_lag_days,
+  a.row_count - d.n AS repeated_rows
+FROM (SELECT "date", COUNT(*) AS row_count, COUNT(DISTINCT loaded_date) AS loads,
+        MIN(loaded_date) AS first_loaded, MAX(loaded_date) AS last_loaded
+      FROM {table} GROUP BY 1) a
+JOIN (SELECT "date", COUNT(*) AS n FROM (SELECT DISTINCT * FROM {table}) GROUP BY 1) d
+  ON a."date" IS NOT DISTINCT FROM d."date\""""
+
+
+RAW_LOAD_FRESHNESS_SQL = "\nUNION ALL".join(
+    _freshness(t) for t in ("ga_pageviews", "ga_engagement", "ga_users"))
+
+
+def _nulls(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, column_name, CAST(null_rows AS BIGINT) AS null_rows,
+  null_rows = 0 AS passed
+FROM (UNPIVOT (SELECT COUNT(*) - COUNT(COLUMNS(*)) FROM {table}) ON COLUMNS(*)
+      INTO NAME column_name VALUE null_rows)"""
+
+
+RAW_NULL_VIOLATIONS_SQL = "\nUNION ALL".join(
+    _nulls(t) for t in ("ga_pageviews", "ga_engagement", "ga_users"))
+
+CHECK_REPORT_HAS_DATA_SQL = """
+SELECT payload_id, feed, CAST(coalesce(len(rows), 0) AS INTEGER) AS row_count,
+  coalesce(len(rows), 0) > 0 AS passed
+FROM report_payloads"""
