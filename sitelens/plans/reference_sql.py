@@ -577,3 +577,30 @@ CHECK_REPORT_HAS_DATA_SQL = """
 SELECT payload_id, feed, CAST(coalesce(len(rows), 0) AS INTEGER) AS row_count,
   coalesce(len(rows), 0) > 0 AS passed
 FROM report_payloads"""
+
+AUDIT_MARTS_SQL = _MODELS + """
+SELECT 'fact_blog_engagement' AS table_name, 'pageview_date' AS column_name,
+  'not_null' AS check_name, COUNT(*) FILTER (WHERE pageview_date IS NULL) AS failures
+FROM fact_blog_engagement
+UNION ALL SELECT 'fact_blog_engagement', 'pagepath', 'not_null',
+  COUNT(*) FILTER (WHERE pagepath IS NULL) FROM fact_blog_engagement
+UNION ALL SELECT 'fact_blog_engagement', 'total_pageviews', 'not_null',
+  COUNT(*) FILTER (WHERE total_pageviews IS NULL) FROM fact_blog_engagement
+UNION ALL SELECT 'fact_blog_engagement', 'pagetype', 'accepted_values',
+  COUNT(*) FILTER (WHERE pagetype NOT IN ('blog', 'home_page', 'about_page', 'contact_page',
+    'family_page', 'branding_page', 'maternity_page', 'minis_page', 'seniors_page',
+    'photograhers_page', 'faq_page', 'other')) FROM fact_blog_engagement
+UNION ALL SELECT 'fact_event_engagement', 'event_date', 'not_null',
+  COUNT(*) FILTER (WHERE event_date IS NULL) FROM fact_event_engagement
+UNION ALL SELECT 'fact_event_engagement', 'event_hour', 'not_null',
+  COUNT(*) FILTER (WHERE event_hour IS NULL) FROM fact_event_engagement
+UNION ALL SELECT 'fact_event_engagement', 'eventtype', 'accepted_values',
+  COUNT(*) FILTER (WHERE eventtype NOT IN ('passive', 'active', 'conversion', 'other'))
+  FROM fact_event_engagement
+UNION ALL SELECT 'fact_user_sessions', 'session_date', 'not_null',
+  COUNT(*) FILTER (WHERE session_date IS NULL) FROM fact_user_sessions
+UNION ALL SELECT 'fact_user_sessions', 'user_recency_segment', 'accepted_values',
+  COUNT(*) FILTER (WHERE user_recency_segment NOT IN ('new', 'returning_week',
+    'returning_month', 'repeat_long_term')) FROM fact_user_sessions"""
+
+AUDIT_MARTS_SQL = f"SELECT *, failures = 0 AS passed FROM ({AUDIT_MARTS_SQL})"
