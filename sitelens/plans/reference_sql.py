@@ -604,3 +604,39 @@ UNION ALL SELECT 'fact_user_sessions', 'user_recency_segment', 'accepted_values'
     'returning_month', 'repeat_long_term')) FROM fact_user_sessions"""
 
 AUDIT_MARTS_SQL = f"SELECT *, failures = 0 AS passed FROM ({AUDIT_MARTS_SQL})"
+
+# ------------------------------------------------------------ streamed tables
+
+STREAM_DEDUP_HITS_SQL = DEDUP_HITS_SQL
+STREAM_DAILY_TRAFFIC_UPSERT_SQL = DAILY_TRAFFIC_SQL
+
+STREAM_HOURLY_PAGE_VIEWS_SQL = _UNIQUE_HITS + """
+SELECT date_trunc('hour', ts) AS window_start,
+  date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end, pagePath,
+  COUNT(*) AS page_views, COUNT(DISTINCT session_id) AS sessions
+FROM u WHERE eventName = 'page_view' GROUP BY 1, 2, 3"""
+
+STREAM_ACTIVE_USERS_SLIDING_SQL = _UNIQUE_HITS + """,
+w AS (
+  SELECT user_id, time_bucket(INTERVAL 5 MINUTES, ts) - to_minutes(CAST(5 * k AS INTEGER))
+    AS window_start
+  FROM u, range(3) t(k))
+SELECT window_start, window_start + INTERVAL 15 MINUTES AS window_end,
+  COUNT(DISTINCT user_id) AS active_users, COUNT(*) AS hits
+FROM w GROUP BY 1"""
+
+STREAM_SESSION_WINDOWS_SQL = _UNIQUE_HITS + """,
+g AS (
+  SELECT user_id, ts, eventName, session_id,
+    CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts, hit_id) IS NULL
+          OR ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, hit_id) > INTERVAL 30 MINUTES
+         THEN 1 ELSE 0 END AS st, hit_id
+  FROM u),
+n AS (
+  SELECT *, SUM(st) OVER (PARTITION BY user_id ORDER BY ts, hit_id
+                          ROWS UNBOUNDED PRECEDING) AS wid
+  FROM g)
+SELECT user_id, MIN(ts) AS window_start, MAX(ts) AS last_hit, COUNT(*) AS hits,
+  COUNT(*) FILTER (WHERE eventName = 'page_view') AS page_views,
+  COUNT(DISTINCT session_id) AS session_ids
+FROM n GROUP BY user_id, wid"""

@@ -100,5 +100,12 @@ def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
     return f"{table_dir}/{version.strip()}" if version else None
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never an input or a table)."""
+    fs, target = _fs(spark, path)
+    if fs.exists(target):
+        fs.delete(target, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
