@@ -640,3 +640,23 @@ SELECT user_id, MIN(ts) AS window_start, MAX(ts) AS last_hit, COUNT(*) AS hits,
   COUNT(*) FILTER (WHERE eventName = 'page_view') AS page_views,
   COUNT(DISTINCT session_id) AS session_ids
 FROM n GROUP BY user_id, wid"""
+
+# ------------------------------------------------------------ trends
+
+DAILY_PAGEVIEW_ANOMALIES_SQL = f"""
+WITH d AS ({DAILY_TRAFFIC_SQL}),
+b AS (
+  SELECT x."date", COUNT(y.pageviews) AS n, AVG(y.pageviews) AS m,
+    STDDEV_SAMP(y.pageviews) AS s
+  FROM d x LEFT JOIN d y ON y."date" BETWEEN x."date" - 28 AND x."date" - 1
+  GROUP BY x."date"),
+j AS (
+  SELECT d."date", d.pageviews, CAST(b.n AS INTEGER) AS baseline_days,
+    CASE WHEN b.n >= 14 THEN b.m END AS baseline_mean,
+    CASE WHEN b.n >= 14 THEN b.s END AS baseline_std
+  FROM d JOIN b ON b."date" = d."date")
+SELECT *, CASE WHEN baseline_std IS NOT NULL AND baseline_std <> 0
+               THEN (pageviews - baseline_mean) / baseline_std END AS z,
+  coalesce(abs(CASE WHEN baseline_std IS NOT NULL AND baseline_std <> 0
+                    THEN (pageviews - baseline_mean) / baseline_std END) > 3, false) AS is_anomaly
+FROM j"""
