@@ -52,10 +52,25 @@ def _n_values(headers: Column, values: Column) -> Column:
     return F.least(F.size(headers), F.greatest(F.coalesce(F.size(values), F.lit(0)), F.lit(0)))
 
 
+def _pos(kind: str, key: str) -> str:
+    return f"_{kind}_{key}"
+
+
+def with_header_positions(payloads: DataFrame, keys) -> DataFrame:
+    """Add, once per payload, the 1-based position of each key among the
+    dimension and the metric headers (0 when absent), so per-row lookups index
+    directly instead of searching the headers again for every row."""
+    cols = {}
+    for k in keys:
+        cols[_pos("d", k)] = F.array_position("dimension_headers", k)
+        cols[_pos("m", k)] = F.array_position("metric_headers", k)
+    return payloads.withColumns(cols)
+
+
 def _lookup(key: str, row: Column) -> tuple[Column, Column]:
-    """(present, value) of one named field of a report row."""
-    dh, mh = F.col("dimension_headers"), F.col("metric_headers")
-    pd, pm = F.array_position(dh, key), F.array_position(mh, key)
+    """(present, value) of one named field of a report row; needs the header
+    positions from :func:`with_header_positions`."""
+    pd, pm = F.col(_pos("d", key)), F.col(_pos("m", key))
     dv, mv = row["dimension_values"], row["metric_values"]
     in_d = (pd > 0) & (pd <= F.coalesce(F.size(dv), F.lit(0)))
     in_m = (pm > 0) & (pm <= F.coalesce(F.size(mv), F.lit(0)))
@@ -64,18 +79,24 @@ def _lookup(key: str, row: Column) -> tuple[Column, Column]:
 
 
 def record(row: Column) -> Column:
-    """The row as a map from header name to value text (first header wins)."""
-    dh, mh = F.col("dimension_headers"), F.col("metric_headers")
+    """The row as a map from header name to value text.
 
-    def entries(headers: Column, values: Column) -> Column:
-        named = F.slice(headers, 1, _n_values(headers, values))
-        return F.transform(named, lambda h, i: F.struct(h.alias("key"),
-                                                        F.get(values, i)["value"].alias("value")))
-
-    both = F.concat(entries(dh, row["dimension_values"]), entries(mh, row["metric_values"]))
-    first = F.filter(both, lambda e, i: F.array_position(
-        F.transform(both, lambda x: x["key"]), e["key"]) == i + 1)
-    return F.map_from_entries(first)
+    Headers are unique in practice and the map is built from two arrays; if a
+    name repeats, the first occurrence wins.
+    """
+    dh, mh = F.col("dimension_headers"), F.col("metric_headers")
+    dv, mv = row["dimension_values"], row["metric_values"]
+    nd, nm = _n_values(dh, dv), _n_values(mh, mv)
+    keys = F.concat(F.slice(dh, 1, nd), F.slice(mh, 1, nm))
+    values = F.concat(F.transform(F.slice(dv, 1, nd), lambda x: x["value"]),
+                      F.transform(F.slice(mv, 1, nm), lambda x: x["value"]))
+    first_wins = F.aggregate(
+        F.arrays_zip(keys.alias("k"), values.alias("v")),
+        F.create_map().cast("map<string,string>"),
+        lambda acc, e: F.when(F.map_contains_key(acc, e["k"]), acc)
+        .otherwise(F.map_concat(acc, F.create_map(e["k"], e["v"]))))
+    return F.when(F.size(F.array_distinct(keys)) == F.size(keys),
+                  F.map_from_arrays(keys, values)).otherwise(first_wins)
 
 
 def decode_report(payloads: DataFrame) -> DataFrame:
@@ -112,21 +133,28 @@ def check_has_data(payloads: DataFrame) -> DataFrame:
                            (n > 0).alias("passed"))
 
 
+ALL_REQUIRED = sorted({k for keys in FEED_REQUIRED_KEYS.values() for k in keys})
+
+
 def check_required_keys(payloads: DataFrame) -> DataFrame:
     """Required names missing from both header lists, rows lacking a required
     key, and whether the payload passes (it has rows and none is lacking)."""
     required = _required(F.col("feed"))
     headers = F.concat(F.col("dimension_headers"), F.col("metric_headers"))
     missing = F.array_sort(F.array_except(required, headers))
+    positioned = with_header_positions(payloads, ALL_REQUIRED).withColumns(
+        {f"_need_{k}": F.array_contains(required, k) for k in ALL_REQUIRED})
 
     def lacking(row: Column) -> Column:
-        present = F.map_keys(record(row))
-        return F.size(F.array_except(required, present)) > 0
+        out = F.lit(False)
+        for k in ALL_REQUIRED:
+            out = out | (F.col(f"_need_{k}") & ~_lookup(k, row)[0])
+        return out
 
     bad = F.size(F.filter(F.coalesce(F.col("rows"), F.array()), lacking)).cast("long")
-    return payloads.select("payload_id", "feed", missing.alias("missing_headers"),
-                           bad.alias("bad_rows"),
-                           ((_row_count(F.col("rows")) > 0) & (bad == 0)).alias("passed"))
+    return positioned.select("payload_id", "feed", missing.alias("missing_headers"),
+                             bad.alias("bad_rows"),
+                             ((_row_count(F.col("rows")) > 0) & (bad == 0)).alias("passed"))
 
 
 def _typed(kind: str, text: Column, date: Column) -> Column:
@@ -168,7 +196,9 @@ def assess_payloads(payloads: DataFrame, feed: str) -> DataFrame:
     keys = list(FEED_REQUIRED_KEYS[feed])
     rows = F.coalesce(F.col("rows"), F.array())
     n = _row_count(F.col("rows"))
-    return (payloads.filter(F.col("feed") == feed)
+    positioned = with_header_positions(payloads.filter(F.col("feed") == feed),
+                                       [name for name, _ in spec])
+    return (positioned
             .select("payload_id", "feed", "received_at", "dimension_headers", "metric_headers",
                     "rows", n.alias("row_count"),
                     F.forall(rows, lambda r: _row_has_keys(r, keys)).alias("keys_ok"),
@@ -187,6 +217,7 @@ def typed_rows(accepted: DataFrame, feed: str, keep: list[str] | None = None) ->
     keep = keep or []
     rows = accepted.select(*keep, "received_at", "dimension_headers", "metric_headers",
                            F.explode("rows").alias("row"))
+    rows = with_header_positions(rows, [name for name, _ in spec])
     row = F.col("row")
     date = P.report_date(_lookup("date", row)[1])
     cols = [_typed(kind, _lookup(name, row)[1], date).alias(name) for name, kind in spec]
