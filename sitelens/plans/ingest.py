@@ -33,12 +33,25 @@ def check_report_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.check_required_keys(_payloads(spark, data_dir))
 
 
-def load_feed(spark: SparkSession, payloads: DataFrame, feed: str, target: str) -> DataFrame:
+def load_feed(spark: SparkSession, payloads: DataFrame, feed: str, target: str,
+              run_date: str | None = None, start: str | None = None,
+              end: str | None = None) -> DataFrame:
     """Check, type and append one feed's payloads to the raw table at ``target``
-    (partitioned by date). Returns the rows appended per accepted payload."""
-    rows = PL.ingest_feed(payloads, feed)
-    sinks.append_partitioned(rows, target, "date")
-    return PL.load_report(payloads, feed)
+    (partitioned by date). Returns the rows appended per accepted payload.
+
+    With ``run_date`` (and optionally a backfill range) only the rows of that
+    load window are appended, as a scheduled daily load does; without it every
+    accepted row loads.
+    """
+    rows = PL.ingest_feed(payloads, feed, keep=["payload_id"])
+    if run_date or start or end:
+        rows = PL.load_window(rows, run_date, start, end)
+    columns = [f.name for f in FEED_SCHEMAS[feed].fields]
+    sinks.append_partitioned(rows.select(*columns), target, "date")
+    if not (run_date or start or end):
+        return PL.load_report(payloads, feed)
+    return (rows.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+            .withColumn("feed", F.lit(feed)).select("payload_id", "feed", "rows_appended"))
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

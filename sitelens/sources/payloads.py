@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import parse as P
-from sitelens.schemas import FEED_REQUIRED_KEYS
+from sitelens.schemas import FEED_REQUIRED_KEYS, FEED_SCHEMAS
 
 # Raw column order and parse policy of each feed's typed table.
 FEED_SPECS: dict[str, list[tuple[str, str]]] = {
@@ -207,6 +207,29 @@ def assess_payloads(payloads: DataFrame, feed: str) -> DataFrame:
                         & F.col("parse_ok")))
 
 
+def stamp_load_metadata(df: DataFrame, arrival: Column) -> DataFrame:
+    """Add ``loaded_date``, the day before the arrival day, and ``source_system``."""
+    return df.withColumns({"loaded_date": F.date_sub(F.to_date(arrival), 1),
+                           "source_system": F.lit(SOURCE_SYSTEM)})
+
+
+def conform_schema(df: DataFrame, schema, keep: list[str] | None = None) -> DataFrame:
+    """Columns in the target table's order and types (plus ``keep`` in front)."""
+    return df.select(*(keep or []), *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def load_window(df: DataFrame, run_date: str, start: str | None = None,
+                end: str | None = None, column: str = "date") -> DataFrame:
+    """Rows of one load: the day before ``run_date`` by default, or the
+    inclusive backfill range [start, end] when one is given."""
+    if start or end:
+        lo = F.lit(start or end).cast("date")
+        hi = F.lit(end or start).cast("date")
+    else:
+        lo = hi = F.date_sub(F.lit(run_date).cast("date"), 1)
+    return df.filter(F.col(column).between(lo, hi))
+
+
 def typed_rows(accepted: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
     """Explode accepted payloads into typed raw rows with load metadata.
 
@@ -221,9 +244,8 @@ def typed_rows(accepted: DataFrame, feed: str, keep: list[str] | None = None) ->
     row = F.col("row")
     date = P.report_date(_lookup("date", row)[1])
     cols = [_typed(kind, _lookup(name, row)[1], date).alias(name) for name, kind in spec]
-    loaded = F.date_sub(F.to_date("received_at"), 1)
-    return rows.select(*keep, *cols, loaded.alias("loaded_date"),
-                       F.lit(SOURCE_SYSTEM).alias("source_system"))
+    typed = stamp_load_metadata(rows.select(*keep, "received_at", *cols), F.col("received_at"))
+    return conform_schema(typed, FEED_SCHEMAS[feed], keep)
 
 
 def ingest_feed(payloads: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:

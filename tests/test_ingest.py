@@ -241,3 +241,17 @@ def test_upsert_keeps_newest_payload_per_day(spark, made_up, tmp_path):
            .select(*ingest.FEED_SCHEMAS["pages"].fieldNames()).collect()]
     newest = [r for r in python_ingest([p for p in raw if p["payload_id"] == 6], "pages")]
     assert_same_rows(got, newest + [(date(2025, 1, 1),) + other[0][1:]])
+
+
+def test_load_window_and_report(spark, made_up, tmp_path):
+    df, raw = made_up
+    target = str(tmp_path / "pages")
+    # a daily run on 2025-03-02 loads the report day 2025-03-01
+    report = {r.payload_id: r.rows_appended
+              for r in ingest.load_feed(spark, df, "pages", target, run_date="2025-03-02").collect()}
+    assert report == {1: 3, 6: 1}
+    assert spark.read.parquet(target).count() == 4
+    # a backfill range that holds no report day loads nothing
+    other = str(tmp_path / "backfill")
+    assert ingest.load_feed(spark, df, "pages", other, start="2024-01-01",
+                            end="2024-01-31").count() == 0
