@@ -66,7 +66,7 @@ def target_encode(train: DataFrame, frames: list[DataFrame], column: str,
 
 
 def engaged_session_classifier(hits: DataFrame, cutoff: str = "2025-03-01",
-                               trees: int = 60, depth: int = 5) -> DataFrame:
+                               trees: int = 20, depth: int = 5) -> DataFrame:
     """Gradient-boosted trees trained on sessions starting before ``cutoff``;
     returns every later session with its label and predicted probability.
 
