@@ -55,7 +55,11 @@ def is_conversion(event: Column) -> Column:
 
 
 def in_range(df: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Hits whose date of ts lies in [start, end], both inclusive."""
+    """Hits whose date of ts lies in [start, end], both inclusive.
+
+    Copies of a hit share its time, so the range can be applied before
+    de-duplication, where it reaches the Parquet scan as a pushed filter.
+    """
     day = F.to_date("ts")
     if start:
         df = df.filter(day >= F.lit(start).cast("date"))
@@ -256,9 +260,9 @@ def page_report(hits: DataFrame, start: str | None = C.HITS_START,
                 end: str | None = C.HITS_END) -> DataFrame:
     """The daily page report built from hits, one row per date and 7 dimensions."""
     c = F.col
-    h = in_range(unique_hits(hits, ["ts", "user_id", "session_id", "eventName",
-                                    "firstSessionDate", "engagement_seconds", *PAGE_DIMS]),
-                 start, end)
+    h = unique_hits(in_range(hits, start, end),
+                    ["ts", "user_id", "session_id", "eventName", "firstSessionDate",
+                     "engagement_seconds", *PAGE_DIMS])
     h = h.select(F.to_date("ts").alias("date"), *[_not_set(d) for d in PAGE_DIMS],
                  "user_id", "session_id", "eventName", "firstSessionDate", "engagement_seconds")
     keys = ["date", *PAGE_DIMS]
@@ -281,9 +285,9 @@ def engagement_report(hits: DataFrame, start: str | None = C.HITS_START,
     duration and engagement count once per report row.
     """
     c = F.col
-    h = in_range(unique_hits(hits, ["ts", "session_id", "eventName", "pagePath", "pageTitle",
-                                    "sessionSource", "sessionMedium", "session_engaged",
-                                    "session_seconds", "engagement_seconds"]), start, end)
+    h = unique_hits(in_range(hits, start, end),
+                    ["ts", "session_id", "eventName", "pagePath", "pageTitle", "sessionSource",
+                     "sessionMedium", "session_engaged", "session_seconds", "engagement_seconds"])
     h = h.select(F.to_date("ts").alias("date"),
                  F.date_format("ts", "yyyyMMddHHmm").alias("dateHourMinute"),
                  *[_not_set(d) for d in EVENT_DIMS if d != "dateHourMinute"],
@@ -316,8 +320,8 @@ def user_report(hits: DataFrame, start: str | None = C.HITS_START,
     """The daily audience report built from hits, reduced per (row, session,
     user) before the distinct counts."""
     c = F.col
-    h = in_range(unique_hits(hits, ["ts", "user_id", "session_id", "session_engaged",
-                                    *USER_DIMS]), start, end)
+    h = unique_hits(in_range(hits, start, end),
+                    ["ts", "user_id", "session_id", "session_engaged", *USER_DIMS])
     date = F.to_date("ts")
     h = h.select(date.alias("date"),
                  *[_not_set(d) for d in USER_DIMS if d != "firstSessionDate"],

@@ -6,7 +6,7 @@
   per group instead of a sort of every session;
 * most viewed pages: a Misra-Gries heavy-hitter summary with ``k`` counters per
   task, merged across tasks;
-* first-visit proxies: HyperLogLog++ (``approx_count_distinct``).
+* first-visit proxies: HyperLogLog sketches over a hash of the visit key.
 """
 
 from __future__ import annotations
@@ -97,16 +97,22 @@ def approx_top_pages(hits: DataFrame, top: int = 20, counters: int = 4000) -> Da
 
 def approx_visits_by_time_bucket(fact_event: DataFrame, fact_blog: DataFrame,
                                  start: str = C.DEFAULT_START, end: str = C.DEFAULT_END,
-                                 pagetype: str | None = None, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct (channel, date, path) visit keys per
-    time bucket, over the same rows as the exact dashboard query."""
+                                 pagetype: str | None = None, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of the distinct (channel, date, path) visit keys per
+    time bucket, over the same rows as the exact dashboard query.
+
+    A key with a NULL part is not counted. Keys enter the sketch as a 64-bit
+    hash of the three parts; at 2^16 buckets the relative standard error is
+    about 0.4%, and each group's state is one compact sketch.
+    """
     c = F.col
     events = Q.filter_date_range(fact_event, "event_date", start, end)
     pages = Q.filter_page_type(fact_blog, pagetype).select("pagepath")
     kept = events.join(pages, "pagepath", "left_semi")
     key = F.when(c("session_channel").isNotNull() & c("event_date").isNotNull()
                  & c("pagepath").isNotNull(),
-                 F.struct("session_channel", "event_date", "pagepath"))
+                 F.xxhash64("session_channel", "event_date", "pagepath"))
     return (kept.groupBy("eventtimebucket")
-            .agg(F.approx_count_distinct(key, rsd).cast("double").alias("approx_first_visits"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double")
+                 .alias("approx_first_visits"))
             .orderBy(F.desc("approx_first_visits"), "eventtimebucket"))
