@@ -52,13 +52,19 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-def overwrite_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the whole table at ``path``, partitioned by ``partition_col``.
+def _clustered(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows grouped by the partition columns so each task writes few folders.
 
-    Rows are clustered by the partition column first, so each task writes few
-    partition folders and small tables do not turn into thousands of files.
+    A rebalance, not a plain repartition: adaptive execution splits a large
+    day across several tasks and merges small ones by their measured size, so
+    one busy day never lands in a single task and small tables stay few files.
     """
-    (df.repartition(partition_col).write.mode("overwrite")
+    return df.hint("rebalance", *cols)
+
+
+def overwrite_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the whole table at ``path``, partitioned by ``partition_col``."""
+    (_clustered(df, [partition_col]).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(path))
 
@@ -68,7 +74,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
 
     Rerunning with the same rows gives the same table.
     """
-    (df.repartition(*partition_cols).write.mode("overwrite")
+    (_clustered(df, partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
