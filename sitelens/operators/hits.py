@@ -341,3 +341,28 @@ def user_report(hits: DataFrame, start: str | None = C.HITS_START,
         (c("_e") / c("_s")).cast("float").alias("engagementRate"),
         (c("_s") / c("totalUsers")).cast("float").alias("sessionsPerUser"),
     )
+
+
+def weekly_returning_visitors(hits: DataFrame, weeks: int = 8) -> DataFrame:
+    """Retention by first-visit week: of the users first seen in a week (weeks
+    start on Monday), how many come back in each of the next ``weeks`` weeks.
+
+    Hits are reduced to one row per (user, active week) before anything else;
+    the first week per user is an aggregate of those rows, joined back by user
+    (many-to-one), and the cohort counts are aggregates again.
+    """
+    c = F.col
+    h = unique_hits(hits, ["ts", "user_id"])
+    active = (h.select("user_id", F.date_trunc("week", "ts").cast("date").alias("week"))
+              .distinct())
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    offsets = (active.join(first, "user_id")
+               .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
+                       .alias("weeks_after"), "user_id")
+               .filter(c("weeks_after") <= weeks))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    counts = offsets.groupBy("cohort_week", "weeks_after").agg(
+        F.count(F.lit(1)).alias("active_users"))
+    return (counts.join(sizes, "cohort_week")
+            .select("cohort_week", "weeks_after", "cohort_users", "active_users",
+                    (c("active_users") / c("cohort_users")).alias("retention")))

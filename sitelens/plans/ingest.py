@@ -33,6 +33,10 @@ def check_report_required_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.check_required_keys(_payloads(spark, data_dir))
 
 
+def report_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PL.report_arrival_lag(_payloads(spark, data_dir))
+
+
 def load_feed(spark: SparkSession, payloads: DataFrame, feed: str, target: str,
               run_date: str | None = None, start: str | None = None,
               end: str | None = None) -> DataFrame:

@@ -660,3 +660,19 @@ SELECT *, CASE WHEN baseline_std IS NOT NULL AND baseline_std <> 0
   coalesce(abs(CASE WHEN baseline_std IS NOT NULL AND baseline_std <> 0
                     THEN (pageviews - baseline_mean) / baseline_std END) > 3, false) AS is_anomaly
 FROM j"""
+
+# ------------------------------------------------------------ added reports
+
+WEEKLY_RETURNING_VISITORS_SQL = unique_hits_sql(["ts", "user_id"]) + """,
+active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM u),
+first AS (SELECT user_id, MIN(week) AS cohort_week FROM active GROUP BY 1),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_users FROM first GROUP BY 1),
+counts AS (
+  SELECT f.cohort_week, CAST(datediff('day', f.cohort_week, a.week) / 7 AS INTEGER) AS weeks_after,
+    COUNT(*) AS active_users
+  FROM active a JOIN first f ON a.user_id = f.user_id
+  WHERE datediff('day', f.cohort_week, a.week) / 7 <= 8
+  GROUP BY 1, 2)
+SELECT c.cohort_week, c.weeks_after, s.cohort_users, c.active_users,
+  c.active_users / s.cohort_users AS retention
+FROM counts c JOIN sizes s ON s.cohort_week = c.cohort_week"""

@@ -85,3 +85,7 @@ def referrer_pageviews_from_hits(spark: SparkSession, data_dir: str) -> DataFram
         rollup.page_daily_rollup(staging.stage_pageviews(raw_pages),
                                  staging.stage_engagement(raw_events)), 100)
     return Q.pageviews_by_referrer(fact, C.HITS_START, C.HITS_END, None)
+
+
+def weekly_returning_visitors(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
+    return H.weekly_returning_visitors(_hits(spark, data_dir), weeks)

@@ -257,3 +257,37 @@ def load_report(payloads: DataFrame, feed: str) -> DataFrame:
     """Rows appended per accepted payload: accepted payloads load whole."""
     return (assess_payloads(payloads, feed).filter("accepted")
             .select("payload_id", "feed", F.col("row_count").cast("long").alias("rows_appended")))
+
+
+def report_arrival_lag(payloads: DataFrame) -> DataFrame:
+    """Per feed and report day of accepted payloads: how many payloads carried
+    the day, when the first and last arrived, the greatest delay in days after
+    the report day, and how many were re-deliveries of content already seen
+    under another payload id (same headers and rows).
+
+    Payloads are checked exactly as for loading; the per-day figures come from
+    each payload's distinct report days, so rows are never exploded twice.
+    """
+    c = F.col
+    parts = []
+    for feed in FEED_SPECS:
+        assessed = assess_payloads(payloads, feed).filter("accepted")
+        positioned = with_header_positions(assessed, ["date"])
+        days = F.array_distinct(F.transform(
+            "rows", lambda r: P.report_date(_lookup("date", r)[1])))
+        parts.append(positioned.select(
+            "payload_id", "feed", "received_at",
+            F.xxhash64("dimension_headers", "metric_headers", "rows").alias("content"),
+            F.explode(days).alias("date")))
+    per_payload = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    first_copy = per_payload.groupBy("feed", "content").agg(
+        F.min(F.struct("received_at", "payload_id"))["payload_id"].alias("first_id"))
+    tagged = per_payload.join(first_copy, ["feed", "content"])
+    return tagged.groupBy("feed", "date").agg(
+        F.count_distinct("payload_id").alias("payloads"),
+        F.min("received_at").alias("first_arrival"),
+        F.max("received_at").alias("last_arrival"),
+        F.max(F.datediff(F.to_date("received_at"), c("date"))).alias("max_lag_days"),
+        F.count_distinct(F.when(c("payload_id") != c("first_id"), c("payload_id")))
+        .alias("redelivered"),
+    )
