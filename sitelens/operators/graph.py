@@ -13,11 +13,12 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sitelens.operators import hits as H
+from sitelens.operators.sequences import hour_bucket, with_previous
 from sitelens.session import shared_dir
 
 DAMPING = 0.85
@@ -90,25 +91,14 @@ START, CONVERSION, NULL = "<start>", "<conversion>", "<null>"
 
 
 def _previous_by_user(sessions: DataFrame) -> DataFrame:
-    """Each session with the source of the same user's previous session.
-
-    The order is (start, session_id). The sequential step runs per (user, day),
-    and the last session of the user's previous active day comes from a
-    per-day summary, so a user with a huge history never sits in one task.
-    """
+    """Each session with the source of the same user's previous session, in
+    (start, session_id) order; found per (user, hour) and stitched, so a user
+    with a huge history never sits in one task."""
     c = F.col
-    s = sessions.withColumn("_day", F.to_date("start"))
-    order = F.struct("start", "session_id")
-    in_day = Window.partitionBy("user_id", "_day").orderBy("start", "session_id")
-    s = s.withColumn("_prev", F.lag("sessionSource").over(in_day))
-    days = s.groupBy("user_id", "_day").agg(F.max_by("sessionSource", order).alias("_last"))
-    days = days.withColumn("_prev_day", F.lag("_last").over(
-        Window.partitionBy("user_id").orderBy("_day")))
-    s = s.join(days.select("user_id", "_day", "_prev_day"), ["user_id", "_day"])
-    first_in_day = F.row_number().over(in_day) == 1
-    return s.withColumn("prev_source", F.when(first_in_day, c("_prev_day")).otherwise(c("_prev"))) \
-        .withColumn("is_first", first_in_day & c("_prev_day").isNull()) \
-        .drop("_day", "_prev", "_prev_day")
+    out = with_previous(sessions, "user_id", ["start", "session_id"], ["sessionSource"],
+                        hour_bucket("start"))
+    return (out.withColumnRenamed("prev_sessionSource", "prev_source")
+            .withColumn("is_first", ~c("has_prev")).drop("has_prev"))
 
 
 def channel_transitions(hits: DataFrame) -> tuple[DataFrame, DataFrame]:

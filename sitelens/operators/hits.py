@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens import config as C
+from sitelens.operators.sequences import hour_bucket, with_previous
 
 PAGE_VIEW = "page_view"
 HIT_COLUMNS = ["hit_id", "ts", "received_at", "user_id", "session_id", "eventName", "pagePath",
@@ -135,16 +136,19 @@ def landing_page_performance(session_rows: DataFrame) -> DataFrame:
 def page_transitions(hits: DataFrame) -> DataFrame:
     """Consecutive page views within a session, counted per (from, to) pair.
 
-    The window is partitioned by session; a visit is short, so each window
-    partition is small, and the pair counts are aggregated with a partial step.
+    The previous view of each view is found per (session, hour) and stitched
+    across hours (see :mod:`sitelens.operators.sequences`), so even a session
+    holding a large share of all hits is spread over many tasks; the pair
+    counts are aggregated with a partial step.
     """
     c = F.col
     views = (unique_hits(hits, ["ts", "session_id", "eventName", "pagePath"])
-             .filter(is_page_view(c("eventName")) & c("pagePath").isNotNull()))
-    w = Window.partitionBy("session_id").orderBy("ts", "hit_id")
-    pairs = (views.select("session_id", F.lag("pagePath").over(w).alias("from_page"),
-                          c("pagePath").alias("to_page"))
-             .filter(c("from_page").isNotNull()))
+             .filter(is_page_view(c("eventName")) & c("pagePath").isNotNull())
+             .select("session_id", "ts", "hit_id", "pagePath"))
+    pairs = (with_previous(views, "session_id", ["ts", "hit_id"], ["pagePath"], hour_bucket("ts"))
+             .filter(c("has_prev"))
+             .select("session_id", c("prev_pagePath").alias("from_page"),
+                     c("pagePath").alias("to_page")))
     return pairs.groupBy("from_page", "to_page").agg(
         F.count(F.lit(1)).alias("transitions"),
         F.count_distinct("session_id").alias("sessions"),
@@ -159,27 +163,29 @@ def funnel_conversion(hits: DataFrame) -> DataFrame:
 
     A session reaches step k when it has hits of steps 1..k at non-decreasing
     times. Taking at each step the earliest qualifying hit at or after the
-    previous step's time is optimal, so per session the step times are four
-    conditional minimums, each a window over the session that reads the one
-    before it. All four share one partitioning, so there is a single shuffle.
+    previous step's time is optimal, so each step is a per-session minimum over
+    that step's hits, joined to the previous step's one row per session. No
+    session's hits are ever gathered in one place, and each join reads only one
+    step's hits.
     """
     c = F.col
     name = F.lower(c("eventName"))
     h = (unique_hits(hits, ["ts", "session_id", "sessionSource", "eventName"])
          .withColumn("step", F.when(name == "page_view", 1).when(name == "form_start", 2)
                      .when(name == "form_submit", 3).when(name.contains(C.CONVERSION_MARK), 4)))
-    session_w = Window.partitionBy("session_id")
-    h = h.withColumn("t1", F.min(F.when(c("step") == 1, c("ts"))).over(session_w))
+    source = h.groupBy("session_id").agg(F.min("sessionSource").alias("sessionSource"))
+    reached = [h.filter(c("step") == 1).groupBy("session_id").agg(F.min("ts").alias("t"))]
     for k in (2, 3, 4):
-        h = h.withColumn(f"t{k}", F.min(F.when((c("step") == k) & (c("ts") >= c(f"t{k - 1}")),
-                                               c("ts"))).over(session_w))
-    reached = h.groupBy("session_id").agg(
-        F.min("sessionSource").alias("sessionSource"),
-        *[F.max(c(f"t{k}").isNotNull()).alias(f"r{k}") for k in (1, 2, 3, 4)],
-    )
-    per_source = reached.groupBy("sessionSource").agg(
-        *[F.count_if(c(f"r{k}")).alias(f"s{k}") for k in (1, 2, 3, 4)]
-    ).filter(c("s1") > 0)
+        prev = reached[-1].withColumnRenamed("t", "t_prev")
+        reached.append(h.filter(c("step") == k).join(prev, "session_id")
+                       .filter(c("ts") >= c("t_prev"))
+                       .groupBy("session_id").agg(F.min("ts").alias("t")))
+    table = source.join(reached[0].select("session_id", F.lit(True).alias("r1")), "session_id")
+    for k in (2, 3, 4):
+        table = table.join(reached[k - 1].select("session_id", F.lit(True).alias(f"r{k}")),
+                           "session_id", "left")
+    per_source = table.groupBy("sessionSource").agg(
+        *[F.count(c(f"r{k}")).alias(f"s{k}") for k in (1, 2, 3, 4)])
     stack = ", ".join(f"{k}, '{n}', s{k}" for k, n in FUNNEL_STEPS)
     return per_source.select(
         "sessionSource",

@@ -3,10 +3,10 @@
 
 A plain window ordered by time over each user would put a whole user's history
 in one task, and one crawler can own a large share of all hits. Here the
-sequential work is split by (user, day): gaps and window starts are found
-inside each day, and the link to the previous day comes from a small per-day
-summary (last hit and last window start per user and day), whose own window
-over a user has only one row per active day.
+sequential work is split by (user, hour): gaps and window starts are found
+inside each hour, and the link to earlier hours comes from a small per-hour
+summary (last hit and last window start per user and hour), whose own window
+over a user has only one row per active hour.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ def window_starts(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     ``hits`` needs ``user_id`` and ``ts``; other columns are carried along.
     """
     c = F.col
-    h = hits.withColumn("_day", F.to_date("ts")).withColumn("_t", micros(c("ts")))
+    h = hits.withColumn("_day", F.date_trunc("hour", "ts")).withColumn("_t", micros(c("ts")))
     in_day = Window.partitionBy("user_id", "_day").orderBy("_t")
     h = h.withColumn("_prev", F.lag("_t").over(in_day))
 
-    # Last hit of the user's previous active day, for each day's first hit.
+    # Last hit of the user's previous active hour, for each hour's first hit.
     days = h.groupBy("user_id", "_day").agg(F.max("_t").alias("_last"))
     by_day = Window.partitionBy("user_id").orderBy("_day")
     days = days.withColumn("_prev_day_last", F.lag("_last").over(by_day))
@@ -45,7 +45,7 @@ def window_starts(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     # inside the day ...
     running = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     h = h.withColumn("_start_in_day", F.max(F.when(c("_starts"), c("ts"))).over(running))
-    # ... or, before the day's first start, carried over from earlier days.
+    # ... or, before the hour's first start, carried over from earlier hours.
     starts = (h.filter(c("_starts")).groupBy("user_id", "_day")
               .agg(F.max("ts").alias("_day_last_start")))
     all_days = days.select("user_id", "_day").join(starts, ["user_id", "_day"], "left")
