@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens import config as C
+from sitelens.functions.timeparts import hour_start, minute_stamp, week_start
 from sitelens.operators.sequences import hour_bucket, with_previous
 
 PAGE_VIEW = "page_view"
@@ -242,8 +243,7 @@ def late_arrivals_by_hour(hits: DataFrame) -> DataFrame:
     arrived before they happened, and the largest delay in whole seconds."""
     c = F.col
     delay_us = F.expr("timestampdiff(MICROSECOND, ts, received_at)")
-    return (hits.select(F.date_trunc("hour", "received_at").cast("timestamp_ntz")
-                        .alias("arrival_hour"), "ts", "received_at")
+    return (hits.select(hour_start("received_at").alias("arrival_hour"), "ts", "received_at")
             .groupBy("arrival_hour").agg(
                 F.count(F.lit(1)).alias("delivered"),
                 F.count_if(c("received_at") > c("ts") + F.expr("INTERVAL 1 HOUR")).alias("late"),
@@ -295,7 +295,7 @@ def engagement_report(hits: DataFrame, start: str | None = C.HITS_START,
                     ["ts", "session_id", "eventName", "pagePath", "pageTitle", "sessionSource",
                      "sessionMedium", "session_engaged", "session_seconds", "engagement_seconds"])
     h = h.select(F.to_date("ts").alias("date"),
-                 F.date_format("ts", "yyyyMMddHHmm").alias("dateHourMinute"),
+                 minute_stamp("ts").alias("dateHourMinute"),
                  *[_not_set(d) for d in EVENT_DIMS if d != "dateHourMinute"],
                  "session_id", "session_engaged", "session_seconds", "engagement_seconds")
     keys = ["date", "pagePath", "pageTitle", "dateHourMinute", "eventName", "sessionSource",
@@ -359,8 +359,7 @@ def weekly_returning_visitors(hits: DataFrame, weeks: int = 8) -> DataFrame:
     """
     c = F.col
     h = unique_hits(hits, ["ts", "user_id"])
-    active = (h.select("user_id", F.date_trunc("week", "ts").cast("date").alias("week"))
-              .distinct())
+    active = h.select("user_id", week_start("ts").alias("week")).distinct()
     first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     offsets = (active.join(first, "user_id")
                .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.functions.timeparts import hour_start
+
 
 def hour_bucket(ts: str) -> Column:
-    return F.date_trunc("hour", ts)
+    return hour_start(ts)
 
 
 def with_previous(df: DataFrame, key: str, order: list[str], values: list[str],

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitelens.functions.timeparts import hour_start
+
 GAP_SECONDS = 30 * 60
 
 
@@ -29,7 +31,7 @@ def window_starts(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     ``hits`` needs ``user_id`` and ``ts``; other columns are carried along.
     """
     c = F.col
-    h = hits.withColumn("_day", F.date_trunc("hour", "ts")).withColumn("_t", micros(c("ts")))
+    h = hits.withColumn("_day", hour_start("ts")).withColumn("_t", micros(c("ts")))
     in_day = Window.partitionBy("user_id", "_day").orderBy("_t")
     h = h.withColumn("_prev", F.lag("_t").over(in_day))
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitelens.functions.timeparts import hour_start
 from sitelens.operators import hits as H
 from sitelens.operators.sessions import GAP_SECONDS, micros, session_windows
 from sitelens.schemas import HITS
@@ -97,7 +98,7 @@ def hourly_page_views(hits: DataFrame) -> DataFrame:
     """Page views and distinct sessions per event-time hour and page."""
     c = F.col
     views = hits.filter(H.is_page_view(c("eventName")))
-    start = F.date_trunc("hour", "ts").cast("timestamp_ntz")
+    start = hour_start("ts")
     return (views.groupBy(start.alias("window_start"), "pagePath")
             .agg(F.count(F.lit(1)).alias("page_views"),
                  F.count_distinct("session_id").alias("sessions"))
