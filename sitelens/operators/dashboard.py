@@ -75,11 +75,12 @@ def visits_by_time_bucket(fact_event: DataFrame, fact_blog: DataFrame,
     """Distinct (channel, date, path) visit keys per time bucket, largest first.
 
     An event row counts when its path has a page-fact row of the chosen type on
-    any day. Duplicates cannot change a distinct count, so a semi join stands in
-    for the inner join and never pairs an event row with a page's whole history.
+    any day. Duplicates cannot change a distinct count, so a semi join against
+    the distinct paths stands in for the inner join: an event row is never
+    paired with a page's whole history, and only one row per path moves.
     """
     events = filter_date_range(fact_event, "event_date", start, end)
-    pages = filter_page_type(fact_blog, pagetype).select("pagepath")
+    pages = filter_page_type(fact_blog, pagetype).select("pagepath").distinct()
     kept = events.join(pages, "pagepath", "left_semi")
     return (kept.groupBy("eventtimebucket")
             .agg(F.count_distinct("session_channel", "event_date", "pagepath")

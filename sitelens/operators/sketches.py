@@ -107,7 +107,7 @@ def approx_visits_by_time_bucket(fact_event: DataFrame, fact_blog: DataFrame,
     """
     c = F.col
     events = Q.filter_date_range(fact_event, "event_date", start, end)
-    pages = Q.filter_page_type(fact_blog, pagetype).select("pagepath")
+    pages = Q.filter_page_type(fact_blog, pagetype).select("pagepath").distinct()
     kept = events.join(pages, "pagepath", "left_semi")
     key = F.when(c("session_channel").isNotNull() & c("event_date").isNotNull()
                  & c("pagepath").isNotNull(),

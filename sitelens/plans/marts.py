@@ -155,7 +155,7 @@ def dashboard_result_sets(fact_blog: DataFrame, fact_event: DataFrame,
     visit = F.count_distinct("session_channel", "event_date", "pagepath").alias("unique_first_visits")
     by_type = (events.join(typed_paths, "pagepath")
                .groupBy(c("pagetype").alias("page_type_choice"), "eventtimebucket").agg(visit))
-    all_types = (events.join(fact_blog.select("pagepath"), "pagepath", "left_semi")
+    all_types = (events.join(fact_blog.select("pagepath").distinct(), "pagepath", "left_semi")
                  .groupBy("eventtimebucket").agg(visit)
                  .withColumn("page_type_choice", F.lit(ALL)))
     buckets = by_type.unionByName(all_types)
