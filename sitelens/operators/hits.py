@@ -371,3 +371,27 @@ def weekly_returning_visitors(hits: DataFrame, weeks: int = 8) -> DataFrame:
     return (counts.join(sizes, "cohort_week")
             .select("cohort_week", "weeks_after", "cohort_users", "active_users",
                     (c("active_users") / c("cohort_users")).alias("retention")))
+
+
+def search_term_pages(hits: DataFrame) -> DataFrame:
+    """Which search terms bring which content: per (search term, landing page),
+    the sessions and users arriving, and the share of those sessions engaged.
+
+    A session's search term is its least non-NULL term; sessions without one
+    are left out. Sessions are reduced first, so the pairs are aggregated over
+    one row per session.
+    """
+    c = F.col
+    h = unique_hits(hits, ["session_id", "user_id", "searchTerm", "landingPage",
+                           "session_engaged"])
+    per_session = (h.groupBy("session_id")
+                   .agg(F.min("searchTerm").alias("searchTerm"),
+                        F.min("landingPage").alias("landingPage"),
+                        F.min("user_id").alias("user_id"),
+                        F.max(F.coalesce(c("session_engaged"), F.lit(False))).alias("engaged"))
+                   .filter(c("searchTerm").isNotNull()))
+    return per_session.groupBy("searchTerm", "landingPage").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("user_id").alias("users"),
+        (F.count_if(c("engaged")) / F.count(F.lit(1))).alias("engaged_share"),
+    )

@@ -50,11 +50,8 @@ def interrupted_trend(daily: DataFrame, origin: str = C.HITS_START,
     t = F.datediff("date", F.lit(origin).cast("date")).cast("double")
     t0 = F.datediff(F.lit(campaign).cast("date"), F.lit(origin).cast("date")).cast("double")
     after = (c("date") >= F.lit(campaign).cast("date")).cast("double")
-    xs = [F.lit(1.0), t, after, after * (t - t0)]
     y = c("pageviews").cast("double")
-    sums = [F.sum(xs[i] * xs[j]).alias(f"x{i}{j}") for i in range(4) for j in range(i, 4)]
-    sums += [F.sum(xs[i] * y).alias(f"y{i}") for i in range(4)]
-    row = daily.agg(F.count(F.lit(1)).alias("n"), *sums).collect()[0]
+    row = daily.agg(F.count(F.lit(1)).alias("n"), *_segmented_sums(t, after, t0, y)).collect()[0]
     xtx = np.zeros((4, 4))
     for i in range(4):
         for j in range(i, 4):
@@ -109,3 +106,45 @@ def forecast_by_page_type(timeline: DataFrame, horizon_days: int = 28) -> DataFr
                       F.greatest(point, F.lit(0.0)).alias("forecast_pageviews"),
                       F.greatest(point - band, F.lit(0.0)).alias("lower"),
                       F.greatest(point + band, F.lit(0.0)).alias("upper"))
+
+
+def _segmented_sums(t, after, t0, y):
+    xs = [F.lit(1.0), t, after, after * (t - t0)]
+    sums = [F.sum(xs[i] * xs[j]).alias(f"x{i}{j}") for i in range(4) for j in range(i, 4)]
+    sums += [F.sum(xs[i] * y).alias(f"y{i}") for i in range(4)]
+    return sums
+
+
+def campaign_lift_by_source(daily_source: DataFrame, origin: str = C.HITS_START,
+                            campaign: str = C.CAMPAIGN_DATE) -> DataFrame:
+    """The segmented trend of :func:`interrupted_trend`, fitted per traffic
+    source over that source's days with page views.
+
+    One aggregate gives every source's normal-equation sums (14 numbers per
+    source); the 4 x 4 systems, one per source, are solved on the driver, so
+    the driver holds a few numbers per source and never any rows.
+    """
+    spark: SparkSession = daily_source.sparkSession
+    c = F.col
+    t = F.datediff("date", F.lit(origin).cast("date")).cast("double")
+    t0 = F.datediff(F.lit(campaign).cast("date"), F.lit(origin).cast("date")).cast("double")
+    after = (c("date") >= F.lit(campaign).cast("date")).cast("double")
+    y = c("pageviews").cast("double")
+    rows = daily_source.groupBy("sessionSource").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(after).alias("after_days"), *_segmented_sums(t, after, t0, y)).collect()
+    out = []
+    for row in rows:
+        xtx = np.zeros((4, 4))
+        for i in range(4):
+            for j in range(i, 4):
+                xtx[i, j] = xtx[j, i] = row[f"x{i}{j}"] or 0.0
+        xty = np.array([row[f"y{i}"] or 0.0 for i in range(4)])
+        beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+        out.append((row["sessionSource"], *[float(b) for b in beta], int(row["n"]),
+                    int(row["n"] - (row["after_days"] or 0)), int(row["after_days"] or 0)))
+    schema = T.StructType([T.StructField("sessionSource", T.StringType())]
+                          + [T.StructField(n, T.DoubleType()) for n in
+                             ("intercept", "slope", "level_change", "slope_change")]
+                          + [T.StructField(n, T.LongType()) for n in
+                             ("days", "days_before", "days_after")])
+    return spark.createDataFrame(out, schema)

@@ -4,6 +4,7 @@ channel attribution, trends, forecasts and learned models."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitelens import config as C
 from sitelens.operators import dashboard as Q
@@ -64,3 +65,14 @@ def engaged_session_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_topic_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.page_topic_clusters(_hits(spark, data_dir))
+
+
+def campaign_source_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segmented-trend level and slope change at the campaign date, per source,
+    over each source's daily page views from de-duplicated hits."""
+    c = F.col
+    h = H.unique_hits(_hits(spark, data_dir), ["ts", "eventName", "sessionSource"])
+    daily = (h.filter(H.is_page_view(c("eventName")))
+             .groupBy(F.to_date("ts").alias("date"), "sessionSource")
+             .agg(F.count(F.lit(1)).alias("pageviews")))
+    return trends.campaign_lift_by_source(daily)

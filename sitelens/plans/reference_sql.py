@@ -676,3 +676,13 @@ counts AS (
 SELECT c.cohort_week, c.weeks_after, s.cohort_users, c.active_users,
   c.active_users / s.cohort_users AS retention
 FROM counts c JOIN sizes s ON s.cohort_week = c.cohort_week"""
+
+SEARCH_TERM_PAGES_SQL = unique_hits_sql(["session_id", "user_id", "searchTerm", "landingPage",
+                                         "session_engaged"]) + """,
+s AS (
+  SELECT session_id, MIN(searchTerm) AS searchTerm, MIN(landingPage) AS landingPage,
+    MIN(user_id) AS user_id, bool_or(coalesce(session_engaged, false)) AS engaged
+  FROM u GROUP BY 1)
+SELECT searchTerm, landingPage, COUNT(*) AS sessions, COUNT(DISTINCT user_id) AS users,
+  (COUNT(*) FILTER (WHERE engaged)) / COUNT(*) AS engaged_share
+FROM s WHERE searchTerm IS NOT NULL GROUP BY 1, 2"""

@@ -89,3 +89,7 @@ def referrer_pageviews_from_hits(spark: SparkSession, data_dir: str) -> DataFram
 
 def weekly_returning_visitors(spark: SparkSession, data_dir: str, weeks: int = 8) -> DataFrame:
     return H.weekly_returning_visitors(_hits(spark, data_dir), weeks)
+
+
+def search_term_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.search_term_pages(_hits(spark, data_dir))

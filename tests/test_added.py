@@ -59,3 +59,33 @@ def test_report_arrival_lag_stored(spark, request, which):
                               r.redelivered)
            for r in ingest.report_arrival_lag(spark, data_dir).collect()}
     assert got == _python_lag(_stored_payloads(data_dir))
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_search_term_pages(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    compare_with_sql(traffic.search_term_pages(spark, data_dir), R.SEARCH_TERM_PAGES_SQL, data_dir)
+
+
+def test_campaign_source_lift_is_least_squares_per_source(spark, odd_dir):
+    import numpy as np
+    from sitelens.plans import analytics
+    from tests.conftest import duck
+    daily = duck(odd_dir).execute(R.unique_hits_sql(["ts", "eventName", "sessionSource"]) + """
+        SELECT sessionSource, CAST(ts AS DATE), COUNT(*) FROM u
+        WHERE eventName = 'page_view' GROUP BY 1, 2""").fetchall()
+    by_source = {}
+    for src, day, n in daily:
+        by_source.setdefault(src, []).append((day, n))
+    got = {r.sessionSource: r for r in analytics.campaign_source_lift(spark, odd_dir).collect()}
+    assert got.keys() == by_source.keys()
+    for src, rows in by_source.items():
+        t = np.array([(d - date(2024, 10, 1)).days for d, _ in rows], dtype=float)
+        after = np.array([d >= date(2025, 2, 1) for d, _ in rows], dtype=float)
+        x = np.column_stack([np.ones_like(t), t, after, after * (t - 123)])
+        y = np.array([n for _, n in rows], dtype=float)
+        fitted = x @ np.linalg.lstsq(x, y, rcond=None)[0]
+        r = got[src]
+        mine = x @ np.array([r.intercept, r.slope, r.level_change, r.slope_change])
+        assert r.days == len(rows)
+        assert np.allclose(mine, fitted, rtol=1e-6, atol=1e-6)
