@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,11 +63,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/sitelens/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can look at a local folder."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
@@ -76,6 +70,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(conf).exists(jpath)
 
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))

@@ -14,8 +14,6 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.session import path_exists
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -96,22 +94,8 @@ def read_partitioned(spark: SparkSession, path: str, schema, columns: list[str])
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def publish_version(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Point readers of ``table_dir`` at ``version``."""
-    write_text(spark, f"{table_dir}/_CURRENT", version)
-
-
-def current_version_path(spark: SparkSession, table_dir: str) -> str | None:
-    version = read_text(spark, f"{table_dir}/_CURRENT")
-    return f"{table_dir}/{version.strip()}" if version else None
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created (never an input or a table)."""
     fs, target = _fs(spark, path)
     if fs.exists(target):
         fs.delete(target, True)
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
