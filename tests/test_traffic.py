@@ -32,3 +32,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     compare_with_sql(job(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_referrer_pageviews_from_hits(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    compare_with_sql(traffic.referrer_pageviews_from_hits(spark, data_dir),
+                     R.REFERRER_PAGEVIEWS_FROM_HITS_SQL, data_dir)
