@@ -19,6 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+# Number shapes accepted from report text: optional sign, digits with an
+# optional decimal point, optional exponent; surrounding spaces allowed.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
 def report_date(text: Column) -> Column:
@@ -34,7 +38,8 @@ def _integral_int(value: Column) -> Column:
 
 def lenient_number(text: Column) -> Column:
     digits = text.rlike(r"^[0-9]+$")
-    return F.when(digits, text.try_cast("long").cast("double")).otherwise(text.try_cast("double"))
+    return (F.when(digits, text.try_cast("long").cast("double"))
+            .when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
 
 
 def lenient_int(text: Column) -> Column:
@@ -46,8 +51,8 @@ def lenient_float(text: Column) -> Column:
 
 
 def strict_number(text: Column) -> Column:
-    return F.when(text.contains("."), text.try_cast("double")).otherwise(
-        text.try_cast("long").cast("double"))
+    return (F.when(text.contains("."), F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double")))
+            .when(text.rlike(INTEGER_TEXT), text.try_cast("long").cast("double")))
 
 
 def strict_int(text: Column) -> Column:

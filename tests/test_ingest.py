@@ -42,7 +42,7 @@ def made_up_payloads():
         # clean page payload, with lenient values
         (1, "pages", "2025-03-01", "2025-03-01", t, PAGE_DIMS, PAGE_METRICS,
          [_row(page, ["3", "1", "1", "0", "12.5"]), _row(page, ["3.0", "", "(not set)", "1.2e+01", "7"]),
-          _row(page, ["2.5", "x", "4", "1", ""])]),
+          _row(page, ["2.5", "x", "4", "1", ""]), _row(page, ["NaN", "Infinity", " -2 ", "1_000", "1e2"])]),
         # empty payload
         (2, "pages", "2025-03-01", "2025-03-01", t, PAGE_DIMS, PAGE_METRICS, []),
         # a required header missing, so rows are one value shorter
@@ -101,22 +101,27 @@ def _date(text):
         return None
 
 
+NUMBER = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
+
+
 def _lenient(text):
     if text is None:
         return None
     if re.fullmatch(r"[0-9]+", text):
         return float(int(text))
-    try:
-        v = float(text)
-    except ValueError:
-        return None
-    return None if math.isnan(v) or math.isinf(v) else v
+    return float(text) if re.fullmatch(NUMBER, text) else None
 
 
 def _strict(text):
     if text is None:
         raise ValueError
-    return float(text) if "." in text else float(int(text))
+    if "." in text:
+        if not re.fullmatch(NUMBER, text):
+            raise ValueError
+        return float(text)
+    if not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
+        raise ValueError
+    return float(int(text))
 
 
 def _as_int(v):
@@ -249,8 +254,8 @@ def test_load_window_and_report(spark, made_up, tmp_path):
     # a daily run on 2025-03-02 loads the report day 2025-03-01
     report = {r.payload_id: r.rows_appended
               for r in ingest.load_feed(spark, df, "pages", target, run_date="2025-03-02").collect()}
-    assert report == {1: 3, 6: 1}
-    assert spark.read.parquet(target).count() == 4
+    assert report == {1: 4, 6: 1}
+    assert spark.read.parquet(target).count() == 5
     # a backfill range that holds no report day loads nothing
     other = str(tmp_path / "backfill")
     assert ingest.load_feed(spark, df, "pages", other, start="2024-01-01",
