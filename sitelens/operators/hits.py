@@ -74,16 +74,19 @@ def _not_set(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit("(not set)")).alias(col)
 
 
-def daily_traffic(hits: DataFrame) -> DataFrame:
+def daily_traffic(hits: DataFrame, dedup: bool = True) -> DataFrame:
     """Hits, page views, sessions, users, new users and engaged sessions per day.
 
     Hits are first reduced to one row per (day, session, user), so the distinct
     counts that follow run over far fewer rows than the hits; a session
-    crossing midnight counts on both days.
+    crossing midnight counts on both days. ``dedup=False`` skips the
+    de-duplication for input that already holds each hit once (the streaming
+    ledger).
     """
     c = F.col
-    h = unique_hits(hits, ["ts", "user_id", "session_id", "eventName", "firstSessionDate",
-                           "session_engaged"]).withColumn("date", F.to_date("ts"))
+    cols = ["ts", "user_id", "session_id", "eventName", "firstSessionDate", "session_engaged"]
+    h = (unique_hits(hits, cols) if dedup else hits.select("hit_id", *cols)) \
+        .withColumn("date", F.to_date("ts"))
     per_session = h.groupBy("date", "session_id", "user_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(is_page_view(c("eventName"))).alias("pageviews"),

@@ -129,7 +129,7 @@ def sliding_active_users(hits: DataFrame, size_minutes: int = 15,
 
 
 def _update_daily(spark, tables, days):
-    daily = H.daily_traffic(_ledger_days(spark, tables, days))
+    daily = H.daily_traffic(_ledger_days(spark, tables, days), dedup=False)
     sinks.replace_partitions(daily, tables.daily, ["date"])
 
 
