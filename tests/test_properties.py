@@ -1,5 +1,7 @@
 """Properties on generated tables: the rollup's aggregate-then-join equals the
-literal many-to-many join, and results do not depend on input partitioning."""
+literal many-to-many join, results do not depend on input partitioning, and
+the hour-bucketed ordered steps equal a plain per-key window and a direct
+sessionization scan."""
 
 from __future__ import annotations
 
@@ -103,3 +105,51 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir, parts):
     base = sorted(tuple(r) for r in H.daily_traffic(hits).collect())
     shuffled = sorted(tuple(r) for r in H.daily_traffic(hits.repartition(parts)).collect())
     assert base == shuffled
+
+
+times = st.lists(st.tuples(st.integers(0, 3), st.integers(0, 6 * 3600)), min_size=1, max_size=30)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=times)
+def test_stitched_previous_equals_a_plain_window(spark, rows):
+    from datetime import datetime, timedelta
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from sitelens.operators.sequences import hour_bucket, with_previous
+    base = datetime(2025, 1, 1, 23, 0)
+    data = [(k, base + timedelta(seconds=s), i, f"p{i % 4}") for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "key int, ts timestamp_ntz, id int, page string")
+    got = {r.id: (r.prev_page, r.has_prev) for r in
+           with_previous(df, "key", ["ts", "id"], ["page"], hour_bucket("ts")).collect()}
+    w = Window.partitionBy("key").orderBy("ts", "id")
+    want = {r.id: (r.p, r.p is not None) for r in
+            df.select("id", F.lag("page").over(w).alias("p")).collect()}
+    assert got == want
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=times)
+def test_inactivity_windows_match_a_direct_scan(spark, rows):
+    from datetime import datetime, timedelta
+
+    from sitelens.operators.sessions import session_windows
+    base = datetime(2025, 1, 1, 23, 0)
+    data = [(k, base + timedelta(seconds=s), "page_view", i % 3) for i, (k, s) in enumerate(rows)]
+    df = spark.createDataFrame(data, "user_id long, ts timestamp_ntz, eventName string, "
+                                     "session_id long")
+    got = sorted((r.user_id, r.window_start, r.last_hit, r.hits, r.session_ids)
+                 for r in session_windows(df).collect())
+    want = []
+    for user in sorted({u for u, *_ in data}):
+        hits = sorted((t, s) for u, t, _, s in data if u == user)
+        windows = []
+        for t, s in hits:
+            if windows and t - windows[-1][-1][0] <= timedelta(minutes=30):
+                windows[-1].append((t, s))
+            else:
+                windows.append([(t, s)])
+        want += [(user, w[0][0], w[-1][0], len(w), len({s for _, s in w})) for w in windows]
+    assert got == sorted(want)
