@@ -101,3 +101,15 @@ def test_report_stream_loads_each_payload_once(spark, small_dir, tmp_path):
                 total, count = want.get((feed, day), (0, 0))
                 want[(feed, day)] = (total + n, count + 1)
     assert summary == want
+
+
+def test_empty_batch_changes_nothing(spark, small_dir, tmp_path):
+    tables = HL.HitStreamTables(str(tmp_path / "out"))
+    hits = read_table(spark, small_dir, "hits")
+    HL.process_hit_batch(hits, 0, tables)
+    before = {name: sorted(tuple(r) for r in reader(spark, tables).collect())
+              for name, reader in READERS.items()}
+    HL.process_hit_batch(hits.limit(0), 1, tables)
+    after = {name: sorted(tuple(r) for r in reader(spark, tables).collect())
+             for name, reader in READERS.items()}
+    assert before == after
