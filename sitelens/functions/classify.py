@@ -36,13 +36,30 @@ def referrer_platform(referrer: Column, site_domain: str = C.DEFAULT_SITE_DOMAIN
     return _first_match(cases, "other")
 
 
-def pagetype(pagepath: Column, pagetitle: Column) -> Column:
-    """Page type of a path and title: exact path rules, plus 'blog' in the title."""
+def normalized_path(pagepath: Column) -> Column:
+    """Lower-cased path without a trailing slash ('/' stays '/')."""
+    lowered = F.lower(pagepath)
+    return F.when(lowered == F.lit("/"), lowered).otherwise(F.regexp_replace(lowered, "/+$", ""))
+
+
+def _normalize_text(path: str) -> str:
+    lowered = path.lower()
+    return lowered if lowered == "/" else lowered.rstrip("/")
+
+
+def pagetype(pagepath: Column, pagetitle: Column, normalize: bool = False) -> Column:
+    """Page type of a path and title: exact path rules, plus 'blog' in the title.
+
+    With ``normalize`` both the path and the rule paths are compared lower-cased
+    and without a trailing slash, to size what the exact rules miss.
+    """
+    path = normalized_path(pagepath) if normalize else pagepath
+    rule = _normalize_text if normalize else (lambda p: p)
     cases = [
-        (pagepath == F.lit(C.HOME_PATH), "home_page"),
+        (path == F.lit(rule(C.HOME_PATH)), "home_page"),
         (F.lower(pagetitle).contains(C.BLOG_TITLE_WORD), "blog"),
     ]
-    cases += [(pagepath.isin(*paths), label) for paths, label in C.PAGE_PATH_RULES]
+    cases += [(path.isin(*[rule(p) for p in paths]), label) for paths, label in C.PAGE_PATH_RULES]
     return _first_match(cases, "other")
 
 

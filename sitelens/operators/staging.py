@@ -148,3 +148,25 @@ def spam_filter_drops(raw_pageviews: DataFrame, site: SiteConfig = DEFAULT_SITE)
         .alias("dropped_pageviews"),
         F.count_distinct(F.when(dropped, c("sessionSource"))).alias("dropped_sources"),
     )
+
+
+def page_path_variants(stg_pageviews: DataFrame) -> DataFrame:
+    """Per normalised path (lower case, no trailing slash): the exact path
+    variants seen, their page views, the page views the exact page-type rules
+    leave as 'other', and how many of those the same rules would type on the
+    normalised path."""
+    c = F.col
+    rows = stg_pageviews.select(
+        K.normalized_path(c("pagepath")).alias("normalized_path"), "pagepath",
+        "screenpageviews", c("pagetype"),
+        K.pagetype(c("pagepath"), c("pagetitle"), normalize=True).alias("_normalized_type"))
+    other = c("pagetype") == "other"
+    return rows.groupBy("normalized_path").agg(
+        F.count_distinct("pagepath").alias("variants"),
+        F.coalesce(F.sum("screenpageviews"), F.lit(0)).cast("long").alias("page_views"),
+        F.coalesce(F.sum(F.when(other, c("screenpageviews"))), F.lit(0)).cast("long")
+        .alias("other_views"),
+        F.coalesce(F.sum(F.when(other & (c("_normalized_type") != "other"),
+                                c("screenpageviews"))), F.lit(0)).cast("long")
+        .alias("recoverable_views"),
+    )

@@ -124,3 +124,7 @@ def reconcile_rollup_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(c("rollup_rows"), F.lit(0)).alias("rollup_rows"),
         F.coalesce(c("capped_rows"), F.lit(0)).alias("capped_rows"),
     )
+
+
+def page_path_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staging.page_path_variants(staged_pageviews(spark, data_dir))

@@ -700,3 +700,30 @@ SELECT referrer_platform, SUM(total_pageviews) AS total_pageviews
 FROM fact_blog_engagement
 WHERE pageview_date BETWEEN DATE '2024-10-01' AND DATE '2025-03-31'
 GROUP BY 1 ORDER BY total_pageviews DESC""")
+
+PAGE_PATH_VARIANTS_SQL = _MODELS + """
+, r AS (
+  SELECT CASE WHEN lower(pagepath) = '/' THEN '/' ELSE regexp_replace(lower(pagepath), '/+$', '')
+         END AS np, pagepath, pagetitle, screenpageviews, pagetype FROM stg_pageviews),
+t AS (
+  SELECT *, CASE
+    WHEN np = '/' THEN 'home_page'
+    WHEN contains(lower(pagetitle), 'blog') THEN 'blog'
+    WHEN np = '/home' THEN 'home_page'
+    WHEN np IN ('/about', '/all-about-me') THEN 'about_page'
+    WHEN np = '/contact' THEN 'contact_page'
+    WHEN np IN ('/family-photography', '/family-and-children-portraits') THEN 'family_page'
+    WHEN np = '/headshot-and-branding-photography' THEN 'branding_page'
+    WHEN np IN ('/maternity-and-newborn-photography', '/maternity') THEN 'maternity_page'
+    WHEN np = '/mini-sessions' THEN 'minis_page'
+    WHEN np IN ('/senior-pictures', '/seinor-pictures', '/senior-rep-team',
+                '/senior-testimonials') THEN 'seniors_page'
+    WHEN np = '/for-photographers' THEN 'photograhers_page'
+    WHEN np = '/frequently-asked-questions' THEN 'faq_page'
+    ELSE 'other' END AS nt FROM r)
+SELECT np AS normalized_path, COUNT(DISTINCT pagepath) AS variants,
+  coalesce(SUM(screenpageviews), 0) AS page_views,
+  coalesce(SUM(screenpageviews) FILTER (WHERE pagetype = 'other'), 0) AS other_views,
+  coalesce(SUM(screenpageviews) FILTER (WHERE pagetype = 'other' AND nt <> 'other'), 0)
+    AS recoverable_views
+FROM t GROUP BY 1"""

@@ -89,3 +89,10 @@ def test_campaign_source_lift_is_least_squares_per_source(spark, odd_dir):
         mine = x @ np.array([r.intercept, r.slope, r.level_change, r.slope_change])
         assert r.days == len(rows)
         assert np.allclose(mine, fitted, rtol=1e-6, atol=1e-6)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_page_path_variants(spark, request, which):
+    from sitelens.plans import models
+    data_dir = request.getfixturevalue(which)
+    compare_with_sql(models.page_path_variants(spark, data_dir), R.PAGE_PATH_VARIANTS_SQL, data_dir)
