@@ -29,6 +29,14 @@ STATISTICS = ("letters", "capitals", "digits", "marks", "spaces", "accents", "lo
               "word_length", "word_spread", "marked_words", "distinct_words", "top_word",
               "distinct_pairs", "line_length", "distinct_lines", "sentence_ends")
 
+# Shares usual in prose, in the order used below. A text is read as if so many
+# units of usual prose came with it, so that a few odd characters or words of a
+# very short text prove little.
+USUAL_KINDS = (0.78, 0.02, 0.005, 0.02, 0.16, 0.02)
+USUAL_MARKED, USUAL_DISTINCT, USUAL_TOP, USUAL_PAIRS = 0.02, 0.8, 0.06, 0.97
+USUAL_LINES, USUAL_STOPS = 0.97, 0.08
+ADDED_UNITS = 8
+
 
 def _class_table() -> np.ndarray:
     """Character class of each byte: 0 letter, 1 capital, 2 digit, 3 mark, 4 space, 5 accent."""
@@ -66,8 +74,9 @@ def statistics(texts: pa.Array) -> np.ndarray:
     owner = np.repeat(np.arange(n), sizes)
     kinds = np.bincount(owner * 6 + _class_table()[flat], minlength=6 * n).reshape(n, 6)
 
-    def share(part, whole):
-        return np.log((part + 0.5) / (np.maximum(whole - part, 0) + 0.5))
+    def share(part, whole, usual):
+        rest = np.maximum(whole - part, 0)
+        return np.log((part + ADDED_UNITS * usual) / (rest + ADDED_UNITS * (1 - usual)))
 
     words = pc.ascii_split_whitespace(texts)
     bounds = np.asarray(words.offsets).astype(np.int64)
@@ -96,11 +105,13 @@ def statistics(texts: pa.Array) -> np.ndarray:
     distinct_lines, _ = _distinct(of_line, line_codes, n)
     stops = np.bincount(owner[np.isin(flat, (33, 46, 63))], minlength=n)
     return np.column_stack([
-        *(share(kinds[:, k], sizes) for k in range(6)), np.log1p(sizes), np.log1p(mean),
-        np.log1p(spread), share(np.bincount(of_word, marked, n), count),
-        share(distinct, count), share(top, count), share(pairs, np.maximum(count - 1, 0)),
-        np.log1p(sizes / np.maximum(line_count, 1)), share(distinct_lines, line_count),
-        share(stops, count)])
+        *(share(kinds[:, k], sizes, usual) for k, usual in enumerate(USUAL_KINDS)),
+        np.log1p(sizes), np.log1p(mean), np.log1p(spread),
+        share(np.bincount(of_word, marked, n), count, USUAL_MARKED),
+        share(distinct, count, USUAL_DISTINCT), share(top, count, USUAL_TOP),
+        share(pairs, np.maximum(count - 1, 0), USUAL_PAIRS),
+        np.log1p(sizes / np.maximum(line_count, 1)),
+        share(distinct_lines, line_count, USUAL_LINES), share(stops, count, USUAL_STOPS)])
 
 
 @dataclass
@@ -111,7 +122,6 @@ class Discriminant:
     factors: np.ndarray
     log_dets: np.ndarray
     log_odds: float
-    scale: float = 1.0
 
     @classmethod
     def fit(cls, rows: np.ndarray, label: np.ndarray, prior: float,
