@@ -18,19 +18,21 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_col: str,
-           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+           limit: int = SLICE_BYTES, fill: bool = True) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each part holds about ``limit`` bytes of text.
 
     A text longer than the limit makes a part of its own; NULL texts become
-    empty ones.
+    empty ones unless ``fill`` is off.
     """
     for batch in batches:
         if not batch.num_rows:
             continue
         at = batch.schema.get_field_index(text_col)
-        text = pc.fill_null(batch.column(at).cast(pa.large_string()), "")
+        text = batch.column(at).cast(pa.large_string())
+        text = pc.fill_null(text, "") if fill else text
         batch = batch.set_column(at, pa.field(text_col, pa.large_string()), text)
-        ends = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False))
+        sizes = pc.fill_null(pc.binary_length(text), 0)
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False))
         start, done = 0, 0
         while start < len(text):
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
@@ -83,3 +85,19 @@ def map_batches(df: DataFrame, make: Callable, schema: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
 
     return df.mapInArrow(run, schema)
+
+
+def with_score(docs: DataFrame, name: str, make: Callable) -> DataFrame:
+    """Add a ``double`` column computed from whole texts; all columns stay as they are.
+
+    ``make()`` is called once per task and returns a function from an array of
+    texts (none of them NULL) to one number each.
+    """
+    def run(batches):
+        score = make()
+        for part in slices(batches, "text", fill=False):
+            texts = pc.fill_null(part.column("text"), "")
+            yield [*part.columns, pa.array(score(texts), pa.float64())]
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
+    return map_batches(docs, run, f"{fields}, `{name}` double")

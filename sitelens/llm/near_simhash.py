@@ -184,6 +184,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     .alias("component_id")))
 
 
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep the document with the least ``doc_id`` of each near-duplicate group.
+
+    All columns stay. Of repeated rows with one id one stays; rows without an
+    id belong to no group and all stay.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return (docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id is null")))
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every row of ``documents``."""
     groups = near_duplicates(read_table(spark, data_dir, "documents"))

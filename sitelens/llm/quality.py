@@ -17,9 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.batches import buffers, map_batches, slices
+from sitelens.llm.batches import buffers, map_batches, slices, with_score
 from sitelens.llm.labels import held_out, training_rows
-from sitelens.llm.storage import stored
 from sitelens.sources.tables import read_table
 
 SAMPLE_PER_CLASS = 20_000  # labelled rows the class moments are taken from
@@ -158,14 +157,12 @@ class Discriminant:
         return 1 / (1 + np.exp(-odds))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame,
-                  per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """Score whole texts; ``labels`` holds ``doc_id`` and ``quality`` (0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame,
+                per_class: int = SAMPLE_PER_CLASS) -> Discriminant | None:
+    """Learn from labelled documents; ``labels`` holds ``doc_id`` and ``quality`` (0 or 1).
 
-    Returns ``doc_id`` and ``score`` for every row of ``docs``, repeated rows
-    included. The model learns from at most ``per_class`` labelled rows of
-    each class outside the held-out fold; without rows of both classes every
-    score is 0.5. NULL texts count as empty, other columns are ignored.
+    At most ``per_class`` labelled rows of each class outside the held-out
+    fold are read. None without rows of both classes.
     """
     width = len(STATISTICS)
 
@@ -173,31 +170,36 @@ def score_quality(docs: DataFrame, labels: DataFrame,
         for part in slices(batches, "text"):
             rows = statistics(part.column("text"))
             ends = pa.array(np.arange(len(rows) + 1) * width, pa.int32())
-            yield [part.column("doc_id"), pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))]
+            yield [part.column("label"), pa.ListArray.from_arrays(ends, pa.array(rows.ravel()))]
 
-    table = stored(map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), make,
-                               "doc_id bigint, stats array<double>"), "statistics")
     chosen = training_rows(labels, "quality", per_class)  # bounded by per_class
-    sample = table.join(F.broadcast(chosen), "doc_id").select("stats", "label").toPandas()
-    label = sample["label"].to_numpy(int)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    rows = map_batches(sample.select("text", "label"), make,
+                       "label int, stats array<double>").toPandas()
+    label = rows["label"].to_numpy(int)
     if len(set(label)) < 2:
-        return table.select("doc_id", F.lit(0.5).alias("score"))
+        return None
     counts = {r["quality"]: r["count"] for r in
               labels.where(~held_out()).groupBy("quality").count().collect()}
-    prior = counts[1] / (counts[0] + counts[1])
-    model = Discriminant.fit(np.stack(sample["stats"]), label, prior)
+    return Discriminant.fit(np.stack(rows["stats"]), label,
+                            counts[1] / (counts[0] + counts[1]))
 
-    def apply(batches):
-        for batch in batches:
-            stats = batch.column("stats").flatten().to_numpy().reshape(-1, width)
-            yield [batch.column("doc_id"), pa.array(model.score(stats))]
 
-    return map_batches(table, apply, "doc_id bigint, score double")
+def score_quality(docs: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
+    """Add the quality score of whole texts as column ``name``.
+
+    Every row and column stays, repeated rows included. NULL texts count as
+    empty. Without labelled rows of both classes every score is 0.5.
+    """
+    model = fit_quality(docs, labels)
+    if model is None:
+        return docs.withColumn(name, F.lit(0.5))
+    return with_score(docs, name, lambda: lambda texts: model.score(statistics(texts)))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score and verdict of every row of ``documents``."""
-    scores = score_quality(read_table(spark, data_dir, "documents"),
+    scores = score_quality(read_table(spark, data_dir, "documents").select("doc_id", "text"),
                            read_table(spark, data_dir, "labels"))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= ACCEPT).cast("int").alias("predicted"))

@@ -198,6 +198,7 @@ def _suffixes(docs: DataFrame) -> DataFrame:
                                                doc, copy, start, count,
                                                np.where(repeat, FULL, 0))]
 
+    docs = docs.select("doc_id", "copy", "text")
     return map_batches(docs, make, "anchor bigint, around bigint, doc_id bigint, copy bigint, "
                                    "start bigint, count bigint, kind int")
 
@@ -244,7 +245,8 @@ def _fetched(docs: DataFrame, asked: DataFrame, passage: int) -> DataFrame:
             yield [pa.array(anchor), pa.array(doc), pa.array(copy), pa.array(start),
                    binary_array(body, ends).cast(pa.binary())]
 
-    return map_batches(docs.join(lists, ["doc_id", "copy"]), make,
+    texts = docs.select("doc_id", "copy", "text")
+    return map_batches(texts.join(lists, ["doc_id", "copy"]), make,
                        "anchor bigint, doc_id bigint, copy bigint, start bigint, body binary")
 
 
@@ -299,13 +301,15 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     is any ``passage`` bytes within one document. Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
     remaining bytes) for every row. NULL texts count as empty. Repeated rows
-    are one document and get the same result; rows without an id come first;
-    other columns are ignored.
+    are one document and get the same result; rows without an id come first.
+    ``rest`` carries the other columns along as a struct.
     """
     if passage < 2 * ANCHOR:
         raise ValueError(f"passages have at least {2 * ANCHOR} bytes")
+    others = [docs[c] for c in docs.columns if c not in ("doc_id", "text")]
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)).alias("doc_id"),
-                       F.coalesce("text", F.lit("")).alias("text"))
+                       F.coalesce("text", F.lit("")).alias("text"),
+                       F.struct(*(others or [F.lit(0).alias("none")])).alias("rest"))
     repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
     copy = F.xxhash64("text") if repeated else F.lit(0).cast("bigint")
     docs = docs.withColumn("copy", copy)
@@ -334,16 +338,44 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
                              for m in (gone, begins))
             size = np.diff(off)
             kept = binary_array(flat[~gone], np.concatenate([[0], np.cumsum(size - removed)]))
-            yield [part.column("doc_id"), size, removed, runs, kept.cast(pa.binary())]
+            yield [part.column("doc_id"), size, removed, runs, kept.cast(pa.binary()),
+                   part.column("rest")]
 
+    rest = docs.schema["rest"].dataType.simpleString()
     cut = map_batches(docs.join(spans, ["doc_id", "copy"], "left"), make,
                       "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, "
-                      "kept binary")
+                      f"kept binary, rest {rest}")
     return cut.withColumn("doc_id", F.when(F.col("doc_id") > -2**63, F.col("doc_id")))
 
 
+def without_repeats(docs: DataFrame) -> DataFrame:
+    """The same documents with repeated passages cut from their texts.
+
+    All columns stay; ``n_chars``, if there is one, counts what is left.
+    Characters that lost some of their bytes go altogether.
+    """
+    cut = remove_repeats(docs)
+
+    def make(batches):
+        for batch in batches:
+            kept = batch.column("kept")
+            try:
+                text = kept.cast(pa.string())
+            except pa.ArrowInvalid:
+                text = pa.array([b.decode(errors="ignore") for b in kept.to_pylist()], pa.string())
+            yield [batch.column("doc_id"), text, batch.column("rest")]
+
+    rest = cut.schema["rest"].dataType.simpleString()
+    texts = map_batches(cut.select("doc_id", "kept", "rest"), make,
+                        f"doc_id bigint, text string, rest {rest}")
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in docs.columns:
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return texts.select(*(columns.get(c, F.col("rest")[c]).alias(c) for c in docs.columns))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What repeated passages take from each row of ``documents``."""
-    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.batches import buffers, map_batches, slices
+from sitelens.llm.batches import buffers, map_batches, slices, with_score
 from sitelens.llm.labels import held_out, training_rows
 from sitelens.llm.storage import stored
 from sitelens.sources.tables import read_table
@@ -251,23 +251,21 @@ def _fit_odds(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, flo
     return float(beta[0]), float(max(beta[1], 0))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame,
-                   per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """Score whole texts; ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame,
+                 per_class: int = SAMPLE_PER_CLASS) -> Evidence | None:
+    """Learn from labelled documents; ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1).
 
-    Returns ``doc_id`` and ``score`` for every row of ``docs``, repeated rows
-    included. The character model is taken from all texts, the word evidence
-    from at most ``per_class`` labelled rows of each class outside the
-    held-out fold. Without rows of both classes every score is 0. NULL texts
-    count as empty, other columns are ignored.
+    The character model is taken from all texts, the word evidence from at
+    most ``per_class`` labelled rows of each class outside the held-out fold.
+    None without rows of both classes.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     chosen = training_rows(labels, "toxic", per_class)  # bounded by per_class
-    sample = stored(docs.join(F.broadcast(chosen), "doc_id").select("text", "label"), "sample")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = stored(sample.select("text", "label"), "sample")
     sizes = {0: 0, 1: 0} | {r["label"]: r["count"]
                             for r in sample.groupBy("label").count().collect()}
     if not (sizes[0] and sizes[1]):
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+        return None
     model = _word_evidence(sample, letter_counts(docs), sizes)
 
     def weigh(batches):
@@ -278,19 +276,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame,
     found = map_batches(sample, weigh, "label int, weight double").toPandas()
     model.base, model.slope = _fit_odds(np.log1p(found["weight"].to_numpy()),
                                         found["label"].to_numpy(float))
+    return model
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, name: str = "score") -> DataFrame:
+    """Add the toxicity score of whole texts as column ``name``.
 
-    def apply(batches):
+    Every row and column stays, repeated rows included. NULL texts count as
+    empty. Without labelled rows of both classes every score is 0.
+    """
+    model = fit_toxicity(docs, labels)
+    if model is None:
+        return docs.withColumn(name, F.lit(0.0))
+
+    def make():
         restore = Restorer(model.counts)
-        for part in slices(batches, "text"):
-            sums = model.sums(part.column("text"), restore)
-            yield [part.column("doc_id"), pa.array(model.score(sums))]
+        return lambda texts: model.score(model.sums(texts, restore))
 
-    return map_batches(docs, apply, "doc_id bigint, score double")
+    return with_score(docs, name, make)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and verdict of every row of ``documents``."""
-    scores = score_toxicity(read_table(spark, data_dir, "documents"),
+    scores = score_toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text"),
                             read_table(spark, data_dir, "labels"))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= REJECT).cast("int").alias("predicted"))
