@@ -14,7 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20   # for steps that keep several numbers per byte
+WORDS_BYTES = 4 << 20   # for steps that gain from meeting each word once
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batches: Iterable[pa.RecordBatch], text_col: str,
@@ -71,10 +73,17 @@ def gather_runs(values: np.ndarray, offsets: np.ndarray,
 
 
 def map_batches(df: DataFrame, make: Callable, schema: str) -> DataFrame:
-    """``mapInArrow`` for a step that yields column lists in schema order."""
+    """``mapInArrow`` for a step that yields column lists in schema order.
+
+    Batches are limited by their bytes, as texts vary from one word to
+    megabytes; a limit that the session sets itself is left alone.
+    """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
+    conf = df.sparkSession.conf
+    if BATCH_LIMIT not in conf.getAll:
+        conf.set(BATCH_LIMIT, str(WORDS_BYTES))
     target = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -83,6 +92,7 @@ def map_batches(df: DataFrame, make: Callable, schema: str) -> DataFrame:
                       else c.cast(f.type) if isinstance(c, pa.Array)
                       else pa.array(c, f.type) for c, f in zip(columns, target)]
             yield pa.RecordBatch.from_arrays(arrays, schema=target)
+        pa.default_memory_pool().release_unused()  # workers live on after a task
 
     return df.mapInArrow(run, schema)
 

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.batches import binary_array, buffers, gather_runs, map_batches, slices
+from sitelens.llm.batches import (WORDS_BYTES, binary_array, buffers, gather_runs,
+                                     map_batches, slices)
 from sitelens.llm.bpe import Bpe, PairTable, byte_letters, load
 from sitelens.llm.storage import mapped_array, read_source, share_array
 from sitelens.sources.tables import read_table
@@ -128,7 +129,7 @@ class Lexicon:
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each run of letters between spaces occurs, over whole texts."""
     def make(batches):
-        for part in slices(batches, "text", 16 << 20):
+        for part in slices(batches, "text", WORDS_BYTES):
             counts = pc.value_counts(pc.split_pattern(part.column("text"), " ").flatten())
             word = counts.field("values")
             plain = pc.match_substring_regex(word, r"^\p{L}+$")
@@ -181,7 +182,7 @@ def encode_and_decode(docs: DataFrame, source: str, lexicon: str | None = None)
         bpe = load(shared.value)
         table = token_bytes(bpe)
         known = Lexicon(mapped_array(lexicon)) if lexicon else None
-        for part in slices(batches, "text", 12 << 20):
+        for part in slices(batches, "text", WORDS_BYTES):
             ids, ends = bpe.encode(part.column("text"), known)
             packed = binary_array(ids.astype("<u4").view(np.uint8), ends * 4)
             text = decode(ids, ends, table)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from sitelens.llm.batches import map_batches, slices
+from sitelens.llm.batches import WORDS_BYTES, map_batches, slices
 from sitelens.llm.bpe import load
 from sitelens.llm.cutting_stock import plan
 from sitelens.llm.storage import read_source, stored
@@ -41,7 +41,7 @@ def cut_documents(docs: DataFrame, source: str, capacity: int, end_id: int,
 
     def make(batches):
         bpe = load(shared.value)
-        for part in slices(batches, "text", 16 << 20):
+        for part in slices(batches, "text", WORDS_BYTES):
             ids, ends = bpe.encode(part.column("text"))
             raw = memoryview(ids.astype("<u4").tobytes())
             rows = []

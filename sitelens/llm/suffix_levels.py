@@ -56,7 +56,7 @@ class Rolling:
     """Hashes of any stretch of a byte array in constant time."""
 
     def __init__(self, flat: np.ndarray):
-        size = 1 << max(22, int(len(flat) + 1).bit_length())
+        size = 1 << max(20, int(len(flat) + 1).bit_length())
         up, self.down = _powers(size)
         self.sums = np.zeros(len(flat) + 1, np.uint64)
         np.cumsum(_LETTERS[flat] * up[:len(flat)], out=self.sums[1:])
