@@ -266,7 +266,9 @@ def _compared(fetched: DataFrame, passage: int) -> DataFrame:
         order = np.argsort(print_, kind="stable")  # rows are in corpus order
         later = np.zeros(len(row), bool)
         later[order[1:]] = print_[order[1:]] == print_[order[:-1]]
-        hits = np.flatnonzero(later)
+        twin = np.zeros(part.num_rows, bool)  # of a repeated row, which is no repeat
+        twin[1:] = np.all([x[1:] == x[:-1] for x in (anchor, doc, copy, start)], axis=0)
+        hits = np.flatnonzero(later & ~twin[row])
         if not len(hits):
             return
         cut = np.ones(len(hits), bool)
