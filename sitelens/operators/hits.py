@@ -380,15 +380,16 @@ def search_term_pages(hits: DataFrame) -> DataFrame:
     """Which search terms bring which content: per (search term, landing page),
     the sessions and users arriving, and the share of those sessions engaged.
 
-    A session's search term is its least non-NULL term; sessions without one
-    are left out. Sessions are reduced first, so the pairs are aggregated over
+    A session's search term is its least real one; ``(not set)`` and empty text
+    are none, and sessions without a term are left out. Sessions are reduced first, so the pairs are aggregated over
     one row per session.
     """
     c = F.col
     h = unique_hits(hits, ["session_id", "user_id", "searchTerm", "landingPage",
                            "session_engaged"])
     per_session = (h.groupBy("session_id")
-                   .agg(F.min("searchTerm").alias("searchTerm"),
+                   .agg(F.min(F.when(~c("searchTerm").isin("", "(not set)"), c("searchTerm")))
+                        .alias("searchTerm"),
                         F.min("landingPage").alias("landingPage"),
                         F.min("user_id").alias("user_id"),
                         F.max(F.coalesce(c("session_engaged"), F.lit(False))).alias("engaged"))

@@ -3,10 +3,8 @@ and a four-week forecast per page type."""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sitelens import config as C
 
@@ -37,38 +35,42 @@ def pageview_anomalies(daily: DataFrame, window_days: int = 28, min_days: int =
         F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"))
 
 
-def interrupted_trend(daily: DataFrame, origin: str = C.HITS_START,
-                      campaign: str = C.CAMPAIGN_DATE) -> DataFrame:
-    """Ordinary least squares of page views on a segmented trend:
-    intercept + slope t + level_change after + slope_change after (t - t0).
+def _segmented_fit(daily: DataFrame, keys: list[str], origin: str, campaign: str) -> DataFrame:
+    """Level and slope change at the campaign date, from one line on either side.
 
-    The normal equations need only sums of products, one aggregate over all
-    days; the 4 x 4 system is solved on the driver.
+    Both lines together are the least-squares fit of the segmented trend.
+    What a side with fewer than two days cannot tell is NULL.
     """
-    spark: SparkSession = daily.sparkSession
     c = F.col
+    start = F.lit(campaign).cast("date")
     t = F.datediff("date", F.lit(origin).cast("date")).cast("double")
-    t0 = F.datediff(F.lit(campaign).cast("date"), F.lit(origin).cast("date")).cast("double")
-    after = (c("date") >= F.lit(campaign).cast("date")).cast("double")
+    since = F.datediff("date", start).cast("double")
     y = c("pageviews").cast("double")
-    row = daily.agg(F.count(F.lit(1)).alias("n"), *_segmented_sums(t, after, t0, y)).collect()[0]
-    xtx = np.zeros((4, 4))
-    for i in range(4):
-        for j in range(i, 4):
-            xtx[i, j] = xtx[j, i] = row[f"x{i}{j}"] or 0.0
-    xty = np.array([row[f"y{i}"] or 0.0 for i in range(4)])
-    beta = np.linalg.lstsq(xtx, xty, rcond=None)[0] if row["n"] else [None] * 4
-    schema = T.StructType([T.StructField(n, T.DoubleType()) for n in
-                           ("intercept", "slope", "level_change", "slope_change")]
-                          + [T.StructField("days", T.LongType())])
-    return spark.createDataFrame(
-        [tuple(None if b is None else float(b) for b in beta) + (int(row["n"]),)], schema)
+    before, after = F.when(c("date") < start, y), F.when(c("date") >= start, y)
+    fits = daily.groupBy(*keys).agg(
+        F.regr_intercept(before, t).alias("intercept"), F.regr_slope(before, t).alias("slope"),
+        F.regr_intercept(before, since).alias("_expected"),
+        F.regr_intercept(after, since).alias("_level"), F.regr_slope(after, since).alias("_slope"),
+        F.count(F.lit(1)).alias("days"), F.count(before).alias("days_before"),
+        F.count(after).alias("days_after"))
+    return fits.select(*keys, "intercept", "slope",
+                       (c("_level") - c("_expected")).alias("level_change"),
+                       (c("_slope") - c("slope")).alias("slope_change"),
+                       "days", "days_before", "days_after")
+
+
+def interrupted_trend(daily: DataFrame, origin: str = C.HITS_START,
+                      campaign: str = C.CAMPAIGN_DATE) -> DataFrame:
+    """Ordinary least squares of page views on a segmented trend:
+    intercept + slope t + level_change after + slope_change after (t - t0)."""
+    return _segmented_fit(daily, [], origin, campaign).drop("days_before", "days_after")
 
 
 def forecast_by_page_type(timeline: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Daily page views per page type for the ``horizon_days`` after the last
-    observed day: a linear trend plus a weekday effect, with a band of two
-    residual standard deviations.
+    day of the whole timeline: a linear trend plus a weekday effect, with a
+    band of two residual standard deviations. A day on which a type has no
+    row counts as one without page views.
 
     The trend comes from per-type sums (closed-form least squares), the
     weekday effect from mean residuals per type and weekday; the series are
@@ -76,9 +78,15 @@ def forecast_by_page_type(timeline: DataFrame, horizon_days: int = 28) -> DataFr
     """
     c = F.col
     origin = F.lit("2000-01-01").cast("date")
-    s = timeline.select("pagetype", c("pageview_date").alias("date"),
-                        c("total_pageviews").cast("double").alias("y"),
-                        F.datediff("pageview_date", origin).cast("double").alias("t"))
+    span = timeline.agg(F.min("pageview_date").alias("low"), F.max("pageview_date").alias("high"))
+    days = (timeline.select("pagetype").distinct().join(F.broadcast(span))  # one row
+            .select("pagetype", F.explode(F.sequence("low", "high")).alias("date")))
+    seen = timeline.select(c("pagetype").alias("_type"), c("pageview_date").alias("_day"),
+                           "total_pageviews")
+    s = (days.join(seen, c("pagetype").eqNullSafe(c("_type")) & (c("date") == c("_day")), "left")
+         .select("pagetype", "date",
+                 F.coalesce("total_pageviews", F.lit(0)).cast("double").alias("y"),
+                 F.datediff("date", origin).cast("double").alias("t")))
     fit = s.groupBy("pagetype").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
         F.sum(c("t") * c("t")).alias("stt"), F.sum(c("t") * c("y")).alias("sty"),
@@ -108,43 +116,8 @@ def forecast_by_page_type(timeline: DataFrame, horizon_days: int = 28) -> DataFr
                       F.greatest(point + band, F.lit(0.0)).alias("upper"))
 
 
-def _segmented_sums(t, after, t0, y):
-    xs = [F.lit(1.0), t, after, after * (t - t0)]
-    sums = [F.sum(xs[i] * xs[j]).alias(f"x{i}{j}") for i in range(4) for j in range(i, 4)]
-    sums += [F.sum(xs[i] * y).alias(f"y{i}") for i in range(4)]
-    return sums
-
-
 def campaign_lift_by_source(daily_source: DataFrame, origin: str = C.HITS_START,
                             campaign: str = C.CAMPAIGN_DATE) -> DataFrame:
     """The segmented trend of :func:`interrupted_trend`, fitted per traffic
-    source over that source's days with page views.
-
-    One aggregate gives every source's normal-equation sums (14 numbers per
-    source); the 4 x 4 systems, one per source, are solved on the driver, so
-    the driver holds a few numbers per source and never any rows.
-    """
-    spark: SparkSession = daily_source.sparkSession
-    c = F.col
-    t = F.datediff("date", F.lit(origin).cast("date")).cast("double")
-    t0 = F.datediff(F.lit(campaign).cast("date"), F.lit(origin).cast("date")).cast("double")
-    after = (c("date") >= F.lit(campaign).cast("date")).cast("double")
-    y = c("pageviews").cast("double")
-    rows = daily_source.groupBy("sessionSource").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(after).alias("after_days"), *_segmented_sums(t, after, t0, y)).collect()
-    out = []
-    for row in rows:
-        xtx = np.zeros((4, 4))
-        for i in range(4):
-            for j in range(i, 4):
-                xtx[i, j] = xtx[j, i] = row[f"x{i}{j}"] or 0.0
-        xty = np.array([row[f"y{i}"] or 0.0 for i in range(4)])
-        beta = np.linalg.lstsq(xtx, xty, rcond=None)[0]
-        out.append((row["sessionSource"], *[float(b) for b in beta], int(row["n"]),
-                    int(row["n"] - (row["after_days"] or 0)), int(row["after_days"] or 0)))
-    schema = T.StructType([T.StructField("sessionSource", T.StringType())]
-                          + [T.StructField(n, T.DoubleType()) for n in
-                             ("intercept", "slope", "level_change", "slope_change")]
-                          + [T.StructField(n, T.LongType()) for n in
-                             ("days", "days_before", "days_after")])
-    return spark.createDataFrame(out, schema)
+    source over that source's days with page views."""
+    return _segmented_fit(daily_source, ["sessionSource"], origin, campaign)

@@ -10,7 +10,7 @@ from sitelens import config as C
 from sitelens.operators import dashboard as Q
 from sitelens.operators import graph, learning, sketches, trends
 from sitelens.operators import hits as H
-from sitelens.plans.models import blog_fact, event_fact
+from sitelens.plans.models import blog_fact, event_fact, fact_blog_engagement_corrected
 from sitelens.sources.tables import read_table
 
 
@@ -54,8 +54,10 @@ def campaign_interrupted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
-    """Four weeks of daily page views per page type, from the whole page fact."""
-    timeline = Q.pageviews_timeline(blog_fact(spark, data_dir), "0001-01-01", "9999-12-31")
+    """Four weeks of daily page views per page type, from true page views: the
+    corrected fact has neither the join's inflation nor its cap."""
+    fact = fact_blog_engagement_corrected(spark, data_dir)
+    timeline = Q.pageviews_timeline(fact, "0001-01-01", "9999-12-31")
     return trends.forecast_by_page_type(timeline, horizon_days)
 
 

@@ -9,6 +9,7 @@ pointer naming the live one, so one small atomic write swaps all three facts.
 from __future__ import annotations
 
 import uuid
+import zlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, types as T
@@ -20,7 +21,7 @@ from sitelens.operators import facts, quality, staging
 from sitelens.plans.ingest import RAW_TABLES
 from sitelens.plans.models import blog_fact, event_fact, user_fact
 from sitelens.schemas import RAW_SCHEMAS
-from sitelens.session import new_run_dir, shared_dir
+from sitelens.session import new_run_dir, path_exists, shared_dir
 from sitelens.sources import sinks
 from sitelens.sources.tables import read_table
 
@@ -197,9 +198,17 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def register_raw_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                        partition_col: str = "date") -> None:
     """Register a day-partitioned Parquet folder as an external catalog table.
-    Dropping an external table entry leaves its files alone."""
+
+    A table that is there already stays as it is; one of that name over
+    another folder belongs to someone else, so it is an error.
+    """
+    if spark.catalog.tableExists(name):
+        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+        location = rows.first()["data_type"]
+        if location.split(":", 1)[-1].lstrip("/") != path.split(":", 1)[-1].lstrip("/"):
+            raise ValueError(f"table {name} exists and lies in {location}, not in {path}")
+        return
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
               f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
 
@@ -213,30 +222,38 @@ def refresh_tables(spark: SparkSession, names: list[str]) -> None:
         spark.catalog.refreshTable(name)
 
 
-def visible_days(spark: SparkSession, names: list[str]) -> DataFrame:
-    parts = [spark.table(n).agg(F.lit(n).alias("table_name"),
+def visible_days(spark: SparkSession, names: dict[str, str]) -> DataFrame:
+    """Days and rows that readers of each table see; ``names`` maps labels to tables."""
+    parts = [spark.table(n).agg(F.lit(label).alias("table_name"),
                                 F.count_distinct("date").alias("days"),
                                 F.count(F.lit(1)).alias("rows"),
                                 F.min("date").alias("first_day"), F.max("date").alias("last_day"))
-             for n in names]
+             for label, n in names.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
+def raw_table_name(data_dir: str, table: str, prefix: str = "raw_") -> str:
+    """Catalog name of a folder's raw table; every data folder has its own."""
+    return f"{prefix}{table}_{zlib.crc32(data_dir.rstrip('/').encode()):08x}"
+
+
 def refresh_raw_tables(spark: SparkSession, data_dir: str, prefix: str = "raw_") -> DataFrame:
-    """Lay the raw tables of a folder out as day-partitioned catalog tables,
-    refresh them so every day folder is visible, and report what readers see."""
-    zone = new_run_dir(spark, "raw_zone")
-    names = []
+    """Make every day folder of the raw tables visible and report what readers see.
+
+    The first run lays a table out by day and registers it. Later runs copy
+    nothing: they pick up the days that other jobs have added since.
+    """
+    names = {}
     for table in RAW_TABLES:
         schema = RAW_SCHEMAS[table]
-        path = f"{zone}/{table}"
-        df = read_table(spark, data_dir, table).select(*schema.fieldNames())
-        sinks.overwrite_partitioned(df, path, "date")
-        name = f"{prefix}{table}"
+        name = raw_table_name(data_dir, table, prefix)
+        path = f"{shared_dir(spark)}/sitelens/raw_zone/{name}"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            df = read_table(spark, data_dir, table).select(*schema.fieldNames())
+            sinks.overwrite_partitioned(df, path, "date")
         ordered = T.StructType([f for f in schema.fields if f.name != "date"]
                                + [schema["date"]])
         register_raw_table(spark, name, path, ordered)
-        names.append(name)
-    refresh_tables(spark, names)
+        names[f"{prefix}{table}"] = name
+    refresh_tables(spark, list(names.values()))
     return visible_days(spark, names)
-

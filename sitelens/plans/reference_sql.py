@@ -124,7 +124,7 @@ stg_pageviews AS ({STG_PAGEVIEWS_SQL}),
 stg_engagement AS ({STG_ENGAGEMENT_SQL}),
 stg_users AS ({STG_USERS_SQL})"""
 
-_ROLLUP = """
+_DAY_LABELS = """
 bucket_mode AS (
   SELECT event_date, pagepath, eventtimebucket AS label FROM (
     SELECT event_date, pagepath, eventtimebucket,
@@ -136,26 +136,7 @@ channel_mode AS (
     SELECT event_date, pagepath, session_channel,
       row_number() OVER (PARTITION BY event_date, pagepath
                          ORDER BY count(*) DESC, session_channel) AS rn
-    FROM stg_engagement WHERE session_channel IS NOT NULL GROUP BY 1, 2, 3) WHERE rn = 1),
-joined AS (
-  SELECT p.pageview_date, p.pagepath, p.pagetitle, p.pagereferrer, p.referrer_platform,
-    p.pagetype,
-    SUM(p.screenpageviews) AS total_pageviews,
-    SUM(e.engagedsessions) AS total_engaged_sessions,
-    AVG(e.averagesessionduration) AS avg_engagement_duration,
-    AVG(e.bouncerate) AS bounce_rate
-  FROM stg_pageviews p
-  LEFT JOIN stg_engagement e ON p.pagepath = e.pagepath AND p.pageview_date = e.event_date
-  GROUP BY ALL),
-page_daily_rollup AS (
-  SELECT j.*, b.label AS most_common_time_bucket, c.label AS most_common_source,
-    j.pagetype AS most_common_pagetype
-  FROM joined j
-  LEFT JOIN bucket_mode b ON b.event_date = j.pageview_date AND b.pagepath = j.pagepath
-  LEFT JOIN channel_mode c ON c.event_date = j.pageview_date AND c.pagepath = j.pagepath),
-fact_blog_engagement AS (
-  SELECT *, total_pageviews * total_engaged_sessions AS engagement_score
-  FROM page_daily_rollup WHERE total_pageviews < 100)"""
+    FROM stg_engagement WHERE session_channel IS NOT NULL GROUP BY 1, 2, 3) WHERE rn = 1)"""
 
 _EVENT_FACT = """
 fact_event_engagement AS (
@@ -182,14 +163,12 @@ fact_user_sessions AS (
   SELECT u.*, q.top_session_quality FROM user_rows u
   LEFT JOIN day_quality q ON q.session_date = u.session_date)"""
 
-_MODELS = f"WITH {_STAGED},{_ROLLUP},{_EVENT_FACT},{_USER_FACT}\n"
+_MODELS = f"WITH {_STAGED},{_DAY_LABELS},{_EVENT_FACT},{_USER_FACT}\n"
 
 STG_PAGEVIEWS_QUERY_SQL = STG_PAGEVIEWS_SQL
 STG_ENGAGEMENT_QUERY_SQL = STG_ENGAGEMENT_SQL
 STG_USERS_QUERY_SQL = STG_USERS_SQL
 
-PAGE_DAILY_ROLLUP_SQL = _MODELS + "SELECT * FROM page_daily_rollup"
-FACT_BLOG_ENGAGEMENT_SQL = _MODELS + "SELECT * FROM fact_blog_engagement"
 FACT_EVENT_ENGAGEMENT_SQL = _MODELS + "SELECT * FROM fact_event_engagement"
 FACT_USER_SESSIONS_SQL = _MODELS + "SELECT * FROM fact_user_sessions"
 
@@ -214,44 +193,6 @@ LEFT JOIN channel_mode c ON c.event_date = p.pageview_date AND c.pagepath = p.pa
 
 _RANGE = "BETWEEN DATE '2025-01-01' AND DATE '2025-03-31'"
 
-PAGE_TYPES_SQL = _MODELS + """
-SELECT DISTINCT pagetype FROM fact_blog_engagement WHERE pagetype IS NOT NULL"""
-
-KPIS_SQL = _MODELS + f"""
-SELECT coalesce(SUM(total_pageviews), 0) AS total_pageviews,
-  coalesce(SUM(total_engaged_sessions), 0) AS total_engaged_sessions,
-  coalesce(AVG(avg_engagement_duration), 0.0) AS avg_engagement_duration,
-  AVG(bounce_rate) AS avg_bounce_rate
-FROM fact_blog_engagement WHERE pageview_date {_RANGE}"""
-
-PAGEVIEWS_TIMELINE_SQL = _MODELS + f"""
-SELECT pageview_date, pagetype, SUM(total_pageviews) AS total_pageviews
-FROM fact_blog_engagement WHERE pageview_date {_RANGE}
-GROUP BY ALL ORDER BY pageview_date, pagetype"""
-
-PAGEVIEWS_ROLLING_AVG_SQL = _MODELS + f"""
-, timeline AS (
-  SELECT pageview_date, pagetype, SUM(total_pageviews) AS total_pageviews
-  FROM fact_blog_engagement WHERE pageview_date {_RANGE} GROUP BY ALL)
-SELECT *, AVG(total_pageviews) OVER (PARTITION BY pagetype ORDER BY pageview_date
-                                     ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_avg
-FROM timeline ORDER BY pageview_date, pagetype"""
-
-VISITS_BY_TIME_BUCKET_SQL = _MODELS + f"""
-SELECT f.eventtimebucket,
-  COUNT(DISTINCT CASE WHEN f.session_channel IS NOT NULL AND f.event_date IS NOT NULL
-                       AND f.pagepath IS NOT NULL
-                      THEN (f.session_channel, f.event_date, f.pagepath) END)
-    AS unique_first_visits
-FROM fact_event_engagement f
-JOIN fact_blog_engagement b ON f.pagepath = b.pagepath
-WHERE f.event_date {_RANGE}
-GROUP BY 1 ORDER BY unique_first_visits DESC"""
-
-PAGEVIEWS_BY_REFERRER_SQL = _MODELS + f"""
-SELECT referrer_platform, SUM(total_pageviews) AS total_pageviews
-FROM fact_blog_engagement WHERE pageview_date {_RANGE}
-GROUP BY 1 ORDER BY total_pageviews DESC"""
 
 VISITS_BY_LOCATION_SQL = _MODELS + f"""
 SELECT city, region,
@@ -260,29 +201,12 @@ SELECT city, region,
 FROM fact_user_sessions WHERE session_date {_RANGE}
 GROUP BY 1, 2 ORDER BY total_visits DESC"""
 
-CAMPAIGN_BEFORE_AFTER_SQL = _MODELS + f"""
-, timeline AS (
-  SELECT pageview_date, pagetype, SUM(total_pageviews) AS total_pageviews
-  FROM fact_blog_engagement WHERE pageview_date {_RANGE} GROUP BY ALL)
-SELECT pagetype,
-  CASE WHEN pageview_date < DATE '2025-02-01' THEN 'before' ELSE 'after' END AS period,
-  COUNT(*) AS days, SUM(total_pageviews) AS total_pageviews,
-  SUM(total_pageviews) / COUNT(*) AS daily_mean
-FROM timeline GROUP BY 1, 2"""
 
 USERS_BY_RECENCY_DAILY_SQL = _MODELS + """
 SELECT eventdate, user_recency_segment, coalesce(SUM(totalusers), 0) AS total_users,
   coalesce(SUM(activeusers), 0) AS active_users, COUNT(*) AS report_rows
 FROM stg_users GROUP BY 1, 2"""
 
-TOP_PAGES_BY_ENGAGEMENT_SCORE_SQL = _MODELS + """
-, scores AS (
-  SELECT pageview_date, pagepath, SUM(engagement_score) AS score
-  FROM fact_blog_engagement WHERE engagement_score IS NOT NULL GROUP BY 1, 2),
-ranked AS (
-  SELECT *, CAST(rank() OVER (PARTITION BY pageview_date ORDER BY score DESC) AS INTEGER)
-    AS rank FROM scores)
-SELECT * FROM ranked WHERE rank <= 10"""
 
 DEVICE_PLATFORM_MIX_SQL = _MODELS + """
 , g AS (
@@ -343,18 +267,6 @@ SELECT "date", COUNT(*) AS raw_rows, COUNT(*) FILTER (WHERE dropped) AS dropped_
   COUNT(DISTINCT sessionSource) FILTER (WHERE dropped) AS dropped_sources
 FROM r GROUP BY 1"""
 
-RECONCILE_ROLLUP_INFLATION_SQL = _MODELS + """
-, s AS (SELECT pageview_date, coalesce(SUM(screenpageviews), 0) AS staged_pageviews
-        FROM stg_pageviews GROUP BY 1),
-r AS (SELECT pageview_date, coalesce(SUM(total_pageviews), 0) AS rollup_pageviews,
-        COUNT(*) AS rollup_rows,
-        COUNT(*) FILTER (WHERE total_pageviews IS NULL OR total_pageviews >= 100) AS capped_rows
-      FROM page_daily_rollup GROUP BY 1)
-SELECT s.pageview_date, s.staged_pageviews, coalesce(r.rollup_pageviews, 0) AS rollup_pageviews,
-  CASE WHEN s.staged_pageviews <> 0
-       THEN coalesce(r.rollup_pageviews, 0) / s.staged_pageviews END AS inflation,
-  coalesce(r.rollup_rows, 0) AS rollup_rows, coalesce(r.capped_rows, 0) AS capped_rows
-FROM s LEFT JOIN r ON r.pageview_date = s.pageview_date"""
 
 # ------------------------------------------------------------ hit-level jobs
 
@@ -578,32 +490,6 @@ SELECT payload_id, feed, CAST(coalesce(len(rows), 0) AS INTEGER) AS row_count,
   coalesce(len(rows), 0) > 0 AS passed
 FROM report_payloads"""
 
-AUDIT_MARTS_SQL = _MODELS + """
-SELECT 'fact_blog_engagement' AS table_name, 'pageview_date' AS column_name,
-  'not_null' AS check_name, COUNT(*) FILTER (WHERE pageview_date IS NULL) AS failures
-FROM fact_blog_engagement
-UNION ALL SELECT 'fact_blog_engagement', 'pagepath', 'not_null',
-  COUNT(*) FILTER (WHERE pagepath IS NULL) FROM fact_blog_engagement
-UNION ALL SELECT 'fact_blog_engagement', 'total_pageviews', 'not_null',
-  COUNT(*) FILTER (WHERE total_pageviews IS NULL) FROM fact_blog_engagement
-UNION ALL SELECT 'fact_blog_engagement', 'pagetype', 'accepted_values',
-  COUNT(*) FILTER (WHERE pagetype NOT IN ('blog', 'home_page', 'about_page', 'contact_page',
-    'family_page', 'branding_page', 'maternity_page', 'minis_page', 'seniors_page',
-    'photograhers_page', 'faq_page', 'other')) FROM fact_blog_engagement
-UNION ALL SELECT 'fact_event_engagement', 'event_date', 'not_null',
-  COUNT(*) FILTER (WHERE event_date IS NULL) FROM fact_event_engagement
-UNION ALL SELECT 'fact_event_engagement', 'event_hour', 'not_null',
-  COUNT(*) FILTER (WHERE event_hour IS NULL) FROM fact_event_engagement
-UNION ALL SELECT 'fact_event_engagement', 'eventtype', 'accepted_values',
-  COUNT(*) FILTER (WHERE eventtype NOT IN ('passive', 'active', 'conversion', 'other'))
-  FROM fact_event_engagement
-UNION ALL SELECT 'fact_user_sessions', 'session_date', 'not_null',
-  COUNT(*) FILTER (WHERE session_date IS NULL) FROM fact_user_sessions
-UNION ALL SELECT 'fact_user_sessions', 'user_recency_segment', 'accepted_values',
-  COUNT(*) FILTER (WHERE user_recency_segment NOT IN ('new', 'returning_week',
-    'returning_month', 'repeat_long_term')) FROM fact_user_sessions"""
-
-AUDIT_MARTS_SQL = f"SELECT *, failures = 0 AS passed FROM ({AUDIT_MARTS_SQL})"
 
 # ------------------------------------------------------------ streamed tables
 
@@ -680,7 +566,8 @@ FROM counts c JOIN sizes s ON s.cohort_week = c.cohort_week"""
 SEARCH_TERM_PAGES_SQL = unique_hits_sql(["session_id", "user_id", "searchTerm", "landingPage",
                                          "session_engaged"]) + """,
 s AS (
-  SELECT session_id, MIN(searchTerm) AS searchTerm, MIN(landingPage) AS landingPage,
+  SELECT session_id, MIN(searchTerm) FILTER (WHERE searchTerm NOT IN ('', '(not set)'))
+      AS searchTerm, MIN(landingPage) AS landingPage,
     MIN(user_id) AS user_id, bool_or(coalesce(session_engaged, false)) AS engaged
   FROM u GROUP BY 1)
 SELECT searchTerm, landingPage, COUNT(*) AS sessions, COUNT(DISTINCT user_id) AS users,
@@ -689,17 +576,6 @@ FROM s WHERE searchTerm IS NOT NULL GROUP BY 1, 2"""
 
 _ALL_HITS = "TRUE"  # every hit, whatever its day
 
-REFERRER_PAGEVIEWS_FROM_HITS_SQL = (
-    "WITH ga_pageviews AS (SELECT *, \"date\" AS loaded_date, 'api' AS source_system FROM ("
-    + PAGE_REPORT_SQL.replace(_IN_RANGE, _ALL_HITS) + ")),\n"
-    + "ga_engagement AS (SELECT *, \"date\" AS loaded_date, 'api' AS source_system, "
-    + "CAST(NULL AS VARCHAR) AS sessionCampaignId FROM ("
-    + ENGAGEMENT_REPORT_SQL.replace(_IN_RANGE, _ALL_HITS) + ")),\n"
-    + _MODELS[len("WITH "):] + """
-SELECT referrer_platform, SUM(total_pageviews) AS total_pageviews
-FROM fact_blog_engagement
-WHERE pageview_date BETWEEN DATE '2024-10-01' AND DATE '2025-03-31'
-GROUP BY 1 ORDER BY total_pageviews DESC""")
 
 PAGE_PATH_VARIANTS_SQL = _MODELS + """
 , r AS (

@@ -29,9 +29,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    how = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(how, 1)
+    options[0] = how.OVERWRITE  # readers see the old text or the new one, never none
+    files.rename(fs.makeQualified(tmp), fs.makeQualified(target), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -84,7 +87,7 @@ def append_partitioned(df: DataFrame, path: str, partition_col: str) -> int:
     rows are not computed twice. An empty batch writes nothing.
     """
     obs = Observation("appended")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = _clustered(df, [partition_col]).observe(obs, F.count(F.lit(1)).alias("rows"))
     observed.write.mode("append").partitionBy(partition_col).parquet(path)
     return int(obs.get.get("rows", 0))
 

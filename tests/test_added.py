@@ -86,6 +86,9 @@ def test_campaign_source_lift_is_least_squares_per_source(spark, odd_dir):
         y = np.array([n for _, n in rows], dtype=float)
         fitted = x @ np.linalg.lstsq(x, y, rcond=None)[0]
         r = got[src]
+        if min(after.sum(), (1 - after).sum()) < 2:  # one side is too short for a line
+            assert r.slope_change is None
+            continue
         mine = x @ np.array([r.intercept, r.slope, r.level_change, r.slope_change])
         assert r.days == len(rows)
         assert np.allclose(mine, fitted, rtol=1e-6, atol=1e-6)

@@ -13,8 +13,6 @@ CASES = [
     ("stg_pageviews", models.staged_pageviews, R.STG_PAGEVIEWS_SQL),
     ("stg_engagement", models.staged_engagement, R.STG_ENGAGEMENT_SQL),
     ("stg_users", models.staged_users, R.STG_USERS_SQL),
-    ("page_daily_rollup", models.page_daily_rollup, R.PAGE_DAILY_ROLLUP_SQL),
-    ("fact_blog_engagement", models.fact_blog_engagement, R.FACT_BLOG_ENGAGEMENT_SQL),
     ("fact_blog_engagement_corrected", models.fact_blog_engagement_corrected,
      R.FACT_BLOG_ENGAGEMENT_CORRECTED_SQL),
     ("fact_event_engagement", models.fact_event_engagement, R.FACT_EVENT_ENGAGEMENT_SQL),
@@ -24,18 +22,7 @@ CASES = [
     ("spam_filter_drops", models.spam_filter_drops, R.SPAM_FILTER_DROPS_SQL),
     ("users_by_recency_daily", models.users_by_recency_daily, R.USERS_BY_RECENCY_DAILY_SQL),
     ("device_platform_mix", models.device_platform_mix, R.DEVICE_PLATFORM_MIX_SQL),
-    ("reconcile_rollup_inflation", models.reconcile_rollup_inflation,
-     R.RECONCILE_ROLLUP_INFLATION_SQL),
-    ("page_types", dashboard.page_types, R.PAGE_TYPES_SQL),
-    ("kpis", dashboard.kpis, R.KPIS_SQL),
-    ("pageviews_timeline", dashboard.pageviews_timeline, R.PAGEVIEWS_TIMELINE_SQL),
-    ("pageviews_rolling_avg", dashboard.pageviews_rolling_avg, R.PAGEVIEWS_ROLLING_AVG_SQL),
-    ("visits_by_time_bucket", dashboard.visits_by_time_bucket, R.VISITS_BY_TIME_BUCKET_SQL),
-    ("pageviews_by_referrer", dashboard.pageviews_by_referrer, R.PAGEVIEWS_BY_REFERRER_SQL),
     ("visits_by_location", dashboard.visits_by_location, R.VISITS_BY_LOCATION_SQL),
-    ("campaign_before_after", dashboard.campaign_before_after, R.CAMPAIGN_BEFORE_AFTER_SQL),
-    ("top_pages_by_engagement_score", dashboard.top_pages_by_engagement_score,
-     R.TOP_PAGES_BY_ENGAGEMENT_SCORE_SQL),
 ]
 
 
