@@ -8,6 +8,7 @@ give it another role, or put an empty turn of the missing role before it.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +19,13 @@ ROLES = ("system", "user", "assistant")
 NEXT = {None: ("system", "user"), "system": ("user",), "user": ("assistant",),
         "assistant": ("user",)}
 MERGE, INSERT, RELABEL = 2, 3, 4  # costs; a turn without a known role is relabelled for 1
+PART_TURNS = 4096  # turn numbers that one task holds at a time
+NO_NUMBER = -(1 << 60)  # the part of turns without a number: before all others
 
 
-def repair(roles: list[str | None]) -> tuple[int, list[tuple[str, int | None, bool]]]:
-    """Least cost and the steps: (role, number of the turn or None, merged)."""
-    best = {None: 0}
+def forward(roles: list[str | None], first: str | None) -> tuple[dict, list[dict]]:
+    """Least cost to each state after these turns, and the moves that lead there."""
+    best = {first: 0}
     back: list[dict] = []
     for role in roles:
         ahead: dict[str, tuple] = {}
@@ -42,65 +45,161 @@ def repair(roles: list[str | None]) -> tuple[int, list[tuple[str, int | None, bo
                     ahead[new] = (total, last, how)
         best = {state: move[0] for state, move in ahead.items()}
         back.append(ahead)
-    ends = {s: c + (0 if s in (None, "assistant") else INSERT if s == "user" else 2 * INSERT)
+    return best, back
+
+
+def closed(best: dict) -> dict:
+    """Costs with the empty turns that let the assistant have the last word."""
+    return {s: c + (0 if s in (None, "assistant") else INSERT if s == "user" else 2 * INSERT)
             for s, c in best.items()}
-    state = min(ends, key=lambda s: (ends[s], str(s)))
-    cost = ends[state]
-    steps = {"user": [("assistant", None, False)],
-             "system": [("assistant", None, False), ("user", None, False)]}.get(state, [])
+
+
+def repair(roles: list[str | None], first: str | None = None,
+           last: str | None = None) -> tuple[int, list[tuple[str, int | None, bool]]]:
+    """Least cost and the steps: (role, number of the turn or None, merged).
+
+    For a part of a conversation, ``first`` is the role before it and ``last``
+    the role it must end in; without ``last`` the conversation ends here.
+    """
+    best, back = forward(roles, first)
+    steps = []
+    if last is None:
+        best = closed(best)
+        state = min(best, key=lambda s: (best[s], str(s)))
+        steps = {"user": [("assistant", None, False)],
+                 "system": [("assistant", None, False), ("user", None, False)]}.get(state, [])
+    else:
+        state = last
+    cost = best[state]
     for turn in range(len(roles) - 1, -1, -1):
-        _, last, how = back[turn][state]
+        _, before, how = back[turn][state]
         steps.append((state, turn, how == "merge"))
         if how in ROLES:
             steps.append((how, None, False))
-        state = last
+        state = before
     return cost, steps[::-1]
 
 
-def render(roles: list[str | None], texts: list[str | None]) -> tuple[int, int, str]:
-    """Repair cost, number of turns and the rendered text of one conversation."""
-    cost, steps = repair([(r or "").strip().lower() for r in roles])
-    turns: list[tuple[str, list[str]]] = []
-    for role, turn, merged in steps:
-        # a text cannot open a turn of its own: its marks are broken up
-        text = "" if turn is None else (texts[turn] or "").replace("<|", "< |")
-        if merged:
-            turns[-1][1].append(text)
-        else:
-            turns.append((role, [text]))
-    return cost, len(turns), "".join(f"<|{role}|>\n" + "\n".join(parts) + "\n<|end|>\n"
-                                     for role, parts in turns)
+def known(role: str | None) -> str:
+    return (role or "").strip().lower()
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
-    """One row per conversation (``conv_id``, ``turn``, ``role``, ``text``).
+def render(roles: list[str | None], texts: list[str | None], first: str | None = None,
+           last: str | None = None) -> tuple[int, int, str]:
+    """Repair cost, turns opened and rendered text of a conversation or a part.
 
-    Returns ``conv_id``, ``cost`` of the repair, ``n_turns`` and ``rendered``.
-    Turns are taken in order, those without a number first; exact repeats of a
-    turn count once. NULL texts count as empty, unknown roles are relabelled,
-    rows without ``conv_id`` make one conversation, other columns are ignored.
-    A task holds one conversation at a time.
+    A turn is closed by what follows it, so that the parts of a conversation
+    put together read like one that was rendered whole.
+    """
+    cost, steps = repair([known(r) for r in roles], first, last)
+    out = []
+    for role, turn, merged in steps:
+        if merged:
+            out.append("\n")
+        else:
+            out.append(f"\n<|end|>\n<|{role}|>\n" if out or first else f"<|{role}|>\n")
+        # a text cannot open a turn of its own: its marks are broken up
+        out.append("" if turn is None else (texts[turn] or "").replace("<|", "< |"))
+    if last is None and (out or first):
+        out.append("\n<|end|>\n")
+    return cost, sum(not merged for _, _, merged in steps), "".join(out)
+
+
+def runs(batches, columns: tuple[str, ...]):
+    """Consecutive rows of one (``conv_id``, ``part``) as lists of the columns;
+    every row without ``conv_id`` is a run of its own."""
+    held, rows = None, []
+    for batch in batches:
+        for conv, part, *row in zip(*(batch.column(c).to_pylist()
+                                      for c in ("conv_id", "part", *columns))):
+            if rows and (conv is None or (conv, part) != held):
+                yield *held, rows
+                rows = []
+            held = (conv, part)
+            rows.append(row)
+    if rows:
+        yield *held, rows
+
+
+def part_ends(rows: DataFrame) -> DataFrame:
+    """The roles before and at the end of each part of conversations in parts.
+
+    Every part is reduced to the least cost from each role before it to each
+    role at its end; a conversation is then solved over one such row per part.
+    """
+    def costs(batches):
+        for conv, part, turns in runs(batches, ("role",)):
+            roles = [known(role) for role, in turns]
+            table = [forward(roles, first)[0] for first in (None, *ROLES)]
+            yield [[conv], [part], [[best.get(last) for best in table for last in ROLES]]]
+
+    def solve(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("part")
+        best, back = {None: 0}, []
+        for costs in parts["costs"]:
+            ahead = {}
+            for at, first in enumerate((None, *ROLES)):
+                for to, last in enumerate(ROLES):
+                    step = costs[at * len(ROLES) + to]
+                    if first in best and step is not None and step == step:
+                        ahead[last] = min(ahead.get(last, (float("inf"), "")),
+                                          (best[first] + step, first or ""))
+            best = {state: cost for state, (cost, _) in ahead.items()}
+            back.append(ahead)
+        ends = closed(best)
+        state, firsts, lasts = min(ends, key=lambda s: (ends[s], s)), [], []
+        for ahead in reversed(back):
+            lasts.append(state if lasts else None)  # the last part closes the conversation
+            state = ahead[state][1]
+            firsts.append(state or None)
+        return pd.DataFrame({"conv_id": parts["conv_id"], "part": parts["part"],
+                             "first": firsts[::-1], "last": lasts[::-1]})
+
+    split = (rows.where("conv_id IS NOT NULL").groupBy("conv_id")
+             .agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high"))
+    turns = (rows.join(split, "conv_id", "left_semi").distinct().repartition("conv_id", "part")
+             .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+             .select("conv_id", "part", "role"))
+    return (map_batches(turns, costs, "conv_id bigint, part bigint, costs array<bigint>")
+            .groupBy("conv_id").applyInPandas(
+                solve, "conv_id bigint, part bigint, first string, last string"))
+
+
+def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """Repaired and rendered conversations (``conv_id``, ``turn``, ``role``, ``text``).
+
+    Returns ``conv_id``, ``part``, ``cost`` of the repair, ``n_turns`` and
+    ``rendered``. A conversation is one row unless its turn numbers pass a
+    multiple of ``part_turns``: then each stretch is a part, worked on in a task
+    of its own. The parts are repaired as one conversation; costs and turns add
+    up, and the texts in order of ``part`` join to the whole.
+
+    Turns are taken in order, those without a number first, in a part of their
+    own; exact repeats of a turn count once. NULL texts count as empty, unknown
+    roles are relabelled, a row without ``conv_id`` is a conversation of its
+    own, and other columns are ignored.
     """
     def make(batches):
-        def done():
-            return [[held], *([x] for x in render(roles, texts))]
-
-        held, roles, texts, some = None, [], [], False
-        for batch in batches:
-            for conv, role, text in zip(*(batch.column(c).to_pylist()
-                                          for c in ("conv_id", "role", "text"))):
-                if some and conv != held:
-                    yield done()
-                    roles, texts = [], []
-                held, some = conv, True
-                roles.append(role)
-                texts.append(text)
-        if some:
-            yield done()
-
-    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", "role", "text").distinct()
-    rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return map_batches(rows, make, "conv_id bigint, cost int, n_turns int, rendered string")
+        for conv, part, rows in runs(batches, ("mark", "role", "text")):
+            first = last = None
+            if not rows[0][0]:
+                _, first, last = rows.pop(0)
+            done = render([role for _, role, _ in rows], [text for *_, text in rows], first, last)
+            yield [[conv], [part], *([x] for x in done)]
+
+    turn = F.col("turn").cast("bigint")
+    part = F.coalesce(F.floor(turn / part_turns), F.lit(NO_NUMBER))
+    lone = F.xxhash64("turn", "role", "text")  # only spreads rows without conv_id
+    rows = turns.select(F.col("conv_id").cast("bigint"), part.alias("part"),
+                        turn.alias("turn"), "role", "text")
+    ends = part_ends(rows).select("conv_id", "part", F.lit(None).cast("bigint").alias("turn"),
+                                  F.col("first").alias("role"), F.col("last").alias("text"),
+                                  F.lit(False).alias("mark"))
+    marked = rows.distinct().withColumn("mark", F.lit(True)).unionByName(ends)
+    marked = (marked.repartition("conv_id", "part", F.when(F.col("conv_id").isNull(), lone))
+              .sortWithinPartitions("conv_id", "part", "mark", "turn", "role", "text"))
+    return map_batches(marked, make, "conv_id bigint, part bigint, cost bigint, n_turns bigint, "
+                                     "rendered string")
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,27 @@ def test_rendering(spark):
     assert out[1].rendered == "<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\n<|end|>\n"
     assert out[1].cost == 0 and "b < |end|>" in out[2].rendered and out[3].n_turns == 2
     assert format_chats(df.limit(0)).count() == 0
+
+
+def test_long_conversations_are_repaired_in_parts(spark):
+    cycle = ["assistant", "user", "user", "tool", "system", "assistant", None, "user"]
+    rows = [(1, t, cycle[t * 5 % 8], f"t{t}") for t in range(23)] + [
+        (2, None, "user", "no number"), (2, 0, "user", "a"), (2, 1, "assistant", "b"),
+        (None, 1, "user", "x"), (None, 1, "user", "y"), (3, 1, "user", "c"), (3, 1, "user", "c")]
+    df = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")
+    whole, parts = {}, {}
+    for size, out in ((100, whole), (4, parts)):
+        for r in sorted(format_chats(df, size).collect(), key=lambda r: r.part):
+            if r.conv_id is not None:
+                cost, n, text = out.get(r.conv_id, (0, 0, ""))
+                out[r.conv_id] = (cost + r.cost, n + r.n_turns, text + r.rendered)
+    assert {k: v[0] for k, v in whole.items()} == {k: v[0] for k, v in parts.items()}
+    assert whole[1][0] == repair([r or "" for _, _, r, _ in rows[:23]])[0]
+    for cost, n, text in [*whole.values(), *parts.values()]:
+        turns = text.split("\n<|end|>\n")
+        assert turns.pop() == "" and len(turns) == n
+        roles = [t.split("|>\n")[0].removeprefix("<|") for t in turns]
+        assert all(b in NEXT[a] for a, b in zip([None, *roles], roles)) and roles[-1] == "assistant"
+    assert [w for w in parts[1][2].split() if w[0] == "t"] == [f"t{t}" for t in range(23)]
+    lone = [r.rendered for r in format_chats(df).collect() if r.conv_id is None]
+    assert len(lone) == 2
