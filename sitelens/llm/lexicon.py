@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sitelens.llm.batches import (WORDS_BYTES, binary_array, buffers, gather_runs,
                                      map_batches, slices)
 from sitelens.llm.bpe import Bpe, PairTable, byte_letters, load
-from sitelens.llm.storage import mapped_array, read_source, share_array
+from sitelens.llm.storage import mapped_array, read_source, share_array, stored
 from sitelens.sources.tables import read_table
 
 LEXICON_WORDS = 65_536
@@ -140,9 +140,22 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def share_lexicon(docs: DataFrame, source: str, size: int = LEXICON_WORDS) -> str:
-    """Compile the ``size`` most frequent words and send them to the executors."""
-    top = word_counts(docs).orderBy(F.desc("n"), "word").limit(size).collect()
-    words = [" " + r["word"] for r in top]
+    """Compile the most frequent words, ``size`` at most, and send them to the executors.
+
+    Words enter by how often they occur, in steps of a sixteenth of a power of
+    two; the step that would pass ``size`` stays out whole. So the driver sees
+    a short histogram and the chosen words, however many words there are.
+    """
+    step = F.floor(F.log2("n") * 16)
+    counts = stored(word_counts(docs), "words")
+    least, total = None, 0
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > size:
+            break
+        least = row["step"]
+    chosen = [] if least is None else counts.where(step >= least).select("word").collect()
+    words = [" " + r["word"] for r in chosen]
     return share_array(docs.sparkSession, Lexicon.compile(words, load(source)), "lexicon")
 
 

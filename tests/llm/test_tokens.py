@@ -117,3 +117,12 @@ def test_plan_meets_demand_with_little_waste():
             used[s] += n * times
     assert list(used.values()) == demand.tolist()
     assert sum(t for _, t in bins) <= 1.005 * draw.sum() / 64 + 1
+
+
+def test_lexicon_takes_whole_steps_of_frequency(spark):
+    text = source("byte_bpe_50k.json")
+    docs = spark.createDataFrame([(1, "often " * 9 + "one two three", "x")], SCHEMA)
+    for size, known in ((1, 1), (3, 1), (4, 4), (0, 0)):
+        words = lexicon.Lexicon(lexicon.mapped_array(lexicon.share_lexicon(docs, text, size)))
+        _, _, found = words(pa.array([b" often", b" one", b" two", b" three"], pa.large_binary()))
+        assert found.sum() == known
