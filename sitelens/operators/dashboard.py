@@ -39,12 +39,23 @@ def kpis(fact_blog: DataFrame, start: str = C.DEFAULT_START, end: str = C.DEFAUL
          pagetype: str | None = None) -> DataFrame:
     """One row of headline numbers; unweighted means of the rows' values."""
     rows = filter_page_type(filter_date_range(fact_blog, "pageview_date", start, end), pagetype)
-    return rows.agg(
+    return rows.agg(*_headline())
+
+
+def _headline() -> list[Column]:
+    return [
         _zero(F.sum("total_pageviews"), 0).cast("long").alias("total_pageviews"),
         _zero(F.sum("total_engaged_sessions"), 0).cast("long").alias("total_engaged_sessions"),
         _zero(F.avg("avg_engagement_duration"), 0.0).alias("avg_engagement_duration"),
         F.avg("bounce_rate").alias("avg_bounce_rate"),
-    )
+    ]
+
+
+def kpis_by_type(fact_blog: DataFrame, start: str = C.DEFAULT_START,
+                 end: str = C.DEFAULT_END) -> DataFrame:
+    """The headline numbers of every page type in one pass."""
+    rows = filter_date_range(fact_blog, "pageview_date", start, end)
+    return rows.filter(F.col("pagetype").isNotNull()).groupBy("pagetype").agg(*_headline())
 
 
 def pageviews_timeline(fact_blog: DataFrame, start: str = C.DEFAULT_START,

@@ -5,17 +5,17 @@
   the ranks with the edges (both keyed by page) and one aggregate by target.
   The only values brought to the driver are two sums per step: the rank mass
   of pages without outgoing edges and the change since the last step.
-* :func:`markov_attribution` builds each visitor's ordered source path with
-  Spark, counts state transitions with Spark, and solves the resulting small
-  absorbing chain (one state per traffic source) on the driver.
+* :func:`markov_attribution` builds each visitor's ordered source path, counts
+  the transitions between sources, and solves the removals of the resulting
+  absorbing chain in blocks that are spread over the executors.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sitelens.operators import hits as H
 from sitelens.operators.sequences import hour_bucket, with_previous
@@ -38,13 +38,13 @@ def _weighted_graph(transitions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return edges, nodes
 
 
-def page_rank(transitions: DataFrame, damping: float = DAMPING, tol: float = 1e-9,
-              max_iter: int = 300) -> DataFrame:
+def page_rank(transitions: DataFrame, damping: float = DAMPING,
+              tol: float = 1e-9) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly.
 
     r(p) = (1 - d)/N + d * (sum over q->p of r(q) w(q,p)/W(q) + D/N), where D is
     the rank of pages with no outgoing edge. Iterates until the L1 change is
-    below ``tol``. Each step reads the previous ranks twice (through the edges
+    below ``tol``; it shrinks by ``damping`` at least in every step. Each step reads the previous ranks twice (through the edges
     and directly), so the ranks are checkpointed at every step: the plan stays
     one step deep instead of doubling, and a lost executor costs one step. The
     checkpoint folder is the cluster's shared one; ranks have one row per page.
@@ -60,11 +60,11 @@ def page_rank(transitions: DataFrame, damping: float = DAMPING, tol: float = 1e-
                             "in_weight", "out_weight")
     probs = (edges.join(nodes.select(c("node").alias("src"), "out_weight"), "src")
              .select("src", "dst", (c("w") / c("out_weight")).alias("p"))
-             .repartition("src").checkpoint())
+             .checkpoint())
     dangling = c("out_weight") == 0
     ranks = nodes.select("node", dangling.alias("dangling"), F.lit(1.0 / n).alias("r"))
     d_mass = ranks.agg(F.sum(F.when(c("dangling"), c("r")))).collect()[0][0] or 0.0
-    for step in range(1, max_iter + 1):
+    while True:
         flow = (probs.join(ranks.select(c("node").alias("src"), "r"), "src")
                 .groupBy(c("dst").alias("node")).agg(F.sum(c("r") * c("p")).alias("inflow")))
         new = (ranks.join(flow, "node", "left")
@@ -88,6 +88,7 @@ def page_rank(transitions: DataFrame, damping: float = DAMPING, tol: float = 1e-
 
 # Path states that are not traffic sources.
 START, CONVERSION, NULL = "<start>", "<conversion>", "<null>"
+CELLS = 4_000_000  # numbers that one step of a solve holds
 
 
 def _previous_by_user(sessions: DataFrame) -> DataFrame:
@@ -127,63 +128,75 @@ def channel_transitions(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, converters
 
 
-def removal_effects(counts: list[tuple[str, str, int]]) -> dict[str, float]:
-    """Removal effect of each source in the absorbing chain given by transition
-    counts. Removing a source sends every transition into it to (null).
+def removal_effects(removed: list, edges: pd.DataFrame) -> list[float]:
+    """Removal effect of each given source in the absorbing chain whose
+    transition counts ``edges`` lists. Removing a source sends every transition
+    into it to (null), so its own chance of a conversion counts as zero.
 
-    With A = I - Q over the transient states and x = A^-1 b the conversion
-    probabilities, removing state s zeroes column s of Q, a rank-one change,
-    so every P_s follows from one inverse (Sherman-Morrison).
+    Self-transitions are solved for first, so a source that mostly follows
+    itself does not slow the iteration; the rest converges as paths end.
     """
-    names = ({s for s, _, _ in counts} | {d for _, d, _ in counts}) - {CONVERSION, NULL}
-    states = sorted(names | {START}, key=lambda s: (s is None, s or ""))
-    idx = {s: i for i, s in enumerate(states)}
-    m = len(states)
-    totals = np.zeros(m)
-    q = np.zeros((m, m))
-    b = np.zeros(m)
-    for s, d, n in counts:
-        totals[idx[s]] += n
-    for s, d, n in counts:
-        i = idx[s]
-        if d == CONVERSION:
-            b[i] += n / totals[i]
-        elif d != NULL:
-            q[i, idx[d]] += n / totals[i]
-    inv = np.linalg.inv(np.eye(m) - q)
-    x = inv @ b
-    start = idx[START]
-    p = x[start]
-    mq = inv @ q
-    effects = {}
-    for s in states:
-        if s == START:
-            continue
-        j = idx[s]
-        p_s = x[start] - mq[start, j] * x[j] / (1.0 + mq[j, j])
-        effects[s] = 1.0 - p_s / p if p > 0 else 0.0
-    return effects
-
-
-def markov_attribution(hits: DataFrame, max_states: int = 20_000) -> DataFrame:
+    codes, names = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
+    place = {name: i for i, name in enumerate(names)}
+    src, dst = codes[:len(edges)], codes[len(edges):]
+    p = edges["n"].to_numpy(float)
+    p /= np.bincount(src, p, len(names))[src]
+    stays = np.bincount(src, p * (src == dst), len(names))
+    p = np.where(src == dst, 0.0, p / (1.0 - stays[src]))
+    order = np.argsort(src, kind="stable")
+    src, dst, p = src[order], dst[order], p[order]
+    heads, first = np.unique(src, return_index=True)
+    chance = []
+    width = max(1, CELLS // max(1, len(p)))  # removals solved side by side
+    tried = [None, *removed]
+    for at in range(0, len(tried), width):
+        gone = [(place[s], j) for j, s in enumerate(tried[at:at + width]) if s is not None]
+        rows, cols = (np.array([g[k] for g in gone], int) for k in (0, 1))
+        x = np.zeros((len(names), len(tried[at:at + width])))
+        moved = 1.0
+        while moved > 1e-15:
+            if CONVERSION in place:
+                x[place[CONVERSION]] = 1.0
+            new = np.add.reduceat(p[:, None] * x[dst], first)
+            old = x[heads]
+            x[heads] = new
+            x[rows, cols] = 0.0
+            moved = np.abs(x[heads] - old).max()
+        chance.extend(x[place[START]])
+    return [1.0 - c / chance[0] if chance[0] > 0 else 0.0 for c in chance[1:]]
+
+
+def markov_attribution(hits: DataFrame, removals_per_task: int = 256) -> DataFrame:
     """Conversions credited to sources by their removal effect.
 
-    The transition table has at most (sources + 2) squared rows, whatever the
-    traffic, and is the only thing brought to the driver; a site with more
-    sources than ``max_states`` is refused rather than solved approximately.
+    Removals are dealt out in blocks. Each block gets the transition table,
+    which has one row per pair of sources that follow each other, however many
+    visits there are, and solves its removals from it.
     """
-    spark: SparkSession = hits.sparkSession
-    counts_df, converters = channel_transitions(hits)
-    n_states = counts_df.select(F.explode(F.array("src", "dst"))).distinct().count()
-    if n_states > max_states:
-        raise ValueError(f"{n_states} path states exceed the dense solver's {max_states}")
-    counts = [(r.src, r.dst, r.n) for r in counts_df.collect()]
-    converting = converters.count()
-    effects = removal_effects(counts)
-    total = sum(effects.values())
-    rows = [(s, float(e), float(converting * e / total) if total else 0.0)
-            for s, e in effects.items()]
-    schema = T.StructType([T.StructField("sessionSource", T.StringType()),
-                           T.StructField("removal_effect", T.DoubleType()),
-                           T.StructField("attributed", T.DoubleType())])
-    return spark.createDataFrame(rows, schema)
+    c = F.col
+    shared_dir(hits.sparkSession)
+    counts, converters = channel_transitions(hits)
+    no_source = F.lit("\u0000")
+    counts = counts.select(F.coalesce("src", no_source).alias("src"),
+                           F.coalesce("dst", no_source).alias("dst"), "n").checkpoint()
+    sources = (counts.where(~c("dst").isin(CONVERSION, NULL))
+               .select(c("dst").alias("source")).distinct())
+    blocks = -(-sources.count() // removals_per_task)
+    if not blocks:
+        return sources.select(c("source").alias("sessionSource"), F.lit(0.0).alias("removal_effect"),
+                              F.lit(0.0).alias("attributed"))
+
+    def solve(removed: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+        names = removed["source"].tolist()
+        return pd.DataFrame({"source": names, "effect": removal_effects(names, edges)})
+
+    dealt = sources.withColumn("block", F.pmod(F.xxhash64("source"), F.lit(blocks)))
+    used = F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1).cast("bigint"))
+    copies = (counts.withColumn("block", F.explode(used))
+              .join(dealt.select("block").distinct(), "block", "left_semi"))
+    effects = (dealt.groupBy("block").cogroup(copies.groupBy("block"))
+               .applyInPandas(solve, "source string, effect double").checkpoint())
+    total = effects.agg(F.sum("effect")).first()[0]
+    share = c("effect") * (converters.count() / total) if total else F.lit(0.0)
+    return effects.select(F.nullif("source", no_source).alias("sessionSource"),
+                          c("effect").alias("removal_effect"), share.alias("attributed"))

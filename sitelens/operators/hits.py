@@ -353,25 +353,28 @@ def user_report(hits: DataFrame, start: str | None = C.HITS_START,
 
 
 def weekly_returning_visitors(hits: DataFrame, weeks: int = 8) -> DataFrame:
-    """Retention by first-visit week: of the users first seen in a week (weeks
-    start on Monday), how many come back in each of the next ``weeks`` weeks.
-
-    Hits are reduced to one row per (user, active week) before anything else;
-    the first week per user is an aggregate of those rows, joined back by user
-    (many-to-one), and the cohort counts are aggregates again.
+    """Retention by first-visit week: of the users whose first visit fell in a
+    week (weeks start on Monday), how many are active in it and in each of the
+    next ``weeks`` weeks.
+
+    The first visit is the earlier of the reported first session and the first
+    hit. Weeks with hits but without returns have a row with 0; weeks without
+    any hit have none, as nothing is known of them. Hits are reduced to one row
+    per (user, active week) before anything else.
     """
     c = F.col
-    h = unique_hits(hits, ["ts", "user_id"])
-    active = h.select("user_id", week_start("ts").alias("week")).distinct()
-    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    offsets = (active.join(first, "user_id")
-               .select("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int")
-                       .alias("weeks_after"), "user_id")
-               .filter(c("weeks_after") <= weeks))
+    h = unique_hits(hits, ["ts", "user_id", "firstSessionDate"])
+    active = h.groupBy("user_id", week_start("ts").alias("week")).agg(
+        F.least(F.min(F.to_date("ts")), F.min("firstSessionDate")).alias("first"))
+    first = active.groupBy("user_id").agg(week_start(F.min("first")).alias("cohort_week"))
     sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
-    counts = offsets.groupBy("cohort_week", "weeks_after").agg(
+    grid = sizes.withColumn("weeks_after", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+    grid = grid.withColumn("week", F.date_add("cohort_week", c("weeks_after") * 7))
+    counts = active.join(first, "user_id").groupBy("cohort_week", "week").agg(
         F.count(F.lit(1)).alias("active_users"))
-    return (counts.join(sizes, "cohort_week")
+    return (grid.join(active.select("week").distinct(), "week", "left_semi")
+            .join(counts, ["cohort_week", "week"], "left")
+            .withColumn("active_users", F.coalesce("active_users", F.lit(0)).cast("long"))
             .select("cohort_week", "weeks_after", "cohort_users", "active_users",
                     (c("active_users") / c("cohort_users")).alias("retention")))
 

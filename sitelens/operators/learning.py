@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (IDF, HashingTF, RegexTokenizer, StopWordsRemover,
-                                VectorAssembler)
+from pyspark.ml.feature import (IDF, ElementwiseProduct, HashingTF, Normalizer, RegexTokenizer,
+                                StandardScaler, StopWordsRemover, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,6 +90,9 @@ def engaged_session_classifier(hits: DataFrame, cutoff: str = "2025-03-01",
         "session_id", "engaged", vector_to_array("probability")[1].alias("probability"))
 
 
+TRAFFIC_WEIGHT = 0.05  # of one standard deviation, against a title of length one
+
+
 def page_profiles(hits: DataFrame) -> DataFrame:
     """Per viewed page: its most common title, page views, sessions and mean
     engagement seconds per view."""
@@ -105,8 +109,13 @@ def page_profiles(hits: DataFrame) -> DataFrame:
 
 
 def page_topic_clusters(hits: DataFrame, themes: int = 8, seed: int = 7) -> DataFrame:
-    """Group pages into themes with k-means over TF-IDF of their titles and
-    their traffic profile (log views, log sessions, engagement)."""
+    """Group pages into themes with k-means over their titles and traffic.
+
+    A title's terms count once each, weighted by rarity and scaled to length
+    one, so a title stuffed with keywords weighs as much as a short one. The
+    traffic profile (log views, log sessions, engagement), scaled to its
+    spread, only decides between themes that fit a title alike.
+    """
     c = F.col
     pages = page_profiles(hits).withColumn("title", F.coalesce(c("pageTitle"), F.lit("")))
     pages = pages.select("*", F.log1p("page_views").alias("lv"), F.log1p("sessions").alias("ls"),
@@ -115,9 +124,14 @@ def page_topic_clusters(hits: DataFrame, themes: int = 8, seed: int = 7) -> Data
         RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{N}]+",
                        minTokenLength=2),
         StopWordsRemover(inputCol="words", outputCol="terms"),
-        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 12),
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 12, binary=True),
         IDF(inputCol="tf", outputCol="tfidf"),
-        VectorAssembler(inputCols=["tfidf", "lv", "ls", "le"], outputCol="features"),
+        Normalizer(inputCol="tfidf", outputCol="topic"),
+        VectorAssembler(inputCols=["lv", "ls", "le"], outputCol="profile"),
+        StandardScaler(inputCol="profile", outputCol="spread", withMean=True),
+        ElementwiseProduct(inputCol="spread", outputCol="traffic",
+                           scalingVec=Vectors.dense([TRAFFIC_WEIGHT] * 3)),
+        VectorAssembler(inputCols=["topic", "traffic"], outputCol="features"),
         KMeans(k=themes, seed=seed, featuresCol="features", predictionCol="theme"),
     ]
     model = Pipeline(stages=stages).fit(pages)

@@ -4,16 +4,12 @@
   whose partial sketches merge across tasks and can be stored and re-merged;
 * duration quantiles: ``percentile_approx``, a bounded-size quantile summary
   per group instead of a sort of every session;
-* most viewed pages: a Misra-Gries heavy-hitter summary with ``k`` counters per
-  task, merged across tasks;
+* most viewed pages: a frequent-items sketch with a fixed number of counters;
 * first-visit proxies: HyperLogLog sketches over a hash of the visit key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +18,6 @@ from sitelens.operators import dashboard as Q
 from sitelens.operators import hits as H
 
 HLL_LG_K = 14  # 2^14 buckets: about 0.8% relative standard error
-NULL_PAGE = "\u0000"  # stands for a NULL page path inside a pandas index
 
 
 def approx_daily_users(hits: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
@@ -57,42 +52,20 @@ def approx_session_duration_quantiles(hits: DataFrame, accuracy: int = 10_000) -
                     F.col("_q")[1].cast("double").alias("p90")))
 
 
-def _misra_gries(k: int):
-    """Per task: at most ``k`` (page, count) counters.
+def approx_top_pages(hits: DataFrame, top: int = 20, tracked: int = 10_000) -> DataFrame:
+    """The ``top`` most viewed pages from a frequent-items sketch.
 
-    Each counter underestimates its page's count within the task by at most
-    n / (k + 1), where n is the task's rows; pages without a counter have at
-    most that many rows there.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf["pagePath"].fillna(NULL_PAGE).value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                threshold = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters - threshold
-                counters = counters[counters > 0]
-        paths = [None if p == NULL_PAGE else p for p in counters.index]
-        yield pd.DataFrame({"pagePath": paths, "count": counters.to_numpy(dtype="int64")})
-    return summarise
-
-
-def approx_top_pages(hits: DataFrame, top: int = 20, counters: int = 4000) -> DataFrame:
-    """The ``top`` most viewed pages from merged Misra-Gries summaries.
-
-    Summing the tasks' counters gives, for every page, an underestimate of its
-    page views by at most N / (counters + 1), N being all page views: within
-    0.025% of N for the default. Ranking by these estimates therefore lists
-    every page clearly above the 20th count and none clearly below it.
-    Memory per task is bounded by ``counters`` whatever the number of pages.
+    Each task keeps at most ``tracked`` counters, which merge in the shuffle,
+    whatever the number of pages; counts are exact while no more pages than
+    that are viewed. Views without a path count as one page.
     """
     views = (H.unique_hits(hits, ["eventName", "pagePath"])
-             .filter(H.is_page_view(F.col("eventName"))).select("pagePath"))
-    summary = views.mapInPandas(_misra_gries(counters), "pagePath string, count long")
-    return (summary.groupBy("pagePath")
-            .agg(F.sum("count").cast("double").alias("approx_views"))
-            .orderBy(F.desc("approx_views"), "pagePath").limit(top))
+             .filter(H.is_page_view(F.col("eventName"))))
+    return (views.agg(F.expr(f"approx_top_k(pagePath, {top}, {tracked})").alias("pages"))
+            .select(F.inline("pages"))
+            .select(F.col("item").alias("pagePath"),
+                    F.col("count").cast("double").alias("approx_views"))
+            .orderBy(F.desc("approx_views"), "pagePath"))
 
 
 def approx_visits_by_time_bucket(fact_event: DataFrame, fact_blog: DataFrame,

@@ -3,11 +3,13 @@ of the raw tables; plus load-health reports over the raw tables."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitelens import config as C
 from sitelens.schemas import FEED_SCHEMAS
 from sitelens.session import new_run_dir
 from sitelens.sources import payloads as PL
@@ -41,7 +43,11 @@ def load_feed(spark: SparkSession, payloads: DataFrame, feed: str, target: str,
               run_date: str | None = None, start: str | None = None,
               end: str | None = None) -> DataFrame:
     """Check, type and append one feed's payloads to the raw table at ``target``
-    (partitioned by date). Returns the rows appended per accepted payload.
+    (partitioned by date). Returns the rows appended per accepted payload, as
+    written to the load log beside the table (:func:`load_log`).
+
+    Payloads are parsed once, into staged rows that both the table and the log
+    are written from.
 
     With ``run_date`` (and optionally a backfill range) only the rows of that
     load window are appended, as a scheduled daily load does; without it every
@@ -51,11 +57,26 @@ def load_feed(spark: SparkSession, payloads: DataFrame, feed: str, target: str,
     if run_date or start or end:
         rows = PL.load_window(rows, run_date, start, end)
     columns = [f.name for f in FEED_SCHEMAS[feed].fields]
-    sinks.append_partitioned(rows.select(*columns), target, "date")
-    if not (run_date or start or end):
-        return PL.load_report(payloads, feed)
-    return (rows.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_appended"))
-            .withColumn("feed", F.lit(feed)).select("payload_id", "feed", "rows_appended"))
+    stage = new_run_dir(spark, f"staged_{feed}")
+    rows.write.parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
+    sinks.append_partitioned(staged.select(*columns), target, "date")
+    run = uuid.uuid4().hex
+    (staged.groupBy("payload_id").agg(F.count(F.lit(1)).alias("rows_appended"))
+     .select("payload_id", F.lit(feed).alias("feed"), "rows_appended", F.lit(run).alias("run"))
+     .write.mode("append").parquet(_log_path(target)))
+    sinks.remove_own_folder(spark, stage)
+    return load_log(spark, target).filter(F.col("run") == run).drop("run")
+
+
+def _log_path(target: str) -> str:
+    return f"{target.rstrip('/')}_load_log"
+
+
+def load_log(spark: SparkSession, target: str) -> DataFrame:
+    """Rows appended to the raw table at ``target`` per load run and payload."""
+    return spark.read.schema("payload_id bigint, feed string, rows_appended bigint, run string") \
+        .parquet(_log_path(target))
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
@@ -148,3 +169,70 @@ def null_counts(table: DataFrame, table_name: str) -> DataFrame:
 def raw_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [null_counts(_as_stored(spark, data_dir, n), n) for n in RAW_TABLES]
     return reduce(DataFrame.unionByName, parts)
+
+
+def backfill_ranges(spark: SparkSession, data_dir: str, start: str = C.HITS_START,
+                    end: str = C.HITS_END) -> DataFrame:
+    """The date ranges that each feed still has to backfill: unbroken runs of
+    days in [start, end] of which no accepted payload holds a row."""
+    c = F.col
+    loaded = PL.payload_days(_payloads(spark, data_dir)).select("feed", "date").distinct()
+    feeds = spark.createDataFrame([(f,) for f in FEED_SCHEMAS], "feed string")
+    days = feeds.withColumn("date", F.explode(F.sequence(F.lit(start).cast("date"),
+                                                         F.lit(end).cast("date"))))
+    missing = days.join(loaded, ["feed", "date"], "left_anti")
+    # days of one run are as far apart as their numbers, so the difference names the run
+    number = F.row_number().over(Window.partitionBy("feed").orderBy("date"))
+    runs = missing.withColumn("run", F.date_sub("date", number))
+    return (runs.groupBy("feed", "run")
+            .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+                 F.count(F.lit(1)).cast("int").alias("days"))
+            .select("feed", "start_date", "end_date", "days"))
+
+
+REPAIR_TOTALS = {"ga_pageviews": "screenPageViews", "ga_engagement": "eventCount",
+                 "ga_users": "totalUsers"}
+
+
+def mark_reloaded(table: DataFrame) -> DataFrame:
+    """Distinct rows with how often each occurs (``_copies``) and whether it is
+    of its report row's latest load (``_newest``).
+
+    Rows report the same thing when they agree in everything but the metrics,
+    the load metadata and the campaign id. Equal rows collapse before the
+    shuffle, so a report row holds only its different versions.
+    """
+    loose = {"loaded_date", "source_system", "sessionCampaignId"}
+    keys = [f.name for f in table.schema.fields
+            if f.dataType.typeName() not in ("integer", "float") and f.name not in loose]
+    rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    latest = F.max("loaded_date").over(Window.partitionBy(*keys))
+    return rows.withColumn("_newest", F.col("loaded_date") == latest)
+
+
+def repair_tables(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """Write the raw tables below ``target`` with every report row once, as last
+    loaded, and report per day what was dropped. The tables read stay as they are."""
+    c = F.col
+    parts = []
+    for name in RAW_TABLES:
+        table = _as_stored(spark, data_dir, name)
+        marked = mark_reloaded(table)
+        stage = new_run_dir(spark, f"marked_{name}")
+        marked.write.parquet(stage)
+        marked = spark.read.schema(marked.schema).parquet(stage)
+        sinks.overwrite_partitioned(marked.filter("_newest").select(*table.columns),
+                                    table_path(target, name), "date")
+        newest = c("_newest")
+        parts.append(marked.groupBy(F.lit(name).alias("table_name"), "date").agg(
+            F.sum("_copies").alias("raw_rows"),
+            F.sum(F.when(newest, 0).otherwise(c("_copies"))).alias("superseded_rows"),
+            F.sum(F.when(newest, c("_copies") - 1).otherwise(0)).alias("repeated_rows"),
+            F.count_if(newest).alias("kept_rows"),
+            F.coalesce(F.sum(F.when(newest, c(REPAIR_TOTALS[name]))), F.lit(0)).cast("long")
+            .alias("kept_total")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def repair_reloaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair_tables(spark, data_dir, new_run_dir(spark, "repaired"))

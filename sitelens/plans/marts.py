@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from sitelens import config as C
 from sitelens.operators import dashboard as Q
 from sitelens.operators import facts, quality, staging
-from sitelens.plans.ingest import RAW_TABLES
+from sitelens.plans.ingest import RAW_TABLES, load_feed
 from sitelens.plans.models import blog_fact, event_fact, user_fact
-from sitelens.schemas import RAW_SCHEMAS
+from sitelens.schemas import FEED_SCHEMAS, RAW_SCHEMAS
 from sitelens.session import new_run_dir, path_exists, shared_dir
 from sitelens.sources import sinks
-from sitelens.sources.tables import read_table
+from sitelens.sources.tables import read_table, table_path
 
 FACT_DATES = {"fact_blog_engagement": "pageview_date", "fact_event_engagement": "event_date",
               "fact_user_sessions": "session_date"}
@@ -88,6 +88,30 @@ def build_marts(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return publish_marts(spark, _facts(spark, data_dir), root or mart_root(spark))
 
 
+def site_refresh(spark: SparkSession, payloads: DataFrame, tables: str, root: str,
+                 start: str = C.HITS_START, end: str = C.HITS_END) -> DataFrame:
+    """The whole night's chain: load waiting payloads into the raw tables below
+    ``tables``, build the facts from them, audit, publish below ``root``, and
+    read the headline numbers per page type from the published fact.
+
+    Returns no row when this build was not published.
+    """
+    for feed, name in zip(FEED_SCHEMAS, RAW_TABLES):
+        load_feed(spark, payloads, feed, table_path(tables, name))
+    published = build_marts(spark, tables, root).filter("published").count() > 0
+    fact = read_published(spark, root, "fact_blog_engagement") if published else None
+    if fact is None:
+        fact = blog_fact(spark, tables)
+    total = Q.kpis(fact, start, end).select(F.lit(ALL).alias("pagetype"), "*")
+    per_type = Q.kpis_by_type(fact, start, end)
+    return total.unionByName(per_type).filter(F.lit(published))
+
+
+def nightly_site_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return site_refresh(spark, read_table(spark, data_dir, "report_payloads"),
+                        new_run_dir(spark, "night_raw"), new_run_dir(spark, "night_marts"))
+
+
 def refresh_event_dates(spark: SparkSession, raw_engagement: DataFrame, new_rows: DataFrame,
                         fact_path: str) -> None:
     """Recompute the hourly event fact for the event dates that new raw rows

@@ -549,19 +549,20 @@ FROM j"""
 
 # ------------------------------------------------------------ added reports
 
-WEEKLY_RETURNING_VISITORS_SQL = unique_hits_sql(["ts", "user_id"]) + """,
+WEEKLY_RETURNING_VISITORS_SQL = unique_hits_sql(["ts", "user_id", "firstSessionDate"]) + """,
 active AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM u),
-first AS (SELECT user_id, MIN(week) AS cohort_week FROM active GROUP BY 1),
+first AS (
+  SELECT user_id, CAST(date_trunc('week', least(MIN(CAST(ts AS DATE)), MIN(firstSessionDate)))
+    AS DATE) AS cohort_week FROM u GROUP BY 1),
 sizes AS (SELECT cohort_week, COUNT(*) AS cohort_users FROM first GROUP BY 1),
-counts AS (
-  SELECT f.cohort_week, CAST(datediff('day', f.cohort_week, a.week) / 7 AS INTEGER) AS weeks_after,
-    COUNT(*) AS active_users
-  FROM active a JOIN first f ON a.user_id = f.user_id
-  WHERE datediff('day', f.cohort_week, a.week) / 7 <= 8
-  GROUP BY 1, 2)
-SELECT c.cohort_week, c.weeks_after, s.cohort_users, c.active_users,
-  c.active_users / s.cohort_users AS retention
-FROM counts c JOIN sizes s ON s.cohort_week = c.cohort_week"""
+grid AS (
+  SELECT s.*, CAST(k AS INTEGER) AS weeks_after, s.cohort_week + CAST(7 * k AS INTEGER) AS week
+  FROM sizes s, range(9) t(k))
+SELECT g.cohort_week, g.weeks_after, g.cohort_users, COUNT(a.user_id) AS active_users,
+  COUNT(a.user_id) / g.cohort_users AS retention
+FROM grid g LEFT JOIN (SELECT * FROM active JOIN first USING (user_id)) a
+  ON a.cohort_week = g.cohort_week AND a.week = g.week
+WHERE g.week IN (SELECT week FROM active) GROUP BY 1, 2, 3"""
 
 SEARCH_TERM_PAGES_SQL = unique_hits_sql(["session_id", "user_id", "searchTerm", "landingPage",
                                          "session_engaged"]) + """,
@@ -603,3 +604,47 @@ SELECT np AS normalized_path, COUNT(DISTINCT pagepath) AS variants,
   coalesce(SUM(screenpageviews) FILTER (WHERE pagetype = 'other' AND nt <> 'other'), 0)
     AS recoverable_views
 FROM t GROUP BY 1"""
+
+
+PAGE_SCORECARD_SQL = unique_hits_sql(["ts", "session_id", "eventName", "pagePath"]) + """,
+v AS (
+  SELECT *, row_number() OVER w AS first_no, lead(ts) OVER w AS next_ts,
+    row_number() OVER (PARTITION BY session_id ORDER BY ts DESC, hit_id DESC) AS last_no,
+    min(ts) OVER (PARTITION BY session_id, pagePath) AS seen
+  FROM u WHERE eventName = 'page_view' AND pagePath IS NOT NULL
+  WINDOW w AS (PARTITION BY session_id ORDER BY ts, hit_id))
+SELECT pagePath, COUNT(*), COUNT(DISTINCT session_id), COUNT(*) FILTER (WHERE first_no = 1),
+  COUNT(*) FILTER (WHERE last_no = 1), AVG(epoch_us(next_ts) - epoch_us(ts)) / 1e6,
+  COUNT(DISTINCT session_id) FILTER (WHERE EXISTS (
+    SELECT 1 FROM u WHERE u.session_id = v.session_id AND u.ts >= v.seen
+      AND lower(u.eventName) LIKE '%conversion%'))
+FROM v GROUP BY pagePath"""
+
+LEAD_VALUE_BY_SOURCE_SQL = unique_hits_sql(["ts", "user_id", "session_id", "eventName",
+                                            "sessionSource"]) + """,
+s AS (SELECT session_id, MIN(user_id) AS user_id, MIN(ts) AS start, MIN(sessionSource) AS source
+      FROM u GROUP BY 1),
+l AS (
+  SELECT hit_id, session_id, coalesce(value_cents, 0) AS cents
+  FROM (SELECT *, row_number() OVER (PARTITION BY hit_id ORDER BY recorded_at DESC, lead_id DESC)
+          AS k FROM lead_values) JOIN u USING (hit_id) WHERE k = 1),
+touch AS (
+  SELECT l.hit_id, l.cents, t.source, row_number() OVER (w ORDER BY t.start, t.session_id) AS k,
+    COUNT(*) OVER w AS n
+  FROM l JOIN s own ON own.session_id = l.session_id
+  JOIN s t ON t.user_id = own.user_id AND (t.start, t.session_id) <= (own.start, own.session_id)
+  WINDOW w AS (PARTITION BY l.hit_id))
+SELECT source, COUNT(*) FILTER (WHERE k = n), coalesce(SUM(cents) FILTER (WHERE k = 1), 0),
+  coalesce(SUM(cents) FILTER (WHERE k = n), 0), SUM(cents / n)
+FROM touch GROUP BY source"""
+
+PAGE_TYPE_RULES_BY_SITE_SQL = """
+WITH p AS (SELECT site, pagePath, pageTitle, coalesce(SUM(screenPageViews), 0) AS views
+           FROM site_pageviews GROUP BY 1, 2, 3),
+m AS (
+  SELECT p.*, r.pagetype, r.rule_id, row_number() OVER (
+    PARTITION BY p.site, p.pagePath, p.pageTitle ORDER BY r.position NULLS LAST, r.rule_id) AS k
+  FROM p LEFT JOIN page_type_rules r ON r.site = p.site AND (
+    (r.field = 'path' AND r.pattern = p.pagePath)
+    OR (r.field = 'title' AND contains(lower(p.pageTitle), lower(r.pattern)))))
+SELECT site, pagePath, pageTitle, coalesce(pagetype, 'other'), rule_id, views FROM m WHERE k = 1"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitelens import config as C
 from sitelens.operators import dashboard as Q
 from sitelens.operators import hits as H
-from sitelens.operators import rollup, staging
+from sitelens.operators import outcomes, rollup, staging
 from sitelens.sources.tables import read_table
 
 
@@ -93,3 +93,16 @@ def weekly_returning_visitors(spark: SparkSession, data_dir: str, weeks: int = 8
 
 def search_term_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.search_term_pages(_hits(spark, data_dir))
+
+
+def page_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.page_scorecard(_hits(spark, data_dir))
+
+
+def lead_value_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.lead_value_by_source(_hits(spark, data_dir),
+                                         read_table(spark, data_dir, "lead_values"))
+
+
+def search_content_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.search_content_gaps(_hits(spark, data_dir))

@@ -12,11 +12,14 @@ accepted payloads are exploded into typed rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions import parse as P
 from sitelens.schemas import FEED_REQUIRED_KEYS, FEED_SCHEMAS
+from sitelens.session import shared_dir
 
 # Raw column order and parse policy of each feed's typed table.
 FEED_SPECS: dict[str, list[tuple[str, str]]] = {
@@ -253,22 +256,9 @@ def ingest_feed(payloads: DataFrame, feed: str, keep: list[str] | None = None) -
     return typed_rows(assess_payloads(payloads, feed).filter("accepted"), feed, keep)
 
 
-def load_report(payloads: DataFrame, feed: str) -> DataFrame:
-    """Rows appended per accepted payload: accepted payloads load whole."""
-    return (assess_payloads(payloads, feed).filter("accepted")
-            .select("payload_id", "feed", F.col("row_count").cast("long").alias("rows_appended")))
-
-
-def report_arrival_lag(payloads: DataFrame) -> DataFrame:
-    """Per feed and report day of accepted payloads: how many payloads carried
-    the day, when the first and last arrived, the greatest delay in days after
-    the report day, and how many were re-deliveries of content already seen
-    under another payload id (same headers and rows).
-
-    Payloads are checked exactly as for loading; the per-day figures come from
-    each payload's distinct report days, so rows are never exploded twice.
-    """
-    c = F.col
+def payload_days(payloads: DataFrame) -> DataFrame:
+    """The distinct report days of every accepted payload, with its arrival and
+    a hash of its content. Payloads are checked exactly as for loading."""
     parts = []
     for feed in FEED_SPECS:
         assessed = assess_payloads(payloads, feed).filter("accepted")
@@ -279,7 +269,22 @@ def report_arrival_lag(payloads: DataFrame) -> DataFrame:
             "payload_id", "feed", "received_at",
             F.xxhash64("dimension_headers", "metric_headers", "rows").alias("content"),
             F.explode(days).alias("date")))
-    per_payload = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reduce(DataFrame.unionByName, parts)
+
+
+def report_arrival_lag(payloads: DataFrame) -> DataFrame:
+    """Per feed and report day of accepted payloads: how many payloads carried
+    the day, when the first and last arrived, the greatest delay in days after
+    the report day, and how many were re-deliveries of content already seen
+    under another payload id (same headers and rows).
+
+    The per-day figures come from each payload's distinct report days, so rows
+    are never exploded.
+    """
+    c = F.col
+    shared_dir(payloads.sparkSession)
+    # one narrow row per payload and day, written once: both sides of the join read it
+    per_payload = payload_days(payloads).checkpoint()
     first_copy = per_payload.groupBy("feed", "content").agg(
         F.min(F.struct("received_at", "payload_id"))["payload_id"].alias("first_id"))
     tagged = per_payload.join(first_copy, ["feed", "content"])

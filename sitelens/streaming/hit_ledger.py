@@ -149,6 +149,10 @@ def _update_sliding(spark, tables, days):
     sinks.replace_partitions(windows, tables.sliding, ["day"])
 
 
+def _windows(spark: SparkSession, tables: HitStreamTables) -> DataFrame:
+    return spark.read.parquet(tables.windows).filter(F.col("hits") > 0)
+
+
 def _update_windows(spark, tables, fresh: DataFrame, batch_id: int):
     """Recompute inactivity windows only over the touched stretch of each
     user's history.
@@ -164,7 +168,7 @@ def _update_windows(spark, tables, fresh: DataFrame, batch_id: int):
     gap = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
     spans = fresh.groupBy("user_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
     if path_exists(spark, tables.windows):
-        current = spark.read.parquet(tables.windows)
+        current = _windows(spark, tables)
         touched = (current.join(spans, "user_id")
                    .filter((c("window_start") <= c("hi") + gap) & (c("last_hit") >= c("lo") - gap))
                    .groupBy("user_id").agg(F.min("window_start").alias("w_lo"),
@@ -183,7 +187,7 @@ def _update_windows(spark, tables, fresh: DataFrame, batch_id: int):
     rebuilt = session_windows(span_hits).withColumn("start_day", F.to_date("window_start"))
     rebuilt = _stage(spark, rebuilt, f"{tables.incoming}/batch={batch_id}/windows")
     if path_exists(spark, tables.windows):
-        current = spark.read.parquet(tables.windows)
+        current = _windows(spark, tables)
         part_days = _days(rebuilt, "start_day")
         stale = (current.join(spans, "user_id")
                  .filter(c("window_start").between(c("lo"), c("hi")))
@@ -192,7 +196,12 @@ def _update_windows(spark, tables, fresh: DataFrame, batch_id: int):
             stale.withColumn("start_day", F.to_date("window_start")), "start_day")))
         kept = (current.filter(c("start_day").isin(part_days))
                 .join(stale, ["user_id", "window_start"], "left_anti"))
-        merged = kept.unionByName(rebuilt)
+        # A day whose windows all moved away keeps one row without hits, so that
+        # its partition is overwritten too.
+        emptied = spark.createDataFrame([(d,) for d in part_days], "start_day date")
+        merged = (kept.unionByName(rebuilt)
+                  .unionByName(emptied.withColumn("hits", F.lit(0).cast("long")),
+                               allowMissingColumns=True))
         merged = _stage(spark, merged, f"{tables.incoming}/batch={batch_id}/merged")
         sinks.replace_partitions(merged, tables.windows, ["start_day"])
     else:
@@ -255,5 +264,5 @@ def read_sliding(spark: SparkSession, tables: HitStreamTables) -> DataFrame:
 
 
 def read_windows(spark: SparkSession, tables: HitStreamTables) -> DataFrame:
-    return spark.read.parquet(tables.windows).select(
+    return _windows(spark, tables).select(
         "user_id", "window_start", "last_hit", "hits", "page_views", "session_ids")

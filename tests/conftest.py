@@ -13,7 +13,8 @@ import pytest
 
 from sitelens.session import build_session
 
-TABLES = ("ga_pageviews", "ga_engagement", "ga_users", "report_payloads", "hits")
+TABLES = ("ga_pageviews", "ga_engagement", "ga_users", "report_payloads", "hits", "lead_values",
+          "page_type_rules", "site_pageviews")
 
 
 def data_root() -> str:
