@@ -74,26 +74,22 @@ def _not_set(col: str) -> Column:
     return F.coalesce(F.col(col), F.lit("(not set)")).alias(col)
 
 
-def daily_traffic(hits: DataFrame, dedup: bool = True) -> DataFrame:
-    """Hits, page views, sessions, users, new users and engaged sessions per day.
-
-    Hits are first reduced to one row per (day, session, user), so the distinct
-    counts that follow run over far fewer rows than the hits; a session
-    crossing midnight counts on both days. ``dedup=False`` skips the
-    de-duplication for input that already holds each hit once (the streaming
-    ledger).
-    """
+def session_days(hits: DataFrame) -> DataFrame:
+    """Hits reduced to one row per (day, session, user), from which
+    :func:`day_totals` counts. ``hits`` must hold each hit once."""
     c = F.col
-    cols = ["ts", "user_id", "session_id", "eventName", "firstSessionDate", "session_engaged"]
-    h = (unique_hits(hits, cols) if dedup else hits.select("hit_id", *cols)) \
-        .withColumn("date", F.to_date("ts"))
-    per_session = h.groupBy("date", "session_id", "user_id").agg(
+    return hits.withColumn("day", F.to_date("ts")).groupBy("day", "session_id", "user_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(is_page_view(c("eventName"))).alias("pageviews"),
         F.max(F.coalesce(c("session_engaged"), F.lit(False))).alias("engaged"),
-        F.max(F.coalesce(c("firstSessionDate") == c("date"), F.lit(False))).alias("new"),
+        F.max(F.coalesce(c("firstSessionDate") == c("day"), F.lit(False))).alias("new"),
     )
-    per_day = per_session.groupBy("date").agg(
+
+
+def day_totals(session_rows: DataFrame) -> DataFrame:
+    """Daily totals of :func:`session_days` rows; a session may have several."""
+    c = F.col
+    per_day = session_rows.groupBy(c("day").alias("date")).agg(
         F.sum("hits").cast("long").alias("hits"),
         F.sum("pageviews").cast("long").alias("pageviews"),
         F.count_distinct("session_id").alias("sessions"),
@@ -104,6 +100,17 @@ def daily_traffic(hits: DataFrame, dedup: bool = True) -> DataFrame:
     return per_day.withColumn("engagement_rate", c("engaged_sessions") / c("sessions"))
 
 
+def daily_traffic(hits: DataFrame) -> DataFrame:
+    """Hits, page views, sessions, users, new users and engaged sessions per day.
+
+    Hits are first reduced to one row per (day, session, user), so the distinct
+    counts that follow run over far fewer rows than the hits; a session
+    crossing midnight counts on both days.
+    """
+    return day_totals(session_days(unique_hits(hits, [
+        "ts", "user_id", "session_id", "eventName", "firstSessionDate", "session_engaged"])))
+
+
 def sessions(hits: DataFrame) -> DataFrame:
     """One summary row per session: user, start and end, hits, page views,
     distinct pages, landing and exit page, source, medium and engagement."""

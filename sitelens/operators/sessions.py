@@ -1,12 +1,12 @@
 """Visits rebuilt by inactivity: a user's hits belong together until more than
 ``gap`` passes without one.
 
-A plain window ordered by time over each user would put a whole user's history
-in one task, and one crawler can own a large share of all hits. Here the
-sequential work is split by (user, hour): gaps and window starts are found
-inside each hour, and the link to earlier hours comes from a small per-hour
-summary (last hit and last window start per user and hour), whose own window
-over a user has only one row per active hour.
+Time is cut into slots as long as the gap, so all hits of a user in one slot
+belong to the same window whatever their order. Hits are first reduced to one
+row per user, slot and session; only slots are then put in order, at most 48 a
+day for each user with the usual half hour. A crawler with a large share of all
+hits therefore never lands in one task. The reduced rows also add up: rows made
+from different batches of hits give the windows of all of them together.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.timeparts import hour_start
-
 GAP_SECONDS = 30 * 60
 
 
@@ -25,48 +23,49 @@ def micros(ts):
     return F.timestamp_diff("MICROSECOND", epoch, ts)
 
 
-def window_starts(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """Each hit with ``window_start``, the first hit of its inactivity window.
+def slot_start(ts, seconds: int):
+    """Microseconds since the epoch at which the timestamp's slot begins."""
+    return micros(ts) - F.pmod(micros(ts), F.lit(seconds * 1_000_000))
+
+
+def activity_slots(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Hits reduced to one row per user, slot and session, with its day.
 
-    ``hits`` needs ``user_id`` and ``ts``; other columns are carried along.
+    ``hits`` must hold each hit once.
     """
     c = F.col
-    h = hits.withColumn("_day", hour_start("ts")).withColumn("_t", micros(c("ts")))
-    in_day = Window.partitionBy("user_id", "_day").orderBy("_t")
-    h = h.withColumn("_prev", F.lag("_t").over(in_day))
-
-    # Last hit of the user's previous active hour, for each hour's first hit.
-    days = h.groupBy("user_id", "_day").agg(F.max("_t").alias("_last"))
-    by_day = Window.partitionBy("user_id").orderBy("_day")
-    days = days.withColumn("_prev_day_last", F.lag("_last").over(by_day))
-    h = h.join(days.select("user_id", "_day", "_prev_day_last"), ["user_id", "_day"])
-    prev = F.coalesce(c("_prev"), c("_prev_day_last"))
-    h = h.withColumn("_starts", prev.isNull() | ((c("_t") - prev) > gap_seconds * 1_000_000))
-
-    # Latest window start at or before each hit (ties in time included),
-    # inside the day ...
-    running = in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    h = h.withColumn("_start_in_day", F.max(F.when(c("_starts"), c("ts"))).over(running))
-    # ... or, before the hour's first start, carried over from earlier hours.
-    starts = (h.filter(c("_starts")).groupBy("user_id", "_day")
-              .agg(F.max("ts").alias("_day_last_start")))
-    all_days = days.select("user_id", "_day").join(starts, ["user_id", "_day"], "left")
-    all_days = all_days.withColumn(
-        "_carry", F.max("_day_last_start").over(
-            by_day.rowsBetween(Window.unboundedPreceding, -1)))
-    h = h.join(all_days.select("user_id", "_day", "_carry"), ["user_id", "_day"])
-    h = h.withColumn("window_start", F.coalesce(c("_start_in_day"), c("_carry")))
-    return h.drop("_day", "_t", "_prev", "_prev_day_last", "_starts", "_start_in_day", "_carry")
+    return (hits.groupBy(F.to_date("ts").alias("day"), "user_id",
+                         slot_start(c("ts"), gap_seconds).alias("slot"), "session_id")
+            .agg(F.min("ts").alias("first_hit"), F.max("ts").alias("last_hit"),
+                 F.count(F.lit(1)).alias("hits"),
+                 F.count_if(c("eventName") == "page_view").alias("page_views")))
 
 
-def session_windows(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    """One row per inactivity window: user, first and last hit, hits, page
-    views and distinct session ids. ``hits`` must hold each hit once."""
+def stitched_windows(slots: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """One row per inactivity window, from the rows of :func:`activity_slots`:
+    user, first and last hit, hits, page views and distinct session ids.
+
+    A slot may have any number of rows for the same session.
+    """
     c = F.col
-    tagged = window_starts(hits.select("user_id", "ts", "eventName", "session_id"), gap_seconds)
-    return tagged.groupBy("user_id", "window_start").agg(
-        F.max("ts").alias("last_hit"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(c("eventName") == "page_view").alias("page_views"),
-        F.count_distinct("session_id").alias("session_ids"),
-    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    previous = F.lag("last_hit").over(in_order)
+    pause = micros(c("first_hit")) - micros(c("previous"))
+    starts = (slots.groupBy("user_id", "slot")
+              .agg(F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit"))
+              .withColumn("previous", previous)
+              .withColumn("opens", F.when(c("previous").isNull() | (pause > gap_seconds * 1_000_000),
+                                          c("first_hit")))
+              .select(c("user_id").alias("_user"), c("slot").alias("_slot"),
+                      F.max("opens").over(in_order).alias("window_start")))
+    return (slots.join(starts, c("user_id").eqNullSafe(c("_user")) & (c("slot") == c("_slot")))
+            .groupBy("user_id", "window_start").agg(
+                F.max("last_hit").alias("last_hit"),
+                F.sum("hits").alias("hits"),
+                F.sum("page_views").alias("page_views"),
+                F.count_distinct("session_id").alias("session_ids")))
+
+
+def session_windows(hits: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """One row per inactivity window of ``hits``, which must hold each hit once."""
+    return stitched_windows(activity_slots(hits, gap_seconds), gap_seconds)

@@ -10,9 +10,12 @@ Each micro-batch goes through :func:`process_hit_batch` (``foreachBatch``):
 3. the new hits are staged, then written to the ledger partitions
    ``(day, batch_id)`` with dynamic partition overwrite, so a replayed batch
    rewrites exactly what it wrote before;
-4. every derived table is recomputed only where the new hits can change it:
-   the touched days for daily and hourly counts and sliding windows, and the
-   touched stretch of each user's history for inactivity windows.
+4. for each derived table the new hits are reduced to partial counts, written
+   to partitions ``(day, batch_id)`` of their own in the same way;
+5. daily, hourly and sliding tables are brought up to date for the touched days
+   by adding up partial counts, so no earlier hit is read again. Inactivity
+   windows can reach over any number of days and are put together from the
+   partial counts when they are read.
 
 Late hits count however late they are: nothing is dropped by a watermark, and
 the stream's checkpoint plus idempotent writes make stops, restarts and
@@ -30,7 +33,7 @@ from pyspark.sql import types as T
 
 from sitelens.functions.timeparts import hour_start
 from sitelens.operators import hits as H
-from sitelens.operators.sessions import GAP_SECONDS, micros, session_windows
+from sitelens.operators.sessions import activity_slots, slot_start, stitched_windows
 from sitelens.schemas import HITS
 from sitelens.session import path_exists
 from sitelens.sources import sinks
@@ -38,6 +41,7 @@ from sitelens.sources import sinks
 LEDGER_SCHEMA = T.StructType(HITS.fields + [T.StructField("day", T.DateType()),
                                             T.StructField("batch_id", T.LongType())])
 OUTPUTS = ("daily", "hourly", "sliding", "windows")
+BATCH_BYTES = 64 * 1024 ** 3  # most hit files, by size, that one batch takes in
 
 
 class HitStreamTables:
@@ -49,7 +53,7 @@ class HitStreamTables:
         self.daily = f"{self.root}/daily_traffic"
         self.hourly = f"{self.root}/hourly_page_views"
         self.sliding = f"{self.root}/active_users_sliding"
-        self.windows = f"{self.root}/session_windows"
+        self.partials = f"{self.root}/partial_counts"
         self.checkpoint = f"{self.root}/_checkpoint"
         self.incoming = f"{self.root}/_incoming"
 
@@ -90,122 +94,79 @@ def new_hits(spark: SparkSession, batch: DataFrame, batch_id: int,
     return fresh, _days(fresh, "day")
 
 
-def _ledger_days(spark: SparkSession, tables: HitStreamTables, days) -> DataFrame:
-    return _ledger(spark, tables.ledger).filter(F.col("day").isin(sorted(days)))
+def page_hours(hits: DataFrame) -> DataFrame:
+    """Page views per event-time hour, page and session."""
+    return (hits.filter(H.is_page_view(F.col("eventName")))
+            .groupBy(F.to_date("ts").alias("day"), hour_start("ts").alias("window_start"),
+                     "pagePath", "session_id")
+            .agg(F.count(F.lit(1)).alias("page_views")))
 
 
-def hourly_page_views(hits: DataFrame) -> DataFrame:
-    """Page views and distinct sessions per event-time hour and page."""
-    c = F.col
-    views = hits.filter(H.is_page_view(c("eventName")))
-    start = hour_start("ts")
-    return (views.groupBy(start.alias("window_start"), "pagePath")
-            .agg(F.count(F.lit(1)).alias("page_views"),
+def hourly_page_views(rows: DataFrame) -> DataFrame:
+    """Page views and distinct sessions per hour and page, from :func:`page_hours`."""
+    return (rows.groupBy("day", "window_start", "pagePath")
+            .agg(F.sum("page_views").alias("page_views"),
                  F.count_distinct("session_id").alias("sessions"))
-            .select("window_start", (c("window_start") + F.expr("INTERVAL 1 HOUR"))
-                    .alias("window_end"), "pagePath", "page_views", "sessions"))
-
-
-def sliding_active_users(hits: DataFrame, size_minutes: int = 15,
-                         slide_minutes: int = 5) -> DataFrame:
-    """Distinct users and hits per sliding window [start, start + size).
-
-    Windows start at every multiple of ``slide_minutes`` after midnight; each
-    hit is copied to the ``size / slide`` windows holding it, then counted.
-    """
-    c = F.col
-    slide_us = slide_minutes * 60 * 1_000_000
-    base = F.floor(micros(c("ts")) / slide_us) * slide_us
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    offsets = F.array(*[F.lit(k * slide_us) for k in range(size_minutes // slide_minutes)])
-    starts = F.transform(offsets, lambda o: F.timestamp_add("MICROSECOND", base - o, epoch))
-    exploded = hits.select("user_id", F.explode(starts).alias("window_start"))
-    return (exploded.groupBy("window_start")
-            .agg(F.count_distinct("user_id").alias("active_users"),
-                 F.count(F.lit(1)).alias("hits"))
-            .select("window_start",
-                    (c("window_start") + F.expr(f"INTERVAL {size_minutes} MINUTES"))
-                    .alias("window_end"), "active_users", "hits"))
+            .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")))
 
 
-def _update_daily(spark, tables, days):
-    daily = H.daily_traffic(_ledger_days(spark, tables, days), dedup=False)
-    sinks.replace_partitions(daily, tables.daily, ["date"])
+SLIDE_MINUTES = 5
+WINDOW_MINUTES = 15
 
 
-def _update_hourly(spark, tables, days):
-    hourly = hourly_page_views(_ledger_days(spark, tables, days))
-    sinks.replace_partitions(hourly.withColumn("day", F.to_date("window_start")),
-                             tables.hourly, ["day"])
+def user_slides(hits: DataFrame) -> DataFrame:
+    """Hits per user and stretch of ``SLIDE_MINUTES``."""
+    return (hits.groupBy(F.to_date("ts").alias("day"), "user_id",
+                         slot_start(F.col("ts"), SLIDE_MINUTES * 60).alias("slide"))
+            .agg(F.count(F.lit(1)).alias("hits")))
 
 
-def _update_sliding(spark, tables, days):
-    # A hit just after midnight also lies in windows that start the day before.
-    starts = set(days) | {d - timedelta(days=1) for d in days}
-    needed = starts | {d + timedelta(days=1) for d in starts}
-    windows = sliding_active_users(_ledger_days(spark, tables, needed))
-    windows = (windows.withColumn("day", F.to_date("window_start"))
-               .filter(F.col("day").isin(sorted(starts))))
-    sinks.replace_partitions(windows, tables.sliding, ["day"])
+def sliding_active_users(rows: DataFrame) -> DataFrame:
+    """Distinct users and hits per sliding window, from :func:`user_slides`.
 
-
-def _windows(spark: SparkSession, tables: HitStreamTables) -> DataFrame:
-    return spark.read.parquet(tables.windows).filter(F.col("hits") > 0)
-
-
-def _update_windows(spark, tables, fresh: DataFrame, batch_id: int):
-    """Recompute inactivity windows only over the touched stretch of each
-    user's history.
-
-    A new hit can only change the windows that reach within ``gap`` of it, and
-    windows are separated by more than ``gap``. So per user the span from the
-    earliest to the latest new hit, widened to the windows it touches, holds
-    every window that can change, and all of them lie inside it. Hits of that
-    span are re-read from the ledger and re-windowed; the windows of the span
-    are replaced and all others stay.
+    A window [start, start + ``WINDOW_MINUTES``) begins at every multiple of
+    ``SLIDE_MINUTES`` after midnight and adds up the stretches it covers.
     """
     c = F.col
-    gap = F.expr(f"INTERVAL {GAP_SECONDS} SECONDS")
-    spans = fresh.groupBy("user_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    if path_exists(spark, tables.windows):
-        current = _windows(spark, tables)
-        touched = (current.join(spans, "user_id")
-                   .filter((c("window_start") <= c("hi") + gap) & (c("last_hit") >= c("lo") - gap))
-                   .groupBy("user_id").agg(F.min("window_start").alias("w_lo"),
-                                           F.max("last_hit").alias("w_hi")))
-        spans = (spans.join(touched, "user_id", "left")
-                 .select("user_id", F.least("lo", "w_lo").alias("lo"),
-                         F.greatest("hi", "w_hi").alias("hi")))
-    spans = _stage(spark, spans, f"{tables.incoming}/batch={batch_id}/spans")
-    bounds = spans.agg(F.min("lo"), F.max("hi")).collect()[0]
-    if bounds[0] is None:
-        return
-    first, last = bounds[0].date(), bounds[1].date()
-    days = [first + timedelta(days=i) for i in range((last - first).days + 1)]
-    span_hits = (_ledger_days(spark, tables, days).join(spans, "user_id")
-                 .filter(c("ts").between(c("lo"), c("hi"))))
-    rebuilt = session_windows(span_hits).withColumn("start_day", F.to_date("window_start"))
-    rebuilt = _stage(spark, rebuilt, f"{tables.incoming}/batch={batch_id}/windows")
-    if path_exists(spark, tables.windows):
-        current = _windows(spark, tables)
-        part_days = _days(rebuilt, "start_day")
-        stale = (current.join(spans, "user_id")
-                 .filter(c("window_start").between(c("lo"), c("hi")))
-                 .select("user_id", "window_start"))
-        part_days = sorted(set(part_days) | set(_days(
-            stale.withColumn("start_day", F.to_date("window_start")), "start_day")))
-        kept = (current.filter(c("start_day").isin(part_days))
-                .join(stale, ["user_id", "window_start"], "left_anti"))
-        # A day whose windows all moved away keeps one row without hits, so that
-        # its partition is overwritten too.
-        emptied = spark.createDataFrame([(d,) for d in part_days], "start_day date")
-        merged = (kept.unionByName(rebuilt)
-                  .unionByName(emptied.withColumn("hits", F.lit(0).cast("long")),
-                               allowMissingColumns=True))
-        merged = _stage(spark, merged, f"{tables.incoming}/batch={batch_id}/merged")
-        sinks.replace_partitions(merged, tables.windows, ["start_day"])
-    else:
-        sinks.replace_partitions(rebuilt, tables.windows, ["start_day"])
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    starts = F.array(*[F.timestamp_add("MINUTE", F.lit(-minutes),
+                                       F.timestamp_add("MICROSECOND", c("slide"), epoch))
+                       for minutes in range(0, WINDOW_MINUTES, SLIDE_MINUTES)])
+    return (rows.select("user_id", "hits", F.explode(starts).alias("window_start"))
+            .groupBy("window_start")
+            .agg(F.count_distinct("user_id").alias("active_users"), F.sum("hits").alias("hits"))
+            .withColumn("window_end",
+                        c("window_start") + F.expr(f"INTERVAL {WINDOW_MINUTES} MINUTES"))
+            .withColumn("day", F.to_date("window_start")))
+
+
+PARTIALS = {"daily": H.session_days, "hourly": page_hours, "sliding": user_slides,
+            "windows": activity_slots}
+
+
+def _add_partials(fresh: DataFrame, batch_id: int, output: str,
+                  tables: HitStreamTables) -> DataFrame:
+    """Write the partial counts of a batch's new hits; return those of all batches."""
+    rows = PARTIALS[output](fresh).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    path = f"{tables.partials}/{output}"
+    sinks.replace_partitions(rows, path, ["day", "batch_id"])
+    return fresh.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _update(output: str, rows: DataFrame, days: list[date], tables: HitStreamTables) -> None:
+    """Replace the touched days of a derived table by the sums of their partial counts."""
+    day = F.col("day")
+    if output == "daily":
+        sinks.replace_partitions(H.day_totals(rows.filter(day.isin(days))), tables.daily, ["date"])
+    elif output == "hourly":
+        sinks.replace_partitions(hourly_page_views(rows.filter(day.isin(days))), tables.hourly,
+                                 ["day"])
+    elif output == "sliding":
+        # A hit just after midnight also lies in windows that start the day before.
+        starts = {d - timedelta(days=back) for d in days for back in (0, 1)}
+        needed = starts | {d + timedelta(days=1) for d in starts}
+        windows = sliding_active_users(rows.filter(day.isin(sorted(needed))))
+        sinks.replace_partitions(windows.filter(day.isin(sorted(starts))), tables.sliding, ["day"])
 
 
 def process_hit_batch(batch: DataFrame, batch_id: int, tables: HitStreamTables,
@@ -213,14 +174,8 @@ def process_hit_batch(batch: DataFrame, batch_id: int, tables: HitStreamTables,
     spark = batch.sparkSession
     fresh, days = new_hits(spark, batch, batch_id, tables)
     if days:
-        if "daily" in outputs:
-            _update_daily(spark, tables, days)
-        if "hourly" in outputs:
-            _update_hourly(spark, tables, days)
-        if "sliding" in outputs:
-            _update_sliding(spark, tables, days)
-        if "windows" in outputs:
-            _update_windows(spark, tables, fresh.select("user_id", "ts"), batch_id)
+        for output in outputs:
+            _update(output, _add_partials(fresh, batch_id, output, tables), days, tables)
     sinks.remove_own_folder(spark, f"{tables.incoming}/batch={batch_id}")
 
 
@@ -229,11 +184,14 @@ def run_hit_stream(spark: SparkSession, source: str, tables: HitStreamTables,
     """Consume every hit file available at ``source`` and stop.
 
     Progress is kept in the checkpoint folder, so a later run picks up only
-    files that arrived since.
+    files that arrived since. A backlog is taken in batches of
+    ``max_files_per_trigger`` files or, without it, of ``BATCH_BYTES``.
     """
     reader = spark.readStream.schema(HITS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     query = (reader.parquet(source).writeStream
              .queryName(f"hits_{uuid.uuid4().hex[:8]}")
              .foreachBatch(lambda df, bid: process_hit_batch(df, bid, tables, outputs))
@@ -264,5 +222,5 @@ def read_sliding(spark: SparkSession, tables: HitStreamTables) -> DataFrame:
 
 
 def read_windows(spark: SparkSession, tables: HitStreamTables) -> DataFrame:
-    return _windows(spark, tables).select(
+    return stitched_windows(spark.read.parquet(f"{tables.partials}/windows")).select(
         "user_id", "window_start", "last_hit", "hits", "page_views", "session_ids")
