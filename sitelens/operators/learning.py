@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.operators import hits as H
+from sitelens.session import shared_dir
 
 
 def session_features(hits: DataFrame) -> DataFrame:
@@ -54,16 +55,32 @@ CATEGORICAL = ("source", "medium", "device", "landing")
 NUMERIC = ("log_hits", "log_views", "log_pages", "other_hits", "hour", "weekday")
 
 
-def target_encode(train: DataFrame, frames: list[DataFrame], column: str,
-                  prior: float, strength: float = 20.0) -> list[DataFrame]:
-    """Replace a category by its smoothed engagement rate in the training rows:
-    (engaged + strength * prior) / (sessions + strength); unseen categories get
-    the prior. The per-category table is an aggregate joined back by key."""
+FOLDS = 5
+NOT_TRAINED = -1  # fold of the rows to score
+
+
+def target_encode(rows: DataFrame, column: str, prior: float,
+                  strength: float = 20.0) -> DataFrame:
+    """Add ``<column>_rate``, the smoothed engagement rate of a row's category.
+
+    (engaged + strength * prior) / (sessions + strength), over the training
+    rows of all folds but the row's own, so that no row sees its own label; a
+    category unseen there gets the prior. The per-category table is an
+    aggregate joined back by key.
+    """
     c = F.col
-    stats = train.groupBy(column).agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    enc = stats.select(column, ((c("_s") + strength * prior) / (c("_n") + strength))
-                       .alias(f"{column}_rate"))
-    return [f.join(enc, column, "left").fillna({f"{column}_rate": prior}) for f in frames]
+
+    def rate(engaged, sessions):
+        return ((engaged + strength * prior) / (sessions + strength)).alias(f"{column}_rate")
+
+    by_fold = rows.filter(c("fold") != NOT_TRAINED).groupBy(column, "fold").agg(
+        F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    every = by_fold.groupBy(column).agg(F.sum("_s").alias("_all_s"), F.sum("_n").alias("_all_n"))
+    rates = (by_fold.join(every, column)
+             .select(column, "fold", rate(c("_all_s") - c("_s"), c("_all_n") - c("_n")))
+             .unionByName(every.select(column, F.lit(NOT_TRAINED).cast("long").alias("fold"),
+                                       rate(c("_all_s"), c("_all_n")))))
+    return rows.join(rates, [column, "fold"], "left").fillna({f"{column}_rate": prior})
 
 
 def engaged_session_classifier(hits: DataFrame, cutoff: str = "2025-03-01",
@@ -76,12 +93,17 @@ def engaged_session_classifier(hits: DataFrame, cutoff: str = "2025-03-01",
     smoothed engagement rate among training sessions.
     """
     c = F.col
-    feats = session_features(hits).withColumn("label", c("engaged").cast("double"))
     before = c("first_ts") < F.lit(cutoff).cast("timestamp_ntz")
-    train, score = feats.filter(before), feats.filter(~before)
-    prior = train.agg(F.avg("label")).collect()[0][0] or 0.0
+    fold = F.when(before, F.pmod(F.xxhash64("session_id"), F.lit(FOLDS))).otherwise(NOT_TRAINED)
+    shared_dir(hits.sparkSession)
+    # written once: the encodings, the training and the scoring all read them
+    rows = (session_features(hits).withColumn("label", c("engaged").cast("double"))
+            .withColumn("fold", fold.cast("long")).checkpoint())
+    trained = c("fold") != NOT_TRAINED
+    prior = rows.filter(trained).agg(F.avg("label")).collect()[0][0] or 0.0
     for column in CATEGORICAL:
-        train, score = target_encode(train, [train, score], column, prior)
+        rows = target_encode(rows, column, prior)
+    train, score = rows.filter(trained), rows.filter(~trained)
     inputs = list(NUMERIC) + [f"{k}_rate" for k in CATEGORICAL]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     gbt = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.1, seed=11)

@@ -21,6 +21,8 @@ from sitelens.session import path_exists
 from sitelens.sources import payloads as PL
 from sitelens.sources import sinks
 
+BATCH_BYTES = 16 * 1024 ** 3  # most payload files, by size, that one batch takes in
+
 
 class ReportStreamTables:
     def __init__(self, root: str):
@@ -56,6 +58,8 @@ def run_report_stream(spark: SparkSession, source: str, tables: ReportStreamTabl
     reader = spark.readStream.schema(REPORT_PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     query = (reader.parquet(source).writeStream
              .queryName(f"reports_{uuid.uuid4().hex[:8]}")
              .foreachBatch(lambda df, bid: process_payload_batch(df, bid, tables))
