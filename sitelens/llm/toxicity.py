@@ -3,7 +3,9 @@
 A word written with digits, signs, gaps or drawn-out letters is treated as the
 noisy form of a plain one. Each of its characters opens several readings; the
 Viterbi path through this lattice under a character model of the whole corpus
-is the restored word. Words then count as evidence by how much more often they
+is the restored word. Spaces between short pieces may be kept or dropped, and
+signs at the edges of a word may be marks or letters; each such reading is one
+more word of the text. Words then count as evidence by how much more often they
 (or their first letters, for inflected forms) occur in toxic documents.
 """
 
@@ -18,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.batches import buffers, map_batches, slices, with_score
+from sitelens.llm.batches import buffers, gather_runs, map_batches, slices, with_score
 from sitelens.llm.labels import held_out, training_rows
 from sitelens.llm.storage import stored
 from sitelens.sources.tables import read_table
@@ -34,6 +36,9 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
             "8": "b", "9": "g", "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c",
             "<": "c", "&": "a", "#": "h", "*": "aeiou"}
 EDGES = " \t\r\n\v\f.,;:?\"'`~^*#%&-_=()[]{}<>/\\"
+MARKS = "".join(c for c in EDGES if c not in READINGS)  # never a letter
+SHORT = 6   # characters of a piece that can be a part of a word with gaps
+REACH = 12  # characters of a word with gaps
 KINDS = (0, 4, 5, 6)  # whole words, then their first letters
 SYMBOLS = 27
 
@@ -68,15 +73,17 @@ class Restorer:
         self.cost = (-np.log(table / pairs)).tolist()
         self.known: dict[str, str] = {}
 
-    def __call__(self, word: str) -> str:
-        if word not in self.known:
+    def __call__(self, word: str, whole: bool = False) -> str:
+        """The plain spelling; if ``whole``, each sign that can be a letter is one."""
+        key = " " + word if whole else word
+        if key not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[word] = self._decode(word)
-        return self.known[word]
+            self.known[key] = self._decode(word, whole)
+        return self.known[key]
 
     @staticmethod
-    def _lattice(word: str):
+    def _lattice(word: str, whole: bool):
         """For each run of one character, its readings with their channel costs."""
         at = 0
         while at < len(word):
@@ -94,14 +101,14 @@ class Restorer:
                     options += [(letter, swap + 1.0 + (run <= 2) * 7)]
                 if run > 2:
                     options += [(letter * 2, 2 * swap + 2.0)]
-            if not ("a" <= char <= "z"):
+            if not ("a" <= char <= "z" or whole and letters):
                 options.append(("", 8.0 if char.isdigit() else 4.0 if letters else 0.5))
             yield options
             at = end
 
-    def _decode(self, word: str) -> str:
+    def _decode(self, word: str, whole: bool) -> str:
         paths = {(0, 0): (0.0, "")}
-        for options in self._lattice(word):
+        for options in self._lattice(word, whole):
             ahead: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, text) in paths.items():
                 for letters, price in options:
@@ -117,9 +124,8 @@ class Restorer:
         return min((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in paths.items())[1]
 
 
-def plain_words(chunks: pa.Array, restore: Restorer) -> pa.Array:
-    """Lower-case words without outer marks; disguised ones are restored."""
-    words = pc.utf8_trim(pc.utf8_lower(chunks), EDGES)
+def _odd(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which words hold signs, digits or drawn-out letters, and which hold letters."""
     flat, off = buffers(words)
     odd = np.zeros(len(flat) + 1, bool)
     odd[:-1] = ((flat < 97) | (flat > 122)) & (flat < 128)
@@ -130,41 +136,103 @@ def plain_words(chunks: pa.Array, restore: Restorer) -> pa.Array:
     letters[:-1] = (flat >= 97) & (flat <= 122)
     some, any_letter = (np.diff(np.concatenate([[0], np.cumsum(m)])[off]) > 0
                         for m in (odd, letters))
-    rows = np.flatnonzero(some & any_letter)
+    return some, any_letter
+
+
+def plain_words(chunks: pa.Array, restore: Restorer, whole: bool = False) -> pa.Array:
+    """Lower-case words without outer marks; disguised ones are restored."""
+    words = chunks if whole else pc.utf8_trim(pc.utf8_lower(chunks), EDGES)
+    odd, letters = _odd(words)
+    rows = np.flatnonzero(odd)
     if not len(rows):
         return words
-    fixed = [restore(w) for w in words.take(pa.array(rows)).to_pylist()]
-    mask = np.zeros(len(words), bool)
-    mask[rows] = True
-    return pc.replace_with_mask(words, pa.array(mask), pa.array(fixed, words.type))
+    fixed = [restore(w, whole or not some)
+             for w, some in zip(words.take(pa.array(rows)).to_pylist(), letters[rows])]
+    return pc.replace_with_mask(words, pa.array(odd), pa.array(fixed, words.type))
+
+
+def _edge_readings(chunks: pa.Array, restore: Restorer) -> tuple[np.ndarray, list[str]]:
+    """Words whose outer signs are letters ("<lown"), with the chunks they come from."""
+    wide = pc.utf8_trim(pc.utf8_lower(chunks), MARKS)
+    rows = np.flatnonzero(pc.not_equal(wide, pc.utf8_trim(wide, EDGES)).to_numpy(False))
+    of, out = [], []
+    for row, word in zip(rows, wide.take(pa.array(rows)).to_pylist()):
+        inner = word.strip(EDGES)
+        low = word.index(inner) if inner else 0
+        high = low + len(inner) if inner else len(word)
+        # the signs next to the word may be letters, those further out brackets
+        for a in range(max(0, low - 2), low + 1):
+            for b in range(high, min(len(word), high + 2) + 1):
+                if b - a > len(inner):
+                    of.append(row)
+                    out.append(restore(word[a:b].rstrip("!"), True))
+    return np.array(of, np.int64), out
+
+
+def _joined(owner: np.ndarray, codes: np.ndarray,
+            chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """All ways to drop the spaces between neighbouring short pieces of a text.
+
+    Pieces of digits alone are numbers and make no word with each other.
+    """
+    pieces = pc.utf8_trim(pc.utf8_lower(chunks), MARKS)
+    bare = pc.utf8_rtrim(pieces, "!")
+    pieces = pc.if_else(pc.equal(bare, ""), pieces, bare)
+    size = pc.utf8_length(pieces).to_numpy().astype(np.int64)
+    number = pc.utf8_is_digit(pieces).to_numpy(False)
+    at = np.flatnonzero((size[codes] > 0) & (size[codes] <= SHORT))
+    word, names, length, digits = codes[at], pieces, size, number
+    owners, found, texts, total = [], [], [], 0
+    for step in range(1, REACH):
+        after = at + step
+        ok = after < len(codes)
+        at, word, after = at[ok], word[ok], after[ok]
+        nxt = codes[after]
+        ok = ((owner[after] == owner[at]) & (size[nxt] > 0) & (size[nxt] <= SHORT)
+              & (length[word] + size[nxt] <= REACH))
+        at, word, nxt = at[ok], word[ok], nxt[ok]
+        if not len(at):
+            break
+        pairs, word = np.unique(word * len(pieces) + nxt, return_inverse=True)
+        left, right = pairs // len(pieces), pairs % len(pieces)
+        names = pc.binary_join_element_wise(names.take(pa.array(left)),
+                                            pieces.take(pa.array(right)), pa.scalar("", names.type))
+        length, digits = length[left] + size[right], digits[left] & number[right]
+        keep = ~digits[word]
+        owners.append(owner[at[keep]])
+        found.append(total + word[keep])
+        texts.append(names)
+        total += len(names)
+    if not texts:
+        return owner[:0], codes[:0], chunks[:0]
+    found, names = np.concatenate(found), pa.concat_arrays(texts)
+    used, found = np.unique(found, return_inverse=True)
+    return np.concatenate(owners), found, names.take(pa.array(used))
 
 
 def document_words(texts: pa.Array, restore: Restorer) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Document and word number of each word, and the distinct restored words.
 
-    Single letters in a row ("a b c") also make one word together.
+    Besides the words as they are spaced and marked, there are those that
+    short pieces make together ("a b c", "ab c") and those with signs for
+    their outer letters.
     """
     split = pc.ascii_split_whitespace(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(np.asarray(split.offsets)))
     coded = split.flatten().dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
     chunks = coded.dictionary
-    single = (pc.utf8_length(chunks).to_numpy() == 1)[codes]
-    edges = np.diff(np.concatenate([[0], single.astype(np.int8), [0]]))
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    long = ends - starts >= 3
-    if long.any():
-        names = chunks.to_pylist()
-        joined, of = [], []
-        for a, b in zip(starts[long], ends[long]):
-            for doc in np.unique(owner[a:b]):
-                run = codes[a:b][owner[a:b] == doc]
-                joined.append("".join(names[c] for c in run))
-                of.append(doc)
-        codes = np.concatenate([codes, len(chunks) + np.arange(len(joined))])
-        owner = np.concatenate([owner, of]).astype(np.int64)
-        chunks = pa.concat_arrays([chunks, pa.array(joined, chunks.type)])
-    return owner, codes, plain_words(chunks, restore)
+    words = plain_words(chunks, restore)
+    of, edged = _edge_readings(chunks, restore)
+    order = np.argsort(codes, kind="stable")
+    ends = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(chunks)))])
+    places, runs = gather_runs(order, ends, of)
+    spread = np.repeat(np.arange(len(of)), np.diff(runs))
+    with_gaps, joined, names = _joined(owner, codes, chunks)
+    return (np.concatenate([owner, owner[places], with_gaps]),
+            np.concatenate([codes, len(words) + spread, len(words) + len(of) + joined]),
+            pa.concat_arrays([words, pa.array(edged, words.type),
+                              plain_words(names, restore, True).cast(words.type)]))
 
 
 def _piece(words: pa.Array, kind: int) -> pa.Array:

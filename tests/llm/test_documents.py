@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -179,6 +180,19 @@ def test_disguised_words_are_restored(spark, texts):
         "idiot", "idiot", "moron", "stupid", "loser"]
 
 
+@pytest.mark.parametrize("text, word", [
+    ("you are a i d i o t", "idiot"), ("what an id iot he is", "idiot"), ("a stupi d one", "stupid"),
+    ("such an @$$ again", "ass"), ("that <lown!", "clown"), ("that (<lown)", "clown"),
+    ("an 1 d 1 o t.", "idiot"), ("(idiot)", "idiot")])
+def test_gaps_and_outer_signs_are_read(spark, text, word):
+    """The disguised insults are made up for this test."""
+    docs = table(spark, ["the idiot said that a clown is a stupid ass " * 20])
+    restore = toxicity.Restorer(toxicity.letter_counts(docs))
+    owner, codes, words = toxicity.document_words(pa.array(["other", text], pa.large_string()), restore)
+    assert word in {words[c].as_py() for c in codes[owner == 1]}
+    assert {words[c].as_py() for c in codes[owner == 0]} == {"other"}
+
+
 def test_main_text_of_pages(spark):
     main = ["A heading", "First &amp; foremost,\n some  text that runs on for a while.",
             "Second paragraph, which is long enough to read like one."]
