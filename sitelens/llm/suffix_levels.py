@@ -10,6 +10,10 @@ size are merged, so a suffix is moved a logarithmic number of times.
 Where the text around an anchor equals that of an earlier one, all its
 passages are repeats. Where only a part can be equal, the passages
 themselves are fetched and compared start by start.
+
+Anchors that very many texts share, such as a byline, are not kept together:
+their suffixes are dealt out by the text around them as well, and their
+passages by their own hashes.
 """
 
 from __future__ import annotations
@@ -28,7 +32,9 @@ from sitelens.sources.tables import read_table
 PASSAGE = 100
 ANCHOR = 32
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
-FULL, PART = 1, 2
+FULL, PART, COMMON = 1, 2, 3
+CROWD = 20_000  # suffixes of one anchor that a task may hold; each takes about 5 KB
+SHARE = 16      # one text in so many is looked at for common anchors
 
 
 def mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -146,7 +152,7 @@ class Levels:
             fresh &= ~known
             end = np.searchsorted(level[0], rows[0], "right")
             part = ~known & (end > at)
-            rows[6, part] = 1
+            rows[6, part] |= 1
             mark = np.zeros(level.shape[1] + 1, np.int64)
             np.add.at(mark, at[part], 1)
             np.add.at(mark, end[part], -1)
@@ -177,7 +183,25 @@ class Levels:
                                *(level[:, level[6] > 0] for level in self.levels)], axis=1)
 
 
-def _suffixes(docs: DataFrame) -> DataFrame:
+def common_anchors(docs: DataFrame, crowd: int = CROWD) -> np.ndarray:
+    """Anchors with more than about ``crowd`` suffixes, judged by a share of the texts.
+
+    There is at most one per ``crowd`` suffixes. Results do not depend on the
+    choice, only how the work is dealt out.
+    """
+    def make(batches):
+        for part in slices(batches, "text"):
+            anchor, count = np.unique(anchored(*buffers(part.column("text")))[0],
+                                      return_counts=True)
+            yield [pa.array(anchor.view(np.int64)), pa.array(count)]
+
+    some = docs.where(F.pmod(F.xxhash64("doc_id", "copy"), F.lit(SHARE)) == 0).select("text")
+    counts = map_batches(some, make, "anchor bigint, n bigint").groupBy("anchor")
+    rows = counts.agg(F.sum("n").alias("n")).where(F.col("n") > crowd // SHARE).collect()
+    return np.sort(np.array([r["anchor"] for r in rows], np.int64))
+
+
+def _suffixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
     """Anchored suffixes of all texts; repeats within a batch are known at once."""
     def make(batches):
         for part in slices(batches, "text"):
@@ -193,10 +217,12 @@ def _suffixes(docs: DataFrame) -> DataFrame:
             own = (doc == doc[first]) & (copy == copy[first]) & (start == start[first])
             keep = ~repeat | ~own  # a repeated row is the same document
             # known repeats only pass through: they are spread evenly
-            key = np.where(repeat, mixed((doc * 1_000_003 + start).view(np.uint64)), anchor)
+            shared = np.isin(anchor.view(np.int64), common)
+            key = np.where(shared, mixed(anchor ^ mixed(around)), anchor)
+            key = np.where(repeat, mixed((doc * 1_000_003 + start).view(np.uint64)), key)
             yield [pa.array(x[keep]) for x in (key.view(np.int64), around.view(np.int64),
                                                doc, copy, start, count,
-                                               np.where(repeat, FULL, 0))]
+                                               np.where(repeat, FULL, shared * COMMON))]
 
     docs = docs.select("doc_id", "copy", "text")
     return map_batches(docs, make, "anchor bigint, around bigint, doc_id bigint, copy bigint, "
@@ -204,22 +230,25 @@ def _suffixes(docs: DataFrame) -> DataFrame:
 
 
 def _matched(suffixes: DataFrame) -> DataFrame:
-    """Repeated suffixes (FULL) and those to be compared byte by byte (PART)."""
+    """Repeated suffixes (FULL) and those whose passages are to be compared, within
+    their anchor (PART) or, for common anchors, one by one (COMMON)."""
     names = ["anchor", "around", "doc_id", "copy", "start", "count"]
 
     def emit(rows, kind):
         return [pa.array(rows[i]) for i in (0, 2, 3, 4, 5)] + [pa.array(
-            np.full(rows.shape[1], kind))]
+            np.broadcast_to(kind, rows.shape[1]))]
 
     def make(batches):
         levels = Levels()
         for batch in batches:
+            kind = batch.column("kind").to_numpy()
             rows = np.stack([batch.column(c).to_numpy() for c in names]
-                            + [np.zeros(batch.num_rows, np.int64)])
-            known = batch.column("kind").to_numpy() == FULL
+                            + [np.where(kind == COMMON, 2, 0)])
+            known = kind == FULL
             yield emit(rows[:, known], FULL)
             yield emit(levels.add(rows[:, ~known]), FULL)
-        yield emit(levels.asked(), PART)
+        asked = levels.asked()
+        yield emit(asked, np.where(asked[6] >= 2, COMMON, PART))
 
     ordered = suffixes.repartition("anchor").sortWithinPartitions("doc_id", "copy", "start")
     return map_batches(ordered, make, "anchor bigint, doc_id bigint, copy bigint, start bigint, "
@@ -296,7 +325,31 @@ def _compared(fetched: DataFrame, passage: int) -> DataFrame:
     return map_batches(ordered, make, "doc_id bigint, copy bigint, low bigint, high bigint")
 
 
-def remove_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
+def _compared_singly(fetched: DataFrame, passage: int) -> DataFrame:
+    """Passages that start earlier too, each dealt out by its own hashes."""
+    def make(batches):
+        for part in (b.slice(at, 4096) for b in batches for at in range(0, b.num_rows, 4096)):
+            flat, off = buffers(part.column("body"))
+            sizes = np.diff(off) - passage + 1
+            row = np.repeat(np.arange(part.num_rows), sizes)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            where, roll = off[row] + at, Rolling(flat)
+            doc, copy, start = (part.column(c).to_numpy()[row] for c in ("doc_id", "copy", "start"))
+            yield [pa.array(x) for x in (
+                mixed(roll(where, where + passage)).view(np.int64),
+                mixed(roll(where, where + passage // 2), 0x2545F491).view(np.int64),
+                doc, copy, start + at)]
+
+    each = map_batches(fetched, make, "whole bigint, half bigint, doc_id bigint, copy bigint, "
+                                      "low bigint")
+    place = F.struct("doc_id", "copy", "low")
+    first = (each.groupBy("whole", "half").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+             .where("first < last").select("whole", "half", "first"))
+    return (each.join(first, ["whole", "half"]).where(place > F.col("first"))
+            .select("doc_id", "copy", "low", (F.col("low") + passage).alias("high")))
+
+
+def remove_repeats(docs: DataFrame, passage: int = PASSAGE, crowd: int = CROWD) -> DataFrame:
     """Cut every byte covered by a passage that also starts earlier in the corpus.
 
     Texts are read as UTF-8 bytes in ascending order of ``doc_id``; a passage
@@ -304,7 +357,8 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept`` (the
     remaining bytes) for every row. NULL texts count as empty. Repeated rows
     are one document and get the same result; rows without an id come first.
-    ``rest`` carries the other columns along as a struct.
+    ``rest`` carries the other columns along as a struct. Anchors with more than
+    about ``crowd`` suffixes are spread over tasks.
     """
     if passage < 2 * ANCHOR:
         raise ValueError(f"passages have at least {2 * ANCHOR} bytes")
@@ -315,11 +369,15 @@ def remove_repeats(docs: DataFrame, passage: int = PASSAGE) -> DataFrame:
     repeated = docs.groupBy("doc_id").count().where("count > 1").limit(1).count()
     copy = F.xxhash64("text") if repeated else F.lit(0).cast("bigint")
     docs = docs.withColumn("copy", copy)
-    found = stored(_matched(_suffixes(docs)), "suffixes")
+    common = common_anchors(docs, crowd)
+    found = stored(_matched(_suffixes(docs, common)), "suffixes")
     whole = found.where(F.col("kind") == FULL).select(
         "doc_id", "copy", F.col("start").alias("low"),
         (F.col("start") + F.col("count") + passage - 1).alias("high"))
     partial = _compared(_fetched(docs, found.where(F.col("kind") == PART), passage), passage)
+    if len(common):
+        single = _fetched(docs, found.where(F.col("kind") == COMMON), passage)
+        partial = partial.unionByName(_compared_singly(single, passage))
     spans = (whole.unionByName(partial).groupBy("doc_id", "copy")
              .agg(F.collect_list(F.struct("low", "high")).alias("spans")))
 

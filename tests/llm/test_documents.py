@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from sitelens.llm import doc_prints, near_simhash, near_vectors, page_text, quality, toxicity
 from sitelens.llm import suffix_levels
@@ -57,6 +58,22 @@ def test_repeated_passages(spark, texts):
     assert docs.columns == table(spark, texts).columns and docs.count() == len(texts)
 
 
+def test_common_phrases_are_spread_over_tasks(spark, texts):
+    """A byline between different texts; cutting gives the same however it is dealt out."""
+    rng = random.Random(8)
+    byline = " Written by the editors of the daily paper in town. "
+    docs = table(spark, texts + [(prose(rng, 40) + byline + prose(rng, 40)).replace("o", "é")
+                                 for _ in range(300)])
+    whole, spread = (sorted(map(str, suffix_levels.remove_repeats(docs, crowd=n).drop("rest").collect()))
+                     for n in (10**9, 16))
+    assert whole == spread
+    keyed = docs.withColumn("copy", F.lit(0).cast("bigint")).na.fill("")
+    common = suffix_levels.common_anchors(keyed, 16)
+    most = [suffix_levels._suffixes(keyed, c).where("kind <> 1").groupBy("anchor").count()
+            .agg(F.max("count")).first()[0] for c in (common[:0], common)]
+    assert most[0] > 100 > most[1]
+
+
 def test_repeated_rows_are_one_document(spark, texts):
     docs = table(spark, texts)
     once = suffix_levels.remove_repeats(docs).drop("rest").collect()
