@@ -24,19 +24,18 @@ COSINE = 0.9
 SAMPLE = 20_000  # vectors the rotations are learnt from
 MISSES = 0.02    # share of pairs right at the threshold that may never meet
 BLOCK = 1024     # vectors of one piece that are compared at once
+MOST_TABLES = 100  # beyond these, codes are taken without centring
 
 
-def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30,
-                    seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Mean of the sample and projections whose signs are ``bits`` code bits.
+def learn_rotations(centred: np.ndarray, bits: int, rounds: int = 30,
+                    seed: int = 7) -> np.ndarray:
+    """Projections whose signs are ``bits`` code bits.
 
     Each rotation starts at random and is then turned towards the corners its
     own codes name, which spreads the variance evenly over the bits.
     """
     rng = np.random.default_rng(seed)
-    mean = sample.mean(0)
-    centred = sample - mean
-    width = sample.shape[1]
+    width = centred.shape[1]
     parts = []
     while sum(p.shape[1] for p in parts) < bits:
         turn, _ = np.linalg.qr(rng.normal(size=(width, width)))
@@ -45,19 +44,31 @@ def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 30,
             left, _, right = np.linalg.svd(centred.T @ codes)
             turn = left @ right
         parts.append(turn)
-    return mean, np.concatenate(parts, axis=1)[:, :bits]
+    return np.concatenate(parts, axis=1)[:, :bits]
 
 
-def table_plan(vectors: int, cosine: float) -> tuple[int, int]:
-    """Bits of a piece and number of pieces for so many vectors.
+def table_plan(vectors: int, cosine: float, sample: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """Bits of a piece, number of pieces and the centre for so many vectors.
 
     Pieces grow with the logarithm of the table, so that the number of
     vectors that meet by chance stays level; enough pieces are taken for a
-    pair right at the threshold to meet in one of them.
+    pair right at the threshold to meet in one of them. Seen from the centre
+    of vectors that share a direction, such a pair has a smaller cosine, which
+    depends on how far along that direction it lies.
     """
     bits = min(30, max(6, math.ceil(math.log2(max(2, vectors))) - 5))
-    same = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISSES) / math.log(1 - same))
+    mean = sample.mean(0)
+    along = 2 * sample @ mean - mean @ mean
+    seen = np.clip((cosine - along) / np.maximum(1 - along, 1e-9), -1, 1)
+    same = (1 - np.arccos(seen) / math.pi) ** bits
+    plain = (1 - math.acos(cosine) / math.pi) ** bits
+    tables = math.ceil(math.log(MISSES) / math.log(1 - plain))
+    most = max(MOST_TABLES, tables)
+    while tables <= most and ((1 - same) ** tables).mean() > MISSES:
+        tables += 1
+    if tables > most:  # nearly all vectors point one way
+        return bits, math.ceil(math.log(MISSES) / math.log(1 - plain)), np.zeros_like(mean)
+    return bits, tables, mean
 
 
 def _block_links(rows: dict[str, np.ndarray], table: int, cosine: float):
@@ -114,7 +125,6 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     if not count:
         return table.select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
                             F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    bits, tables = table_plan(count, cosine)
 
     def unit_rows(column) -> np.ndarray:
         """Vectors of length one, padded with zeros to the widest."""
@@ -127,7 +137,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
 
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("v").toArrow()
     sample = sample.column("v").combine_chunks()
-    mean, turn = learn_rotations(unit_rows(sample), bits * tables)
+    sample = unit_rows(sample)
+    bits, tables, mean = table_plan(count, cosine, sample)
+    turn = learn_rotations(sample - mean, bits * tables)
     places = 1 << np.arange(bits)
 
     def index(batches):

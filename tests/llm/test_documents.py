@@ -145,6 +145,28 @@ def test_vector_links(spark):
                                         for i in range(n)]
 
 
+def test_vectors_with_a_common_direction_meet():
+    """Pairs at the threshold share a piece of their codes wherever the centre lies."""
+    rng = np.random.default_rng(6)
+    for offset in (0.0, 0.5, 0.8):
+        def drawn(n):
+            rest = rng.normal(size=(n, 63))
+            rest *= np.sqrt(1 - offset) / np.linalg.norm(rest, axis=1, keepdims=True)
+            return np.column_stack([np.full(n, np.sqrt(offset)), rest])
+
+        a, other = drawn(4000), drawn(4000)
+        inner = (0.9 - offset) / (1 - offset)  # of the parts besides the common direction
+        u, v = a[:, 1:], other[:, 1:]
+        v = v - u * ((u * v).sum(1) / (u * u).sum(1))[:, None]
+        v *= np.sqrt(1 - offset) / np.linalg.norm(v, axis=1, keepdims=True)
+        b = np.column_stack([a[:, 0], inner * u + np.sqrt(1 - inner ** 2) * v])
+        assert np.allclose((a * b).sum(1), 0.9)
+        bits, tables, mean = near_vectors.table_plan(51_000, 0.9, a)
+        turn = near_vectors.learn_rotations(a - mean, bits * tables, rounds=5)
+        x, y = (((p - mean) @ turn >= 0).reshape(-1, tables, bits) for p in (a, b))
+        assert (x == y).all(2).any(1).mean() > 0.96
+
+
 def test_prints_tell_edits_from_other_texts(spark, texts):
     rows = {r.doc_id: r.fingerprint for r in doc_prints.fingerprints(table(spark, texts)).collect()}
     assert len(rows) == len(texts)
