@@ -3,14 +3,18 @@ channel attribution, trends, forecasts and learned models."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens import config as C
 from sitelens.operators import dashboard as Q
-from sitelens.operators import graph, learning, sketches, trends
+from sitelens.operators import (audience, drift, graph, learning, shifts, sketches, spam_sources,
+                                trends)
 from sitelens.operators import hits as H
 from sitelens.plans.models import blog_fact, event_fact, fact_blog_engagement_corrected
+from sitelens.schemas import RAW_SCHEMAS
 from sitelens.sources.tables import read_table
 
 
@@ -78,3 +82,21 @@ def campaign_source_lift(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy(F.to_date("ts").alias("date"), "sessionSource")
              .agg(F.count(F.lit(1)).alias("pageviews")))
     return trends.campaign_lift_by_source(daily)
+
+
+def unique_visitors_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audience.unique_visitors_any_range(_hits(spark, data_dir))
+
+
+def traffic_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.traffic_level_shifts(_hits(spark, data_dir))
+
+
+def metric_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a metric of a raw table drifted from the weeks before."""
+    return reduce(DataFrame.unionByName, [
+        drift.metric_drift(read_table(spark, data_dir, name), name) for name in RAW_SCHEMAS])
+
+
+def spam_source_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spam_sources.spam_sources(read_table(spark, data_dir, "ga_pageviews"))

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from sitelens import config as C
 from sitelens.schemas import FEED_SCHEMAS
-from sitelens.session import new_run_dir
+from sitelens.session import new_run_dir, shared_dir
+from sitelens.sources import loads, sinks
 from sitelens.sources import payloads as PL
-from sitelens.sources import sinks
 from sitelens.sources.tables import read_table, table_path
 
 RAW_TABLES = ("ga_pageviews", "ga_engagement", "ga_users")
@@ -171,6 +171,41 @@ def raw_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_site(spark: SparkSession, payloads: DataFrame, root: str) -> DataFrame:
+    """Load waiting payloads once and bring the daily page rollup up to date.
+
+    Returns what this run appended, per report date: the rows of each feed and
+    the page views that the stored rollup then shows for the date.
+    """
+    load = loads.load_payloads(spark, payloads, root)
+    loads.refresh_rollup(spark, root)
+    log = loads.payload_log(spark, root, load or "").where("rows > 0")
+    rows = [F.coalesce(F.sum(F.when(F.col("feed") == feed, F.col("rows"))), F.lit(0)).alias(name)
+            for feed, name in (("pages", "page_rows"), ("engagement", "event_rows"),
+                               ("users", "user_rows"))]
+    views = (loads.read_rollup(spark, root).groupBy(F.col("pageview_date").alias("date"))
+             .agg(F.sum("total_pageviews").alias("views")))
+    report = (log.groupBy("date").agg(*rows).join(views, "date", "left")
+              .select("date", "page_rows", "event_rows", "user_rows",
+                      F.coalesce("views", F.lit(0)).alias("total_pageviews")))
+    shared_dir(spark)
+    report = report.checkpoint()  # later runs change the rollup
+    loads.merge_loads(spark, root)
+    return report
+
+
+def resumable_site_load(spark: SparkSession, data_dir: str,
+                        first_until: str = "2025-03-01") -> DataFrame:
+    """Three runs of the site's load: the payloads received before ``first_until``,
+    all payloads, and all of them again, as after a crash."""
+    payloads = _payloads(spark, data_dir)
+    early = payloads.filter(F.col("received_at") < F.lit(first_until).cast("timestamp_ntz"))
+    root = new_run_dir(spark, "site_load")
+    runs = [load_site(spark, waiting, root).select(F.lit(n).alias("run"), "*")
+            for n, waiting in enumerate((early, payloads, payloads), 1)]
+    return reduce(DataFrame.unionByName, runs)
+
+
 def backfill_ranges(spark: SparkSession, data_dir: str, start: str = C.HITS_START,
                     end: str = C.HITS_END) -> DataFrame:
     """The date ranges that each feed still has to backfill: unbroken runs of

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from sitelens import config as C
 from sitelens.operators import dashboard as Q
-from sitelens.operators import facts, quality, staging
-from sitelens.plans.ingest import RAW_TABLES, load_feed
+from sitelens.operators import facts, quality, rollup, staging
+from sitelens.plans.ingest import RAW_TABLES
 from sitelens.plans.models import blog_fact, event_fact, user_fact
-from sitelens.schemas import FEED_SCHEMAS, RAW_SCHEMAS
+from sitelens.schemas import RAW_SCHEMAS
 from sitelens.session import new_run_dir, path_exists, shared_dir
-from sitelens.sources import sinks
+from sitelens.sources import loads, sinks
 from sitelens.sources.tables import read_table, table_path
 
 FACT_DATES = {"fact_blog_engagement": "pageview_date", "fact_event_engagement": "event_date",
@@ -90,18 +90,26 @@ def build_marts(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def site_refresh(spark: SparkSession, payloads: DataFrame, tables: str, root: str,
                  start: str = C.HITS_START, end: str = C.HITS_END) -> DataFrame:
-    """The whole night's chain: load waiting payloads into the raw tables below
-    ``tables``, build the facts from them, audit, publish below ``root``, and
-    read the headline numbers per page type from the published fact.
+    """The whole night's chain: load the payloads that are new into the raw tables
+    below ``tables``, build the facts from all loaded rows, audit, publish below
+    ``root``, and read the headline numbers per page type from the published fact.
 
-    Returns no row when this build was not published.
+    A payload seen on an earlier night loads no second time. Returns no row when
+    this build was not published.
     """
-    for feed, name in zip(FEED_SCHEMAS, RAW_TABLES):
-        load_feed(spark, payloads, feed, table_path(tables, name))
-    published = build_marts(spark, tables, root).filter("published").count() > 0
+    loads.load_payloads(spark, payloads, tables)
+    loads.merge_loads(spark, tables)
+    pages = staging.stage_pageviews(loads.read_raw(spark, tables, "pages"))
+    events = staging.stage_engagement(loads.read_raw(spark, tables, "engagement"))
+    users = staging.stage_users(loads.read_raw(spark, tables, "users"))
+    built = {"fact_blog_engagement": rollup.fact_blog_engagement(
+                 rollup.page_daily_rollup(pages, events), C.DEFAULT_SITE.pageview_cap),
+             "fact_event_engagement": facts.fact_event_engagement(events),
+             "fact_user_sessions": facts.fact_user_sessions(users, pages)}
+    published = publish_marts(spark, built, root).filter("published").count() > 0
     fact = read_published(spark, root, "fact_blog_engagement") if published else None
     if fact is None:
-        fact = blog_fact(spark, tables)
+        fact = built["fact_blog_engagement"]
     total = Q.kpis(fact, start, end).select(F.lit(ALL).alias("pagetype"), "*")
     per_type = Q.kpis_by_type(fact, start, end)
     return total.unionByName(per_type).filter(F.lit(published))
@@ -221,10 +229,11 @@ def dashboard_extracts(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def register_raw_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                        partition_col: str = "date") -> None:
-    """Register a day-partitioned Parquet folder as an external catalog table.
+    """Register a raw table's own folder as an external catalog table.
 
-    A table that is there already stays as it is; one of that name over
-    another folder belongs to someone else, so it is an error.
+    The folder may hold plain files or one folder per day. A table that is
+    there already stays as it is; one of that name over another folder belongs
+    to someone else, so it is an error.
     """
     if spark.catalog.tableExists(name):
         rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
@@ -232,17 +241,21 @@ def register_raw_table(spark: SparkSession, name: str, path: str, schema: T.Stru
         if location.split(":", 1)[-1].lstrip("/") != path.split(":", 1)[-1].lstrip("/"):
             raise ValueError(f"table {name} exists and lies in {location}, not in {path}")
         return
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet "
-              f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'")
+    by_day = path_exists(spark, f"{path}/{partition_col}=*")
+    fields = [f for f in schema.fields if not by_day or f.name != partition_col]
+    fields += [schema[partition_col]] if by_day else []
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    layout = f"PARTITIONED BY (`{partition_col}`)" if by_day else ""
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet {layout} LOCATION '{path}'")
 
 
 def refresh_tables(spark: SparkSession, names: list[str]) -> None:
-    """Make partitions another job appended visible: register the new day
-    folders in the catalog, then drop cached file listings. A refresh alone
-    would miss folders the catalog has never seen."""
+    """Make what another job appended visible: register new day folders in the
+    catalog, then drop cached file listings. A refresh alone would miss folders
+    the catalog has never seen."""
     for name in names:
-        spark.catalog.recoverPartitions(name)
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
         spark.catalog.refreshTable(name)
 
 
@@ -262,22 +275,15 @@ def raw_table_name(data_dir: str, table: str, prefix: str = "raw_") -> str:
 
 
 def refresh_raw_tables(spark: SparkSession, data_dir: str, prefix: str = "raw_") -> DataFrame:
-    """Make every day folder of the raw tables visible and report what readers see.
+    """Make every day of the raw tables visible and report what readers see.
 
-    The first run lays a table out by day and registers it. Later runs copy
-    nothing: they pick up the days that other jobs have added since.
+    The catalog tables lie over the folders that the loading jobs write to, so
+    nothing is copied and days that were appended since the last run count.
     """
     names = {}
     for table in RAW_TABLES:
-        schema = RAW_SCHEMAS[table]
         name = raw_table_name(data_dir, table, prefix)
-        path = f"{shared_dir(spark)}/sitelens/raw_zone/{name}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            df = read_table(spark, data_dir, table).select(*schema.fieldNames())
-            sinks.overwrite_partitioned(df, path, "date")
-        ordered = T.StructType([f for f in schema.fields if f.name != "date"]
-                               + [schema["date"]])
-        register_raw_table(spark, name, path, ordered)
+        register_raw_table(spark, name, table_path(data_dir, table), RAW_SCHEMAS[table])
         names[f"{prefix}{table}"] = name
     refresh_tables(spark, list(names.values()))
     return visible_days(spark, names)

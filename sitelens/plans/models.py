@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.config import DEFAULT_SITE
-from sitelens.operators import facts, rollup, staging, site_rules
+from sitelens.operators import cube, facts, rollup, site_rules, staging
 from sitelens.session import new_run_dir
 from sitelens.sources import sinks
 from sitelens.sources.tables import read_table
@@ -134,3 +134,7 @@ def page_type_rules_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages of many sites, typed by each site's own rule table."""
     return site_rules.page_types_by_site(read_table(spark, data_dir, "site_pageviews"),
                                          read_table(spark, data_dir, "page_type_rules"))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cube.traffic_cube(staged_pageviews(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.session import new_run_dir
 from sitelens.sources.tables import stream_glob
+from sitelens.streaming import feed_silence
 from sitelens.streaming import hit_ledger as HL
 from sitelens.streaming import report_stream as RS
 
@@ -39,6 +40,11 @@ def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = RS.ReportStreamTables(new_run_dir(spark, "ingest_reports_stream"))
-    RS.run_report_stream(spark, stream_glob(data_dir, "report_payloads"), tables)
-    return RS.loaded_summary(spark, tables)
+    root = new_run_dir(spark, "ingest_reports_stream")
+    RS.run_report_stream(spark, stream_glob(data_dir, "report_payloads"), root)
+    return RS.loaded_summary(spark, root)
+
+
+def silent_feed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_silence.watch_feeds(spark, stream_glob(data_dir, "report_payloads"),
+                                    new_run_dir(spark, "feed_silence"))

@@ -64,9 +64,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through Hadoop so any file system works."""
+    """Whether a file or folder exists, through Hadoop so any file system works.
+    The path may be a pattern."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf).exists(jpath)
+    return bool(jpath.getFileSystem(conf).globStatus(jpath))
 

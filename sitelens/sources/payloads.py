@@ -46,7 +46,6 @@ FEED_SPECS: dict[str, list[tuple[str, str]]] = {
         ("engagementRate", "strict_float"), ("sessionsPerUser", "strict_float"),
     ],
 }
-LOAD_COLUMNS = ["loaded_date", "source_system"]
 SOURCE_SYSTEM = "api"
 
 
@@ -119,13 +118,6 @@ def _required(feed: Column) -> Column:
     return expr.otherwise(F.array().cast("array<string>"))
 
 
-def _row_has_keys(row: Column, keys: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & _lookup(k, row)[0]
-    return cond
-
-
 def _row_count(payload_rows: Column) -> Column:
     return F.coalesce(F.size(payload_rows), F.lit(0))
 
@@ -178,47 +170,49 @@ def _typed(kind: str, text: Column, date: Column) -> Column:
     raise ValueError(kind)
 
 
-def _row_parses(row: Column, spec: list[tuple[str, str]]) -> Column:
-    """Whether every value that must parse does: the date always, and metrics
-    under the strict policy."""
-    ok = F.lit(True)
-    for name, kind in spec:
-        text = _lookup(name, row)[1]
-        if kind == "date":
-            ok = ok & P.report_date(text).isNotNull()
-        elif kind == "strict_int":
-            ok = ok & P.strict_int_ok(text)
-        elif kind == "strict_float":
-            ok = ok & P.strict_float_ok(text)
-    return F.coalesce(ok, F.lit(False))
-
-
-def assess_payloads(payloads: DataFrame, feed: str) -> DataFrame:
-    """Per payload of one feed: row count, key check, parse check, verdict."""
-    spec = FEED_SPECS[feed]
-    keys = list(FEED_REQUIRED_KEYS[feed])
-    rows = F.coalesce(F.col("rows"), F.array())
-    n = _row_count(F.col("rows"))
-    positioned = with_header_positions(payloads.filter(F.col("feed") == feed),
-                                       [name for name, _ in spec])
-    return (positioned
-            .select("payload_id", "feed", "received_at", "dimension_headers", "metric_headers",
-                    "rows", n.alias("row_count"),
-                    F.forall(rows, lambda r: _row_has_keys(r, keys)).alias("keys_ok"),
-                    F.forall(rows, lambda r: _row_parses(r, spec)).alias("parse_ok"))
-            .withColumn("accepted", (F.col("row_count") > 0) & F.col("keys_ok")
-                        & F.col("parse_ok")))
-
+def assess_payloads(payloads: DataFrame) -> DataFrame:
+    """Check payloads of all feeds in one pass.
 
-def stamp_load_metadata(df: DataFrame, arrival: Column) -> DataFrame:
-    """Add ``loaded_date``, the day before the arrival day, and ``source_system``."""
-    return df.withColumns({"loaded_date": F.date_sub(F.to_date(arrival), 1),
-                           "source_system": F.lit(SOURCE_SYSTEM)})
+    Adds ``records``, each report row as an array of its feed's values in table
+    order, and ``accepted``: the payload has rows, each has a value for every
+    required name, and what must parse does, which is the date always and
+    metrics under the strict policy.
+    """
+    def per_feed(value) -> Column:
+        out = F.when(F.lit(False), value("pages"))
+        for feed in FEED_SPECS:
+            out = out.when(F.col("feed") == feed, value(feed))
+        return out
 
+    names = per_feed(lambda feed: F.array(*[F.lit(name) for name, _ in FEED_SPECS[feed]]))
+    # where a row has the value: above 0 among its dimensions, below 0 among its metrics
+    place = F.transform(names, lambda name: F.coalesce(
+        F.nullif(F.array_position("dimension_headers", name), F.lit(0)),
+        -F.array_position("metric_headers", name)).cast("int"))
+
+    def values(row: Column) -> Column:
+        return F.transform("place", lambda p: F.when(
+            p > 0, F.get(row["dimension_values"], p - 1)["value"])
+            .otherwise(F.get(row["metric_values"], -p - 1)["value"]))
+
+    def complete(row: Column) -> Column:
+        dims, metrics = (F.coalesce(F.size(row[c]), F.lit(0)) for c in ("dimension_values",
+                                                                        "metric_values"))
+        return F.forall("place", lambda p: ((p > 0) & (p <= dims)) | ((p < 0) & (-p <= metrics)))
+
+    def parses(feed: str) -> Column:
+        tests = {"date": lambda text: P.report_date(text).isNotNull(),
+                 "strict_int": P.strict_int_ok, "strict_float": P.strict_float_ok}
+        return F.forall("records", lambda v: reduce(lambda a, b: a & b, [
+            F.coalesce(tests[kind](F.get(v, F.lit(i))), F.lit(False))
+            for i, (_, kind) in enumerate(FEED_SPECS[feed]) if kind in tests]))
 
-def conform_schema(df: DataFrame, schema, keep: list[str] | None = None) -> DataFrame:
-    """Columns in the target table's order and types (plus ``keep`` in front)."""
-    return df.select(*(keep or []), *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    rows = F.coalesce(F.col("rows"), F.array())
+    placed = payloads.filter(F.col("feed").isin(*FEED_SPECS)).withColumn("place", place)
+    return (placed.withColumns({"records": F.transform(rows, values),
+                                "whole": F.forall(rows, complete)})
+            .withColumn("accepted", (F.size("records") > 0) & F.col("whole") & per_feed(parses))
+            .drop("place", "whole"))
 
 
 def load_window(df: DataFrame, run_date: str, start: str | None = None,
@@ -233,43 +227,49 @@ def load_window(df: DataFrame, run_date: str, start: str | None = None,
     return df.filter(F.col(column).between(lo, hi))
 
 
-def typed_rows(accepted: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
-    """Explode accepted payloads into typed raw rows with load metadata.
+def typed_record(feed: str, record: str, received_at: str) -> list[Column]:
+    """The raw table's columns from a record of :func:`assess_payloads`."""
+    date = P.report_date(F.get(record, F.lit(0)))
+    values = {name: _typed(kind, F.get(record, F.lit(i)), date)
+              for i, (name, kind) in enumerate(FEED_SPECS[feed])}
+    values |= {"loaded_date": F.date_sub(F.to_date(received_at), 1),  # the day before arrival
+               "source_system": F.lit(SOURCE_SYSTEM)}
+    return [values[f.name].cast(f.dataType).alias(f.name) for f in FEED_SCHEMAS[feed].fields]
 
-    ``loaded_date`` is the day before the payload's arrival day and
-    ``source_system`` is the API. ``keep`` names payload columns to carry along.
-    """
-    spec = FEED_SPECS[feed]
+
+def ingest_feed(payloads: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
+    """Typed raw rows of every accepted payload of one feed; ``keep`` names
+    payload columns to carry along."""
     keep = keep or []
-    rows = accepted.select(*keep, "received_at", "dimension_headers", "metric_headers",
-                           F.explode("rows").alias("row"))
-    rows = with_header_positions(rows, [name for name, _ in spec])
-    row = F.col("row")
-    date = P.report_date(_lookup("date", row)[1])
-    cols = [_typed(kind, _lookup(name, row)[1], date).alias(name) for name, kind in spec]
-    typed = stamp_load_metadata(rows.select(*keep, "received_at", *cols), F.col("received_at"))
-    return conform_schema(typed, FEED_SCHEMAS[feed], keep)
+    accepted = assess_payloads(payloads.filter(F.col("feed") == feed)).filter("accepted")
+    rows = accepted.select(*{*keep, "received_at"}, F.explode("records").alias("record"))
+    return rows.select(*keep, *typed_record(feed, "record", "received_at"))
 
 
-def ingest_feed(payloads: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
-    """Typed raw rows of every accepted payload of one feed."""
-    return typed_rows(assess_payloads(payloads, feed).filter("accepted"), feed, keep)
+def typed_payloads(payloads: DataFrame) -> DataFrame:
+    """Payloads of all feeds, checked and typed in one pass.
+
+    One row per report row of an accepted payload: ``payload_id``, ``feed`` and
+    a struct column per feed, of which the payload's own holds the raw row. A
+    payload that is not accepted has one row without any.
+    """
+    rows = assess_payloads(payloads).select(
+        "payload_id", "feed", "received_at",
+        F.explode_outer(F.when(F.col("accepted"), F.col("records"))).alias("record"))
+    return rows.select("payload_id", "feed", *[
+        F.when((F.col("feed") == feed) & F.col("record").isNotNull(),
+               F.struct(*typed_record(feed, "record", "received_at"))).alias(feed)
+        for feed in FEED_SPECS])
 
 
 def payload_days(payloads: DataFrame) -> DataFrame:
     """The distinct report days of every accepted payload, with its arrival and
     a hash of its content. Payloads are checked exactly as for loading."""
-    parts = []
-    for feed in FEED_SPECS:
-        assessed = assess_payloads(payloads, feed).filter("accepted")
-        positioned = with_header_positions(assessed, ["date"])
-        days = F.array_distinct(F.transform(
-            "rows", lambda r: P.report_date(_lookup("date", r)[1])))
-        parts.append(positioned.select(
-            "payload_id", "feed", "received_at",
-            F.xxhash64("dimension_headers", "metric_headers", "rows").alias("content"),
-            F.explode(days).alias("date")))
-    return reduce(DataFrame.unionByName, parts)
+    days = F.array_distinct(F.transform("records", lambda v: P.report_date(F.get(v, F.lit(0)))))
+    return assess_payloads(payloads).filter("accepted").select(
+        "payload_id", "feed", "received_at",
+        F.xxhash64("dimension_headers", "metric_headers", "rows").alias("content"),
+        F.explode(days).alias("date"))
 
 
 def report_arrival_lag(payloads: DataFrame) -> DataFrame:

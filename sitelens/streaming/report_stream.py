@@ -1,12 +1,11 @@
 """Streaming load of report payloads into the three raw tables.
 
-Payload files are read with Structured Streaming; each micro-batch is checked
-and typed exactly as the batch loads do (no load window, so late payloads
-load too). Raw rows go to ``<root>/<raw table>`` partitioned by
-``(date, batch_id)`` with dynamic partition overwrite, and a load log records
-rows per (payload, date). A replayed batch rewrites its own partitions and
-nothing else, and the checkpoint makes a restart resume after the last
-committed batch, so no payload loads twice and none is skipped.
+Payload files are read with Structured Streaming; each batch is one load of
+:mod:`sitelens.sources.loads`, checked and typed exactly as the batch loads do
+(no load window, so late payloads load too). The checkpoint makes a restart
+resume after the last finished batch, and a replayed batch finds its payloads
+already loaded, so none loads twice and none is skipped. Batches are merged as
+they gather, so the number of folders stays small.
 """
 
 from __future__ import annotations
@@ -16,45 +15,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.schemas import FEED_SCHEMAS, FEED_TABLES, REPORT_PAYLOADS
-from sitelens.session import path_exists
-from sitelens.sources import payloads as PL
-from sitelens.sources import sinks
+from sitelens.schemas import REPORT_PAYLOADS
+from sitelens.sources import loads
 
 BATCH_BYTES = 16 * 1024 ** 3  # most payload files, by size, that one batch takes in
 
 
-class ReportStreamTables:
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.log = f"{self.root}/_load_log"
-        self.checkpoint = f"{self.root}/_checkpoint"
-        self.incoming = f"{self.root}/_incoming"
+def load_batch(batch: DataFrame, root: str) -> None:
+    loads.load_payloads(batch.sparkSession, batch, root)
+    loads.merge_loads(batch.sparkSession, root)
 
-    def raw(self, feed: str) -> str:
-        return f"{self.root}/{FEED_TABLES[feed]}"
 
-
-def process_payload_batch(batch: DataFrame, batch_id: int, tables: ReportStreamTables) -> None:
-    spark = batch.sparkSession
-    for feed in FEED_TABLES:
-        rows = PL.ingest_feed(batch, feed, keep=["payload_id"])
-        folder = f"{tables.incoming}/batch={batch_id}/{feed}"
-        rows.write.mode("overwrite").parquet(folder)
-        staged = spark.read.schema(rows.schema).parquet(folder)
-        columns = [f.name for f in FEED_SCHEMAS[feed].fields]
-        tagged = staged.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        sinks.replace_partitions(tagged.select(*columns, "batch_id"), tables.raw(feed),
-                                 ["date", "batch_id"])
-        log = (tagged.groupBy("payload_id", "date", "batch_id")
-               .agg(F.count(F.lit(1)).alias("rows"))
-               .withColumn("feed", F.lit(feed)))
-        sinks.replace_partitions(log, tables.log, ["feed", "batch_id"])
-    sinks.remove_own_folder(spark, f"{tables.incoming}/batch={batch_id}")
-
-
-def run_report_stream(spark: SparkSession, source: str, tables: ReportStreamTables,
+def run_report_stream(spark: SparkSession, source: str, root: str,
                       max_files_per_trigger: int | None = None) -> None:
+    """Load every payload file below ``source`` that no earlier run has taken in."""
     reader = spark.readStream.schema(REPORT_PAYLOADS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -62,24 +36,15 @@ def run_report_stream(spark: SparkSession, source: str, tables: ReportStreamTabl
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     query = (reader.parquet(source).writeStream
              .queryName(f"reports_{uuid.uuid4().hex[:8]}")
-             .foreachBatch(lambda df, bid: process_payload_batch(df, bid, tables))
-             .option("checkpointLocation", tables.checkpoint)
+             .foreachBatch(lambda batch, _: load_batch(batch, root))
+             .option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
 
 
-def loaded_summary(spark: SparkSession, tables: ReportStreamTables) -> DataFrame:
+def loaded_summary(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows written and distinct accepted payloads per feed and report date."""
-    if not path_exists(spark, tables.log):
-        return spark.createDataFrame([], "feed string, date date, rows_loaded bigint, "
-                                         "payloads bigint")
-    log = spark.read.parquet(tables.log)
-    return (log.groupBy("feed", "date")
-            .agg(F.sum("rows").cast("long").alias("rows_loaded"),
+    return (loads.payload_log(spark, root).where("rows > 0").groupBy("feed", "date")
+            .agg(F.sum("rows").alias("rows_loaded"),
                  F.count_distinct("payload_id").alias("payloads")))
-
-
-def read_raw(spark: SparkSession, tables: ReportStreamTables, feed: str) -> DataFrame:
-    schema = FEED_SCHEMAS[feed]
-    return spark.read.parquet(tables.raw(feed)).select(*schema.fieldNames())

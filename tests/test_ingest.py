@@ -202,8 +202,7 @@ def test_ingest_made_up_payloads(spark, made_up, feed):
 
 def test_made_up_acceptance(spark, made_up):
     df, _ = made_up
-    accepted = {r.payload_id for f in ("pages", "engagement", "users")
-                for r in PL.assess_payloads(df, f).filter("accepted").collect()}
+    accepted = {r.payload_id for r in PL.assess_payloads(df).filter("accepted").collect()}
     assert accepted == {1, 6, 7, 10, 12}
 
 

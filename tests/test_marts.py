@@ -74,20 +74,23 @@ def test_dashboard_extracts_agree_with_queries(spark, small_dir, tmp_path):
                           .collect()], [tuple(r) for r in want.collect()])
 
 
-def test_refresh_makes_appended_days_visible(spark, small_dir):
-    report = {r.table_name: r for r in marts.refresh_raw_tables(spark, small_dir, "t_").collect()}
-    before = report["t_ga_users"]
-    name = marts.raw_table_name(small_dir, "ga_users", "t_")
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'") \
-        .collect()[0].data_type
-    # another job appends a new day folder to the table's location
-    day = marts.read_table(spark, small_dir, "ga_users").filter(F.col("date") == before.last_day)
-    (day.withColumn("date", F.date_add("date", 400))
-     .select(*marts.RAW_SCHEMAS["ga_users"].fieldNames())
-     .write.mode("append").partitionBy("date").parquet(location))
-    again = {r.table_name: r for r in marts.refresh_raw_tables(spark, small_dir, "t_").collect()}
-    assert again["t_ga_users"].days == before.days + 1
-    assert again["t_ga_users"].rows == before.rows + day.count()
+@pytest.mark.parametrize("by_day", [True, False])
+def test_refresh_makes_appended_days_visible(spark, small_dir, tmp_path, by_day):
+    def write(df, table):  # as a loading job does, straight to the raw table
+        writer = df.select(*marts.RAW_SCHEMAS[table].fieldNames()).write.mode("append")
+        (writer.partitionBy("date") if by_day else writer).parquet(f"{tmp_path}/{table}.parquet")
+
+    for table in marts.RAW_TABLES:
+        write(marts.read_table(spark, small_dir, table), table)
+    folder = str(tmp_path)
+    before = {r.table_name: r for r in marts.refresh_raw_tables(spark, folder).collect()}
+    users = before["raw_ga_users"]
+    day = marts.read_table(spark, small_dir, "ga_users").filter(F.col("date") == users.last_day)
+    write(day.withColumn("date", F.date_add("date", 400)), "ga_users")
+    after = {r.table_name: r for r in marts.refresh_raw_tables(spark, folder).collect()}
+    assert after["raw_ga_users"].days == users.days + 1
+    assert after["raw_ga_users"].rows == users.rows + day.count()
+    assert after["raw_ga_pageviews"] == before["raw_ga_pageviews"]
 
 
 def test_refresh_leaves_tables_of_others_alone(spark, odd_dir):

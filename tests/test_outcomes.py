@@ -8,11 +8,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from sitelens.operators import hits as H
-from sitelens.operators import learning
-from sitelens.plans import dashboard, ingest, marts, models, traffic
+from sitelens.operators import dashboard as Q
+from sitelens.operators import learning, rollup, staging
+from sitelens.plans import ingest, marts, models, traffic
 from sitelens.plans import reference_sql as R
 from sitelens.schemas import HITS
 from sitelens.session import new_run_dir
+from sitelens.sources import loads
 from sitelens.sources.tables import read_table
 from sitelens.streaming import hit_ledger as HL
 from tests.conftest import compare_with_sql
@@ -66,12 +68,16 @@ def test_backfill_ranges_and_loaded_days_cover_the_range(spark, small_dir):
 def test_nightly_chain_answers_from_the_published_fact(spark, small_dir):
     payloads = read_table(spark, small_dir, "report_payloads")
     tables, root = new_run_dir(spark, "test_raw"), new_run_dir(spark, "test_marts")
-    out = {r.pagetype: r for r in marts.site_refresh(spark, payloads, tables, root).collect()}
-    want = dashboard.kpis(spark, tables, "2024-10-01", "2025-03-31").first()
-    assert out["All Page Types"][1:3] == want[:2]
-    assert sum(r.total_pageviews for k, r in out.items() if k != "All Page Types") == want[0]
-    log = ingest.load_log(spark, f"{tables}/ga_users.parquet")
-    assert log.agg({"rows_appended": "sum"}).first()[0] == read_table(spark, tables, "ga_users").count()
+    for _ in range(2):  # the second night brings nothing new
+        out = {r.pagetype: r for r in marts.site_refresh(spark, payloads, tables, root).collect()}
+        pages, events, users = (loads.read_raw(spark, tables, f)
+                                for f in ("pages", "engagement", "users"))
+        fact = rollup.fact_blog_engagement(rollup.page_daily_rollup(
+            staging.stage_pageviews(pages), staging.stage_engagement(events)))
+        want = Q.kpis(fact, "2024-10-01", "2025-03-31").first()
+        assert out["All Page Types"][1:3] == want[:2]
+        assert sum(r.total_pageviews for k, r in out.items() if k != "All Page Types") == want[0]
+        assert users.count() == ingest.PL.ingest_feed(payloads, "users").count()
 
 
 def _hits(spark, rows):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sitelens.plans import reference_sql as R
 from sitelens.plans import streams
 from sitelens.schemas import HITS, REPORT_PAYLOADS
+from sitelens.sources import loads
 from sitelens.sources.tables import read_table
 from sitelens.streaming import hit_ledger as HL
 from sitelens.streaming import report_stream as RS
@@ -79,17 +80,17 @@ def test_report_stream_loads_each_payload_once(spark, small_dir, tmp_path):
     ids = sorted(p["payload_id"] for p in stored)
     half = ids[: len(ids) // 2]
     payloads.filter(F.col("payload_id").isin(half)).write.parquet(str(landing / "a"))
-    tables = RS.ReportStreamTables(str(tmp_path / "out"))
-    RS.run_report_stream(spark, f"{landing}/*/*.parquet", tables)
+    root = str(tmp_path / "out")
+    RS.run_report_stream(spark, f"{landing}/*/*.parquet", root)
     payloads.filter(~F.col("payload_id").isin(half)).write.parquet(str(landing / "b"))
-    RS.run_report_stream(spark, f"{landing}/*/*.parquet", tables)
-    # a replayed batch rewrites its own partitions only
-    RS.process_payload_batch(payloads.filter(~F.col("payload_id").isin(half)), 1, tables)
+    RS.run_report_stream(spark, f"{landing}/*/*.parquet", root)
+    # a replayed batch finds its payloads already loaded
+    RS.load_batch(payloads.filter(~F.col("payload_id").isin(half)), root)
     for feed in ("pages", "engagement", "users"):
-        got = [tuple(r) for r in RS.read_raw(spark, tables, feed).collect()]
+        got = [tuple(r) for r in loads.read_raw(spark, root, feed).collect()]
         assert_same_rows(got, python_ingest(stored, feed))
     summary = {(r.feed, r.date): (r.rows_loaded, r.payloads)
-               for r in RS.loaded_summary(spark, tables).collect()}
+               for r in RS.loaded_summary(spark, root).collect()}
     want = {}
     for feed in ("pages", "engagement", "users"):
         for p in stored:
