@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.llm.batches import map_batches
+from sitelens.llm.storage import stored
 from sitelens.sources.tables import read_table
 
 ROLES = ("system", "user", "assistant")
 NEXT = {None: ("system", "user"), "system": ("user",), "user": ("assistant",),
         "assistant": ("user",)}
 MERGE, INSERT, RELABEL = 2, 3, 4  # costs; a turn without a known role is relabelled for 1
-PART_TURNS = 4096  # turn numbers that one task holds at a time
-NO_NUMBER = -(1 << 60)  # the part of turns without a number: before all others
 
 
 def forward(roles: list[str | None], first: str | None) -> tuple[dict, list[dict]]:
@@ -157,27 +156,27 @@ def part_ends(rows: DataFrame) -> DataFrame:
 
     split = (rows.where("conv_id IS NOT NULL").groupBy("conv_id")
              .agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high"))
-    turns = (rows.join(split, "conv_id", "left_semi").distinct().repartition("conv_id", "part")
-             .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+    turns = (rows.join(split, "conv_id", "left_semi").repartition("conv_id", "part")
+             .sortWithinPartitions("conv_id", "part", "turn")
              .select("conv_id", "part", "role"))
     return (map_batches(turns, costs, "conv_id bigint, part bigint, costs array<bigint>")
             .groupBy("conv_id").applyInPandas(
                 solve, "conv_id bigint, part bigint, first string, last string"))
 
 
-def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def format_chats(turns: DataFrame, tasks: int | None = None) -> DataFrame:
     """Repaired and rendered conversations (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``part``, ``cost`` of the repair, ``n_turns`` and
-    ``rendered``. A conversation is one row unless its turn numbers pass a
-    multiple of ``part_turns``: then each stretch is a part, worked on in a task
-    of its own. The parts are repaired as one conversation; costs and turns add
-    up, and the texts in order of ``part`` join to the whole.
+    Returns one row per conversation: ``conv_id``, ``cost`` of the repair,
+    ``n_turns`` and ``rendered``. Turns are dealt to tasks (as many as the
+    session shuffles to, unless ``tasks`` says) by their order, so a long
+    conversation is worked on in parts, also when its turns share a number. The
+    parts are repaired as one conversation and put together at the end.
 
-    Turns are taken in order, those without a number first, in a part of their
-    own; exact repeats of a turn count once. NULL texts count as empty, unknown
+    Turns are taken in order, those without a number first, ties by role and
+    text; exact repeats of a turn count once. NULL texts count as empty, unknown
     roles are relabelled, a row without ``conv_id`` is a conversation of its
-    own, and other columns are ignored.
+    own, other columns are ignored, and an empty table gives no rows.
     """
     def make(batches):
         for conv, part, rows in runs(batches, ("mark", "role", "text")):
@@ -187,19 +186,27 @@ def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
             done = render([role for _, role, _ in rows], [text for *_, text in rows], first, last)
             yield [[conv], [part], *([x] for x in done)]
 
-    turn = F.col("turn").cast("bigint")
-    part = F.coalesce(F.floor(turn / part_turns), F.lit(NO_NUMBER))
     lone = F.xxhash64("turn", "role", "text")  # only spreads rows without conv_id
-    rows = turns.select(F.col("conv_id").cast("bigint"), part.alias("part"),
-                        turn.alias("turn"), "role", "text")
+    order = ["conv_id", "turn", "role", F.left("text", F.lit(32)), F.xxhash64("text")]
+    rows = turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), "role",
+                        "text").distinct()
+    rows = (rows.repartitionByRange(*([tasks] if tasks else []), *order)
+            .sortWithinPartitions(*order).withColumn("turn", F.monotonically_increasing_id()))
+    # the number's upper bits name the task that gave it
+    rows = stored(rows.withColumn("part", F.shiftrightunsigned("turn", 33)), "turns")
     ends = part_ends(rows).select("conv_id", "part", F.lit(None).cast("bigint").alias("turn"),
                                   F.col("first").alias("role"), F.col("last").alias("text"),
                                   F.lit(False).alias("mark"))
-    marked = rows.distinct().withColumn("mark", F.lit(True)).unionByName(ends)
+    marked = rows.withColumn("mark", F.lit(True)).unionByName(ends)
     marked = (marked.repartition("conv_id", "part", F.when(F.col("conv_id").isNull(), lone))
-              .sortWithinPartitions("conv_id", "part", "mark", "turn", "role", "text"))
-    return map_batches(marked, make, "conv_id bigint, part bigint, cost bigint, n_turns bigint, "
-                                     "rendered string")
+              .sortWithinPartitions("conv_id", "part", "mark", "turn"))
+    parts = map_batches(marked, make, "conv_id bigint, part bigint, cost bigint, n_turns bigint, "
+                                      "rendered string")
+    texts = F.array_sort(F.collect_list(F.struct("part", "rendered")))
+    whole = (parts.where("conv_id is not null").groupBy("conv_id")
+             .agg(F.sum("cost").alias("cost"), F.sum("n_turns").alias("n_turns"),
+                  F.array_join(F.transform(texts, lambda x: x["rendered"]), "").alias("rendered")))
+    return whole.unionByName(parts.where("conv_id is null").drop("part"))
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import hashlib
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -23,7 +24,8 @@ from sitelens.sources.tables import read_table
 BITS = 128
 MAX_WEIGHT = 40
 COMMON_LETTERS = 7  # two words with no more bytes than this weigh one
-MAX_RANGES = 100_000  # ranges of ids; bounds what is broadcast
+RANGE_ROWS = 500      # documents of a range of ids, more in very large tables:
+MAX_RANGES = 100_000  # bounds what is broadcast
 
 
 def simhash(texts: pa.Array) -> np.ndarray:
@@ -120,22 +122,27 @@ def with_next(docs: DataFrame) -> DataFrame:
 
     Rows (``doc_id``, ``text``, ``_range``, ``_closes``) are sorted within
     partitions, so a document's successor is the row after it. The last range
-    is closed by the first document of all.
+    is closed by the first document of all. Ranges hold about as many documents
+    each, however far apart their ids lie.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, high = (0, 0) if low is None else (low, high)
-    width = max(512, -(-(high - low + 1) // MAX_RANGES))
-    place = F.floor((F.coalesce("doc_id", F.lit(low)) - low) / width).cast("bigint")
-    heads = (docs.groupBy(place.alias("r"))
-             .agg(F.min(F.coalesce("doc_id", F.lit(low))).alias("head"))
-             .orderBy("r").collect())  # at most MAX_RANGES rows
-    closers = [(heads[(i + 1) % len(heads)]["head"], row["r"]) for i, row in enumerate(heads)]
+    low, count = docs.agg(F.min("doc_id"), F.count("doc_id")).first()
+    low, ranges = low or 0, max(1, min(MAX_RANGES, count // RANGE_ROWS))
+    cuts = F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges + 1)], 4 * ranges)
+    heads = np.array(sorted({low, *(docs.agg(cuts).first()[0] or [])}), np.int64)
+
+    @F.pandas_udf("bigint")
+    def range_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(heads, ids.to_numpy(), "right") - 1)
+
+    place = range_of(F.coalesce("doc_id", F.lit(low)))
+    closers = [(int(head), (i or len(heads)) - 1) for i, head in enumerate(heads)]
     table = spark.createDataFrame(closers, "head bigint, closed bigint")
     dealt = (docs.join(F.broadcast(table), F.coalesce("doc_id", F.lit(low)) == F.col("head"), "left")
+             .withColumn("_place", place)
              .withColumn("_to", F.explode(F.array_compact(F.array(
-                 F.struct(place.alias("_range"), F.lit(0).alias("_closes")),
+                 F.struct(F.col("_place").alias("_range"), F.lit(0).alias("_closes")),
                  F.when(F.col("closed").isNotNull(),
                         F.struct(F.col("closed").alias("_range"), F.lit(1).alias("_closes")))))))
              .select("doc_id", "text", "_to.*"))

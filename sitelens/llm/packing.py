@@ -25,7 +25,8 @@ from sitelens.llm.storage import read_source, stored
 from sitelens.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-UNIT = 8  # tokens per length class of the cutting-stock program
+UNIT = 8      # tokens per length class of the cutting-stock program
+BUNDLE = 512  # most tokens of short pieces that are packed as one
 ROWS_PER_RANKING = 100_000
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
@@ -78,14 +79,38 @@ def _slots(bins: list[tuple[dict[int, int], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
+def _items(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What the program packs: pieces, or bundles of equally short ones.
+
+    A bundle has as many pieces as lose least by rounding up to whole classes.
+    Rows (length, first rank, pieces an item, class, first item of the class).
+    """
+    rows, used = [], np.zeros(lengths.max(initial=0) // UNIT + BUNDLE // UNIT + 2, np.int64)
+    for length, count in zip(lengths.tolist(), counts.tolist()):
+        sizes = range(1, max(1, BUNDLE // length) + 1)
+        many = min(sizes, key=lambda k: (-k * length % UNIT / k, k))
+        whole = count // many * many
+        for first, pieces, each in ((0, whole, many), (whole, count - whole, 1)):
+            if pieces:
+                kind = -(-each * length // UNIT)
+                rows.append((length, first, each, kind, used[kind]))
+                used[kind] += pieces // each
+    return np.array(rows, np.int64).reshape(-1, 5)
+
+
 def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a stored table of pieces."""
     spark = pieces.sparkSession
-    pieces = pieces.withColumn("_class", F.ceil(F.col("length") / UNIT).cast("int"))
+    pieces = pieces.withColumn("_class", F.col("length").cast("int"))
     histogram = pieces.groupBy("_class").count().orderBy("_class").collect()
     sizes = np.array([r["_class"] for r in histogram], np.int64)
     counts = np.array([r["count"] for r in histogram], np.int64)
-    slots = _slots(plan(sizes, counts, capacity // UNIT))
+    items = _items(sizes, counts)
+    ends = np.append(items[1:, 1], 0)  # of an item row: the next one's first rank, or all pieces
+    ends = np.where(ends > 0, ends, counts[np.searchsorted(sizes, items[:, 0])])
+    demand = np.bincount(items[:, 3], (ends - items[:, 1]) // items[:, 2]).astype(np.int64)
+    kinds = np.flatnonzero(demand)
+    slots = _slots(plan(kinds, demand[kinds], capacity // UNIT))
 
     # rank within a class: number small shares of it, then add the shares before
     shares = max(1, int(counts.sum()) // ROWS_PER_RANKING)
@@ -105,15 +130,18 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
                              F.lit(0).cast("bigint").alias("offset"))
 
     keys = (slots[:, 0] << 44) + slots[:, 1]
+    item_keys = (items[:, 0] << 44) + items[:, 1]
     names = [c for c in ranked.columns if c[0] != "_"]
 
     def make(batches):
         for batch in batches:
             size, rank = (batch.column(c).to_numpy().astype(np.int64)
                           for c in ("_class", "_rank"))
-            row = slots[np.searchsorted(keys, (size << 44) + rank, "right") - 1]
+            item = items[np.searchsorted(item_keys, (size << 44) + rank, "right") - 1]
+            number = item[:, 4] + (rank - item[:, 1]) // item[:, 2]
+            row = slots[np.searchsorted(keys, (item[:, 3] << 44) + number, "right") - 1]
             yield [*(batch.column(c) for c in names),
-                   pa.array(row[:, 3] + (rank - row[:, 1]) // row[:, 2])]
+                   pa.array(row[:, 3] + (number - row[:, 1]) // row[:, 2])]
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}"
                        for f in ranked.schema if f.name in names)

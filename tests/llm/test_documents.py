@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 import zlib
@@ -181,8 +182,34 @@ def test_prints_tell_edits_from_other_texts(spark, texts):
     assert {tuple(r) for r in found} == want and len(found) == len(want)
 
 
+def test_edited_fingerprints(spark, tmp_path, monkeypatch):
+    """Every column against its definition, with ids at both ends of the range."""
+    monkeypatch.setattr(doc_prints, "RANGE_ROWS", 3)
+    rng = random.Random(8)
+    ids = sorted([-2**63, 2**63 - 1, 0, *(rng.randint(0, 50) * 10**rng.randint(1, 15)
+                                          for _ in range(30))])
+    ids = sorted(set(ids))
+    texts = [None, "", "é", *(prose(rng, rng.randint(1, 90)) for _ in ids)][:len(ids)]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in doc_prints.edited_fingerprints(spark, str(tmp_path)).collect()}
+    assert sorted(found) == ids
+    texts = [text or "" for text in texts]
+    prints = doc_prints.simhash(pa.array(texts, pa.large_string()))
+    for i, doc in enumerate(ids):
+        text, after, r = texts[i], texts[(i + 1) % len(ids)], found[doc]
+        half = len(text) // 2
+        edited = text[:len(text) - half] + after[:half]
+        changed = doc_prints.simhash(pa.array([edited], pa.large_string()))
+        assert r.n_chars == len(text) and r.fingerprint == prints[i].tobytes().hex()
+        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert r.edited_fingerprint == changed[0].tobytes().hex()
+        assert r.near_edited == doc_prints.likeness(prints[i:i + 1], changed)[0]
+        assert r.near_next == doc_prints.likeness(prints[i:i + 1], prints[[(i + 1) % len(ids)]])[0]
+
+
 def test_next_document_follows_in_order_of_ids(spark):
-    ids = [5, 700, 701, 3000, 9000, 9001]
+    ids = [5, 700, 701, 3000, 9000, 10**15]
     docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id bigint, text string")
     parts = doc_prints.with_next(docs).rdd.glom().collect()  # small rows of this test
     follows = {a.text: b.text for part in parts for a, b in zip(part, part[1:])

@@ -102,6 +102,19 @@ def test_pack_places_every_id_once(spark, repeat):
         assert at <= packing.SEQUENCE_TOKENS
 
 
+@pytest.mark.parametrize("lengths", [[9], [17], [1], [101, 3], [1, 9, 250, 700]])
+def test_short_pieces_leave_little_padding(spark, lengths):
+    rows = [(i, 0, length, 0, length) for i, length in enumerate(lengths * 6000)]
+    pieces = spark.createDataFrame(rows, packing.PIECE_SCHEMA)
+    placed = packing.assign_sequences(pieces, 2048).toPandas()
+    used = placed.groupby("sequence_id")["length"].sum()
+    assert len(placed) == len(rows) and used.max() <= 2048
+    assert used.sum() >= 0.98 * 2048 * (placed["sequence_id"].nunique() - 1)
+    ordered = placed.sort_values(["sequence_id", "offset"])
+    before = ordered.groupby("sequence_id")["length"].cumsum() - ordered["length"]
+    assert (before == ordered["offset"]).all()
+
+
 def test_pack_of_nothing(spark):
     assert packing.pack(spark.createDataFrame([], SCHEMA), source(FILES[0])).count() == 0
 
