@@ -38,8 +38,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences."""
-    return packing.pack(docs, read_source(None, "word_bpe_49k.json"))
+    """The pieces of all documents with their token ids and places in training sequences."""
+    return packing.pack(docs, read_source(None, "word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [
@@ -52,7 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the ``documents`` table through all stages, each written and read again."""
+    """Take the ``documents`` table through all stages, each written and read again.
+
+    Returns the packed pieces. Documents with a NULL or empty text are scored,
+    compared and packed like any other; repeated rows are copies, of which one
+    stays; an empty table gives no pieces.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "_"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions import classify as K
 from sitelens.operators import drift, page_moves, shifts, spam_sources
-from sitelens.plans import analytics, models
+from sitelens.plans import analytics, models, traffic
 from sitelens.schemas import GA_PAGEVIEWS, REPORT_PAYLOADS
 from sitelens.sources.tables import read_table
 from sitelens.streaming import feed_silence
@@ -249,3 +249,29 @@ def test_silences_in_any_order_and_batches(spark, tmp_path):
         found = feed_silence.watch_feeds(spark, f"{landing}/*", root, 1).collect()
         assert sorted(tuple(r)[:3] for r in found) == sorted(w[:3] for w in want)
         assert {tuple(r) for r in found} == set(want)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_journeys_against_every_subsequence(spark, request, which):
+    folder = request.getfixturevalue(which)
+    views, leads = defaultdict(list), set()
+    for r in traffic.dedup_hits(spark, folder).collect():
+        if r.eventName == "page_view" and r.pagePath is not None:
+            views[r.session_id].append((r.ts, r.hit_id, r.pagePath))
+        if "conversion" in (r.eventName or "").lower():
+            leads.add(r.session_id)
+    least = max(5, 0.002 * len(views))
+    pages = Counter(page for seen in views.values() for page in {v[2] for v in seen})
+    counts, with_lead = Counter(), Counter()
+    for session, seen in views.items():
+        paths = [v[2] for v in sorted(seen) if pages[v[2]] >= least]
+        taken = {()}
+        for path in paths:
+            taken |= {(*t, path) for t in taken if len(t) < 5}
+        counts.update(taken)
+        if session in leads:
+            with_lead.update(taken)
+    want = {j: (n, with_lead[j]) for j, n in counts.items() if n >= least and len(j) > 1}
+    got = {tuple(r.journey): (r.sessions, r.lead_sessions)
+           for r in traffic.frequent_page_journeys(spark, folder).collect()}
+    assert {j: n for j, n in got.items() if len(j) <= 5} == want and want
