@@ -166,7 +166,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     ``tokenizers`` JSON file.
     """
     pieces = cut_documents(docs, tokenizer, capacity, end_id, with_ids)
-    return assign_sequences(stored(pieces, "pieces"), capacity)
+    if not with_ids:
+        return assign_sequences(stored(pieces, "pieces"), capacity)
+    # places are worked out without the ids, which then move once at most
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    placed = assign_sequences(pieces.drop("token_ids"), capacity)
+    return placed.join(pieces.select("piece", "token_ids"), "piece").drop("piece")
 
 
 def packed_documents(spark: SparkSession, data_dir: str,
