@@ -171,7 +171,8 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_i
     # places are worked out without the ids, which then move once at most
     pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces")
     placed = assign_sequences(pieces.drop("token_ids"), capacity)
-    return placed.join(pieces.select("piece", "token_ids"), "piece").drop("piece")
+    return (pieces.select("piece", "token_ids").join(placed.hint("shuffle_hash"), "piece")  # no sort
+            .select(*[c for c in placed.columns if c != "piece"], "token_ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str,
