@@ -3,10 +3,11 @@
 A word written with digits, signs, gaps or drawn-out letters is treated as the
 noisy form of a plain one. Each of its characters opens several readings; the
 Viterbi path through this lattice under a character model of the whole corpus
-is the restored word. Spaces between short pieces may be kept or dropped, and
-signs at the edges of a word may be marks or letters; each such reading is one
-more word of the text. Words then count as evidence by how much more often they
-(or their first letters, for inflected forms) occur in toxic documents.
+is the restored word. Signs at the edges of a word may be marks or letters; each
+such reading is one more word of the text. Words then count as evidence by how
+much more often they (or their first letters, for inflected forms) occur in
+toxic documents. Spaces are dropped only where that makes a word which is
+already known as evidence, so neighbouring words teach nothing together.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.llm.batches import buffers, gather_runs, map_batches, slices, with_score
+from sitelens.llm.batches import binary_array, buffers, gather_runs, map_batches, slices, with_score
 from sitelens.llm.labels import held_out, training_rows
 from sitelens.llm.storage import stored
 from sitelens.sources.tables import read_table
@@ -37,8 +38,7 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
             "<": "c", "&": "a", "#": "h", "*": "aeiou"}
 EDGES = " \t\r\n\v\f.,;:?\"'`~^*#%&-_=()[]{}<>/\\"
 MARKS = "".join(c for c in EDGES if c not in READINGS)  # never a letter
-SHORT = 6   # characters of a piece that can be a part of a word with gaps
-REACH = 12  # characters of a word with gaps
+LONGEST = 64  # characters of a word that can be evidence; longer strings are no words
 KINDS = (0, 4, 5, 6)  # whole words, then their first letters
 SYMBOLS = 27
 
@@ -169,53 +169,124 @@ def _edge_readings(chunks: pa.Array, restore: Restorer) -> tuple[np.ndarray, lis
     return np.array(of, np.int64), out
 
 
-def _joined(owner: np.ndarray, codes: np.ndarray,
-            chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """All ways to drop the spaces between neighbouring short pieces of a text.
+def _look_alikes() -> np.ndarray:
+    """A class for each byte; letters that one sign can stand for share theirs.
 
-    Pieces of digits alone are numbers and make no word with each other.
+    0 is for signs that are never letters. Bytes of other alphabets stand for themselves.
     """
-    pieces = pc.utf8_trim(pc.utf8_lower(chunks), MARKS)
-    bare = pc.utf8_rtrim(pieces, "!")
-    pieces = pc.if_else(pc.equal(bare, ""), pieces, bare)
-    size = pc.utf8_length(pieces).to_numpy().astype(np.int64)
-    number = pc.utf8_is_digit(pieces).to_numpy(False)
-    at = np.flatnonzero((size[codes] > 0) & (size[codes] <= SHORT))
-    word, names, length, digits = codes[at], pieces, size, number
-    owners, found, texts, total = [], [], [], 0
-    for step in range(1, REACH):
-        after = at + step
-        ok = after < len(codes)
-        at, word, after = at[ok], word[ok], after[ok]
-        nxt = codes[after]
-        ok = ((owner[after] == owner[at]) & (size[nxt] > 0) & (size[nxt] <= SHORT)
-              & (length[word] + size[nxt] <= REACH))
-        at, word, nxt = at[ok], word[ok], nxt[ok]
-        if not len(at):
-            break
-        pairs, word = np.unique(word * len(pieces) + nxt, return_inverse=True)
-        left, right = pairs // len(pieces), pairs % len(pieces)
-        names = pc.binary_join_element_wise(names.take(pa.array(left)),
-                                            pieces.take(pa.array(right)), pa.scalar("", names.type))
-        length, digits = length[left] + size[right], digits[left] & number[right]
-        keep = ~digits[word]
-        owners.append(owner[at[keep]])
-        found.append(total + word[keep])
-        texts.append(names)
-        total += len(names)
-    if not texts:
-        return owner[:0], codes[:0], chunks[:0]
-    found, names = np.concatenate(found), pa.concat_arrays(texts)
-    used, found = np.unique(found, return_inverse=True)
-    return np.concatenate(owners), found, names.take(pa.array(used))
-
-
-def document_words(texts: pa.Array, restore: Restorer) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    kin = np.arange(256, dtype=np.uint8)
+    kin[:97] = kin[123:128] = 0
+    for letters in READINGS.values():
+        group = kin[[ord(c) for c in letters]]
+        kin[np.isin(kin, group)] = group.min()
+    for sign, letters in READINGS.items():
+        kin[ord(sign)] = kin[ord(letters[0])]
+    return kin
+
+
+KIN = _look_alikes()
+
+
+def _outlines(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Classes of each word's characters without repeats, equal for all its disguises.
+
+    Also the number of runs of one character, and the first character (0: none).
+    """
+    flat, off = buffers(words)
+    owner = np.repeat(np.arange(len(words)), np.diff(off))
+    letters = KIN[flat] > 0
+    flat, owner = flat[letters], owner[letters]
+
+    def changes(values: np.ndarray) -> np.ndarray:
+        new = np.ones(len(values), bool)
+        new[1:] = (values[1:] != values[:-1]) | (owner[1:] != owner[:-1])
+        return new
+
+    first = np.zeros(len(words), np.uint8)
+    first[owner[::-1]] = flat[::-1]
+    classes = KIN[flat]
+    kept = changes(classes)
+    sizes = np.bincount(owner[kept], minlength=len(words))
+    return (binary_array(classes[kept], np.concatenate([[0], np.cumsum(sizes)])),
+            np.bincount(owner[changes(flat)], minlength=len(words)), first)
+
+
+class SpacedWords:
+    """Finds known words that are written with gaps, however many and wide.
+
+    Neighbouring pieces are joined for as long as they can still become one of
+    the words, which the outline of their characters tells without decoding.
+    """
+
+    def __init__(self, words: list[str]):
+        outlines, runs, _ = _outlines(pa.array(words, pa.large_string()))
+        names = set(outlines.to_pylist()) - {b""}
+        self.whole = pa.array(sorted(names), pa.large_binary())
+        self.starts = pa.array(sorted({n[:i + 1] for n in names for i in range(len(n))}),
+                               pa.large_binary())
+        # a run of one letter spans at most five pieces once longer ones are cut
+        self.most_runs = 5 * int(runs.max(initial=0))
+
+    def __call__(self, owner: np.ndarray, codes: np.ndarray,
+                 chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Texts and numbers of the joined pieces, and the joined pieces as written.
+
+        Pieces of digits alone are numbers and make no word with each other.
+        """
+        names = pc.utf8_trim(pc.utf8_lower(chunks), MARKS)
+        bare = pc.utf8_rtrim(names, "!")
+        pieces = names = pc.if_else(pc.equal(bare, ""), names, bare)
+        outlines, runs, first = _outlines(pieces)
+        digits = number = pc.utf8_is_digit(pieces).to_numpy(False)
+        some = runs[codes] > 0
+        owner, codes = self._cut_runs(owner[some], codes[some], np.where(runs == 1, first, 0))
+        at = np.flatnonzero(pc.is_in(outlines, self.starts).to_numpy(False)[codes])
+        word, length, step = codes[at], runs, 0
+        owners, found, texts, total = [owner[:0]], [codes[:0]], [names[:0]], 0
+        while len(at):
+            step += 1
+            inside = at + step < len(codes)
+            at, word = at[inside], word[inside]
+            inside = owner[at + step] == owner[at]
+            at, word = at[inside], word[inside]
+            pairs, word = np.unique(word * len(pieces) + codes[at + step], return_inverse=True)
+            left, right = pairs // len(pieces), pairs % len(pieces)
+            names = pc.binary_join_element_wise(
+                names.take(pa.array(left)), pieces.take(pa.array(right)), pa.scalar("", names.type))
+            length, digits = length[left] + runs[right], digits[left] & number[right]
+            outlines = _outlines(names)[0]
+            hits = np.flatnonzero(pc.is_in(outlines, self.whole).to_numpy(False) & ~digits)
+            place = np.full(len(names), -1)
+            place[hits] = total + np.arange(len(hits))
+            done = place[word] >= 0
+            owners.append(owner[at[done]])
+            found.append(place[word[done]])
+            texts.append(names.take(pa.array(hits)))
+            total += len(hits)
+            alive = pc.is_in(outlines, self.starts).to_numpy(False) & (length <= self.most_runs)
+            at, word = at[alive[word]], word[alive[word]]
+        return np.concatenate(owners), np.concatenate(found), pa.concat_arrays(texts)
+
+    @staticmethod
+    def _cut_runs(owner: np.ndarray, codes: np.ndarray,
+                  lone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keep three pieces of each run of one letter: more of them read the same."""
+        letter = lone[codes]
+        same = (letter[1:] == letter[:-1]) & (letter[1:] > 0) & (owner[1:] == owner[:-1])
+        keep = np.ones(len(codes), bool)
+        keep[3:] = ~(same[2:] & same[1:-1] & same[:-2])
+        return owner[keep], codes[keep]
+
+
+Words = tuple[np.ndarray, np.ndarray, pa.Array]
+
+
+def document_words(texts: pa.Array, restore: Restorer,
+                   spaced: SpacedWords | None = None) -> tuple[Words, Words | None]:
     """Document and word number of each word, and the distinct restored words.
 
-    Besides the words as they are spaced and marked, there are those that
-    short pieces make together ("a b c", "ab c") and those with signs for
-    their outer letters.
+    First the words as they are spaced, also with signs for their outer
+    letters; then those of ``spaced`` that pieces make together ("a b c", "ab c").
     """
     split = pc.ascii_split_whitespace(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(np.asarray(split.offsets)))
@@ -228,11 +299,13 @@ def document_words(texts: pa.Array, restore: Restorer) -> tuple[np.ndarray, np.n
     ends = np.concatenate([[0], np.cumsum(np.bincount(codes, minlength=len(chunks)))])
     places, runs = gather_runs(order, ends, of)
     spread = np.repeat(np.arange(len(of)), np.diff(runs))
-    with_gaps, joined, names = _joined(owner, codes, chunks)
-    return (np.concatenate([owner, owner[places], with_gaps]),
-            np.concatenate([codes, len(words) + spread, len(words) + len(of) + joined]),
-            pa.concat_arrays([words, pa.array(edged, words.type),
-                              plain_words(names, restore, True).cast(words.type)]))
+    written = (np.concatenate([owner, owner[places]]),
+               np.concatenate([codes, len(words) + spread]),
+               pa.concat_arrays([words, pa.array(edged, words.type)]))
+    if spaced is None:
+        return written, None
+    with_gaps, joined, names = spaced(owner, codes, chunks)
+    return written, (with_gaps, joined, plain_words(names, restore, True).cast(words.type))
 
 
 def _piece(words: pa.Array, kind: int) -> pa.Array:
@@ -249,18 +322,22 @@ class Evidence:
 
     counts: np.ndarray
     words: dict[int, tuple[list[str], list[float]]] = field(default_factory=dict)
+    spaced: SpacedWords = field(default_factory=lambda: SpacedWords([]))
     slope: float = 1.0
     base: float = -2.0
 
     def sums(self, texts: pa.Array, restore: Restorer) -> np.ndarray:
         """Weight of all distinct evidence in each text."""
-        owner, codes, words = document_words(texts, restore)
+        written, joined = document_words(texts, restore, self.spaced)
         out = np.zeros(len(texts))
         for kind, (names, weights) in self.words.items():
-            at = pc.index_in(_piece(words, kind), pa.array(names, words.type))
-            at = pc.fill_null(at, -1).to_numpy()[codes]
-            hit = np.flatnonzero(at >= 0)
-            pairs = np.unique(owner[hit] * len(names) + at[hit])
+            pairs = []
+            for owner, codes, words in (written, joined) if kind == 0 else (written,):
+                at = pc.index_in(_piece(words, kind), pa.array(names, words.type))
+                at = pc.fill_null(at, -1).to_numpy()[codes]
+                hit = np.flatnonzero(at >= 0)
+                pairs.append(owner[hit] * len(names) + at[hit])
+            pairs = np.unique(np.concatenate(pairs))
             out += np.bincount(pairs // len(names), np.array(weights)[pairs % len(names)],
                                len(texts))
         return out
@@ -275,7 +352,7 @@ def _word_evidence(sample: DataFrame, counts: np.ndarray, sizes: dict[int, int])
         restore = Restorer(counts)
         for part in slices(batches, "text"):
             label = part.column("label").to_numpy()
-            owner, codes, words = document_words(part.column("text"), restore)
+            owner, codes, words = document_words(part.column("text"), restore)[0]
             for kind in KINDS:
                 coded = _piece(words, kind).dictionary_encode()
                 piece = coded.indices.to_numpy().astype(np.int64)[codes]
@@ -287,7 +364,7 @@ def _word_evidence(sample: DataFrame, counts: np.ndarray, sizes: dict[int, int])
                        pa.array(every - toxic)]
 
     seen = (map_batches(sample, make, "kind int, piece string, toxic bigint, clean bigint")
-            .where("piece <> ''").groupBy("kind", "piece")
+            .where(F.length("piece").between(1, LONGEST)).groupBy("kind", "piece")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     part = sizes[1] / (sizes[0] + sizes[1])
     total = F.col("toxic") + F.col("clean")
@@ -304,6 +381,7 @@ def _word_evidence(sample: DataFrame, counts: np.ndarray, sizes: dict[int, int])
         names, weights = model.words.setdefault(row["kind"], ([], []))
         names.append(row["piece"])
         weights.append(row["weight"])
+    model.spaced = SpacedWords(model.words.get(0, ([], []))[0])
     return model
 
 

@@ -249,14 +249,52 @@ def test_disguised_words_are_restored(spark, texts):
 @pytest.mark.parametrize("text, word", [
     ("you are a i d i o t", "idiot"), ("what an id iot he is", "idiot"), ("a stupi d one", "stupid"),
     ("such an @$$ again", "ass"), ("that <lown!", "clown"), ("that (<lown)", "clown"),
-    ("an 1 d 1 o t.", "idiot"), ("(idiot)", "idiot")])
+    ("an 1 d 1 o t.", "idiot"), ("(idiot)", "idiot"),
+    ("an i - d - i - o - t", "idiot"), ("an i i i i i d i o o o o o t t t t", "idiot"),
+    ("stupidi ty", "stupidity"), ("so s t u p i d i t y wins", "stupidity")])
 def test_gaps_and_outer_signs_are_read(spark, text, word):
     """The disguised insults are made up for this test."""
     docs = table(spark, ["the idiot said that a clown is a stupid ass " * 20])
     restore = toxicity.Restorer(toxicity.letter_counts(docs))
-    owner, codes, words = toxicity.document_words(pa.array(["other", text], pa.large_string()), restore)
-    assert word in {words[c].as_py() for c in codes[owner == 1]}
-    assert {words[c].as_py() for c in codes[owner == 0]} == {"other"}
+    spaced = toxicity.SpacedWords(["idiot", "stupid", "stupidity", "ass", "clown"])
+    found = [set(), set()]
+    for owner, codes, words in toxicity.document_words(
+            pa.array(["other", text], pa.large_string()), restore, spaced):
+        for doc, code in zip(owner, codes):
+            found[doc].add(words[int(code)].as_py())
+    assert word in found[1] and found[0] == {"other"}
+
+
+def test_gaps_in_one_long_run_of_letters_end():
+    """Made-up rows of single letters, which could go on being joined without end."""
+    spaced = toxicity.SpacedWords(["idiot"])
+    for text in ("a " * 200_000, "a e i o u " * 40_000):
+        codes = pa.array(text.split(), pa.large_string()).dictionary_encode()
+        found = spaced(np.zeros(len(codes), np.int64), codes.indices.to_numpy().astype(np.int64),
+                       codes.dictionary)
+        assert len(found[2]) == 0
+
+
+def test_neighbouring_words_teach_nothing_together(spark):
+    """Insults and labels are made up; toxic rows share word pairs that clean rows lack."""
+    rng = random.Random(4)
+    rows, labels = [], []
+    for i in range(900):
+        toxic = i % 3 == 0
+        words = prose(rng, 40).split()
+        words[20:20] = (rng.choice((["the", "clown"], ["of", "trash"])) if toxic
+                        else [rng.choice(("the", "of"))])
+        rows.append((i, " ".join(words), 0.5, 7, "x"))
+        labels.append((i, 1, int(toxic)))
+    harmless = ["a book of travel notes", "the chef of Moscow", "the closing of trade talks",
+                "the clock is slow", "of tractors and the clouds"]
+    asked = [(2000 + i, text, 0.5, 7, "x") for i, text in enumerate(harmless)]
+    insults = [(3000, "what a t r a s h idea", 0.5, 7, "x"), (3001, "he is a cl0 wn", 0.5, 7, "x")]
+    docs = spark.createDataFrame(rows + asked + insults, SCHEMA)
+    marks = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    out = {r.doc_id: r._new for r in toxicity.score_toxicity(docs, marks, "_new").collect()}
+    assert max(out[r[0]] for r in asked) < 0.1
+    assert min(out[r[0]] for r in insults) >= 0.5
 
 
 def test_main_text_of_pages(spark):
