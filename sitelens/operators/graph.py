@@ -128,42 +128,71 @@ def channel_transitions(hits: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, converters
 
 
+def _eliminate(edges: pd.DataFrame) -> list[tuple[str, dict, float, list]]:
+    """Take the states out of the chain one by one, the start last.
+
+    Each state's transitions are passed on to those that lead to it. Per state:
+    its transitions at that time, their sum, and the share each predecessor
+    passes on. Only sums of counts occur, so nothing cancels out however
+    often visitors go back and forth.
+    """
+    onward: dict[str, dict[str, float]] = {}
+    leading: dict[str, set[str]] = {}
+    for src, dst, n in zip(edges["src"], edges["dst"], edges["n"].astype(float)):
+        if src != dst:
+            onward.setdefault(src, {})[dst] = n
+            leading.setdefault(dst, set()).add(src)
+    order = sorted(onward, key=lambda s: (s == START,
+                                          len(onward[s]) * len(leading.get(s, ())), s))
+    steps = []
+    for state in order:
+        row = onward.pop(state)
+        total = sum(row.values())
+        for dst in row:
+            leading[dst].discard(state)
+        passed = []
+        for src in leading.pop(state, ()):
+            share = onward[src].pop(state) / total
+            passed.append((src, share))
+            for dst, n in row.items():
+                if dst != src:
+                    onward[src][dst] = onward[src].get(dst, 0.0) + share * n
+                    leading[dst].add(src)
+        steps.append((state, row, total, passed))
+    return steps
+
+
 def removal_effects(removed: list, edges: pd.DataFrame) -> list[float]:
     """Removal effect of each given source in the absorbing chain whose
     transition counts ``edges`` lists. Removing a source sends every transition
     into it to (null), so its own chance of a conversion counts as zero.
 
-    Self-transitions are solved for first, so a source that mostly follows
-    itself does not slow the iteration; the rest converges as paths end.
+    The conversions lost are those of paths that reach the source: the chance
+    to reach it from the start times its own chance of a conversion. Both
+    follow from one elimination of the chain, whatever the length of paths.
     """
-    codes, names = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
-    place = {name: i for i, name in enumerate(names)}
-    src, dst = codes[:len(edges)], codes[len(edges):]
-    p = edges["n"].to_numpy(float)
-    p /= np.bincount(src, p, len(names))[src]
-    stays = np.bincount(src, p * (src == dst), len(names))
-    p = np.where(src == dst, 0.0, p / (1.0 - stays[src]))
-    order = np.argsort(src, kind="stable")
-    src, dst, p = src[order], dst[order], p[order]
-    heads, first = np.unique(src, return_index=True)
-    chance = []
-    width = max(1, CELLS // max(1, len(p)))  # removals solved side by side
-    tried = [None, *removed]
-    for at in range(0, len(tried), width):
-        gone = [(place[s], j) for j, s in enumerate(tried[at:at + width]) if s is not None]
-        rows, cols = (np.array([g[k] for g in gone], int) for k in (0, 1))
-        x = np.zeros((len(names), len(tried[at:at + width])))
-        moved = 1.0
-        while moved > 1e-15:
-            if CONVERSION in place:
-                x[place[CONVERSION]] = 1.0
-            new = np.add.reduceat(p[:, None] * x[dst], first)
-            old = x[heads]
-            x[heads] = new
-            x[rows, cols] = 0.0
-            moved = np.abs(x[heads] - old).max()
-        chance.extend(x[place[START]])
-    return [1.0 - c / chance[0] if chance[0] > 0 else 0.0 for c in chance[1:]]
+    steps = _eliminate(edges)
+    place = {name: i for i, name in enumerate([s[0] for s in steps] + [CONVERSION])}
+    effects = []
+    width = max(1, CELLS // len(place))  # removals solved side by side
+    for at in range(0, len(removed), width):
+        part = [place[s] for s in removed[at:at + width]]
+        # column 0: chance of a conversion; others: visits to a source, in some unit
+        x = np.zeros((len(place), 1 + len(part)))
+        x[part, np.arange(1, 1 + len(part))] = 1.0
+        for state, _, _, passed in steps:
+            for src, share in passed:
+                x[place[src]] += share * x[place[state]]
+        x[place[CONVERSION], 0] = 1.0
+        for state, row, total, _ in reversed(steps):
+            for dst, n in row.items():
+                if dst != NULL:
+                    x[place[state]] += n * x[place[dst]]
+            x[place[state]] /= total
+        start = x[place[START]]
+        reached = start[1:] / x[part, np.arange(1, 1 + len(part))]
+        effects.extend(reached * x[part, 0] / start[0] if start[0] > 0 else np.zeros(len(part)))
+    return [float(e) for e in effects]
 
 
 def markov_attribution(hits: DataFrame, removals_per_task: int = 256) -> DataFrame:

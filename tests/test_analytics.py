@@ -4,13 +4,15 @@ exact answers computed independently (DuckDB and NumPy) on the same tables."""
 from __future__ import annotations
 
 import math
+import time
 from datetime import date, timedelta
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from sitelens.operators import trends
+from sitelens.operators import graph, trends
 from sitelens.plans import analytics, dashboard
 from sitelens.plans import reference_sql as R
 from tests.conftest import compare_with_sql, duck
@@ -152,6 +154,19 @@ def _markov_brute_force(data_dir):
     return {s: (e, converters * e / total) for s, e in effects.items()}
 
 
+def test_removal_effects_of_a_visitor_who_goes_back_and_forth():
+    """Made-up counts: one path alternates 100,000 times between two sources, then converts."""
+    times = 100_000
+    edges = pd.DataFrame(
+        [(graph.START, "a", 1), ("a", "b", times), ("b", "a", times - 1), ("b", graph.CONVERSION, 1),
+         (graph.START, "c", 3), ("c", "c", 5), ("c", graph.CONVERSION, 1), ("c", graph.NULL, 2)],
+        columns=["src", "dst", "n"])
+    began = time.perf_counter()
+    effects = graph.removal_effects(["a", "b", "c"], edges)
+    assert time.perf_counter() - began < 1
+    assert effects == pytest.approx([0.5, 0.5, 0.5], rel=1e-9)
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_markov_attribution_matches_explicit_removals(spark, request, which):
     data_dir = request.getfixturevalue(which)
