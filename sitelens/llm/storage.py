@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.session import new_run_dir
 
+ROW_GROUP_BYTES = 32 << 20  # a writing task holds one row group in memory
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once and continue from the copy.
@@ -21,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{new_run_dir(spark, 'llm')}/{name}"
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
