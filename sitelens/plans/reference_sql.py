@@ -648,3 +648,16 @@ m AS (
     (r.field = 'path' AND r.pattern = p.pagePath)
     OR (r.field = 'title' AND contains(lower(p.pageTitle), lower(r.pattern)))))
 SELECT site, pagePath, pageTitle, coalesce(pagetype, 'other'), rule_id, views FROM m WHERE k = 1"""
+
+RELATED_PAGES_SQL = """
+WITH v AS (SELECT DISTINCT pagePath AS page, user_id FROM hits
+           WHERE eventName = 'page_view' AND pagePath IS NOT NULL AND user_id IS NOT NULL),
+n AS (SELECT page, COUNT(*) AS visitors FROM v GROUP BY 1),
+s AS (SELECT a.page, b.page AS other, COUNT(*) AS shared
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.page <> b.page
+      GROUP BY 1, 2 HAVING COUNT(*) >= 3),
+l AS (SELECT s.*, shared / (x.visitors + y.visitors - shared) AS likeness
+      FROM s JOIN n x ON x.page = s.page JOIN n y ON y.page = s.other)
+SELECT page, row_number() OVER (PARTITION BY page ORDER BY likeness DESC, other) AS k,
+  other, shared, likeness
+FROM l QUALIFY k <= 5"""

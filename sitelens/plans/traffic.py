@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitelens import config as C
 from sitelens.operators import dashboard as Q
 from sitelens.operators import hits as H
-from sitelens.operators import journeys, outcomes, rollup, staging
+from sitelens.operators import journeys, outcomes, related, rollup, staging
 from sitelens.sources.tables import read_table
 
 
@@ -110,3 +110,7 @@ def search_content_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_page_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.frequent_journeys(_hits(spark, data_dir))
+
+
+def related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related.related_pages(_hits(spark, data_dir))
