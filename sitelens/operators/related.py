@@ -31,7 +31,7 @@ def related_pages(hits: DataFrame, related: int = RELATED,
                        & c("user_id").isNotNull())
             .select(c("pagePath").alias("page"), "user_id").distinct().checkpoint())
     pages = (seen.groupBy("page").agg(F.count(F.lit(1)).alias("visitors"))
-             .where(c("visitors") >= least_shared))
+             .where(c("visitors") >= least_shared).checkpoint())
     seen = seen.join(pages.select("page"), "page", "left_semi")
     reach = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("reach"))
     widest = Window.partitionBy("page").orderBy(F.desc("reach"), F.desc("user_id"))
