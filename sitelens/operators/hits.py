@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens import config as C
@@ -274,22 +274,32 @@ USER_DIMS = ["city", "region", "deviceCategory", "operatingSystem", "browser",
 
 def page_report(hits: DataFrame, start: str | None = C.HITS_START,
                 end: str | None = C.HITS_END) -> DataFrame:
-    """The daily page report built from hits, one row per date and 7 dimensions."""
+    """The daily page report built from hits, one row per date and 7 dimensions.
+
+    The dimensions are long texts and most report rows hold a hit or two, so hits
+    are brought together by report row once, and every count follows from there.
+    """
     c = F.col
     h = unique_hits(in_range(hits, start, end),
                     ["ts", "user_id", "session_id", "eventName", "firstSessionDate",
                      "engagement_seconds", *PAGE_DIMS])
-    h = h.select(F.to_date("ts").alias("date"), *[_not_set(d) for d in PAGE_DIMS],
-                 "user_id", "session_id", "eventName", "firstSessionDate", "engagement_seconds")
     keys = ["date", *PAGE_DIMS]
-    return h.groupBy(*keys).agg(
-        F.count_if(is_page_view(c("eventName"))).cast("int").alias("screenPageViews"),
-        F.count_distinct("session_id").cast("int").alias("sessions"),
-        F.count_distinct("user_id").cast("int").alias("totalUsers"),
-        F.count_distinct(F.when(c("firstSessionDate") == c("date"), c("user_id")))
-        .cast("int").alias("newUsers"),
-        F.coalesce(F.sum("engagement_seconds"), F.lit(0.0)).cast("float")
-        .alias("userEngagementDuration"),
+    h = h.select(F.to_date("ts").alias("date"), *[_not_set(d) for d in PAGE_DIMS],
+                 "user_id", "session_id", "eventName", "firstSessionDate",
+                 "engagement_seconds").repartition(*keys)
+    # A session counts once in a report row, even if several users share its id.
+    nth = F.row_number().over(Window.partitionBy(*keys, "session_id").orderBy("user_id"))
+    users = h.withColumn("nth", nth).groupBy(*keys, "user_id").agg(
+        F.count_if(is_page_view(c("eventName"))).alias("views"),
+        F.count_if(c("session_id").isNotNull() & (c("nth") == 1)).alias("sessions"),
+        F.max(F.coalesce(c("firstSessionDate") == c("date"), F.lit(False))).alias("new"),
+        F.sum("engagement_seconds").alias("seconds"))
+    return users.groupBy(*keys).agg(
+        F.sum("views").cast("int").alias("screenPageViews"),
+        F.sum("sessions").cast("int").alias("sessions"),
+        F.count("user_id").cast("int").alias("totalUsers"),
+        F.count_if(c("new") & c("user_id").isNotNull()).cast("int").alias("newUsers"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).cast("float").alias("userEngagementDuration"),
     )
 
 

@@ -46,3 +46,10 @@ def test_hit_scans_read_only_needed_columns(spark, small_dir):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     for unused in ("pageTitle", "pageReferrer", "city", "searchTerm"):
         assert unused not in scan
+
+
+def test_page_report_moves_its_long_rows_twice(spark, small_dir):
+    """Once to keep each hit once, once to bring the hits of a report row together."""
+    plan = _plan(traffic.page_report(spark, small_dir))
+    assert "Expand" not in plan  # would copy every row for each distinct count
+    assert plan.count("Exchange ") == 2
