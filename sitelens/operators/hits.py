@@ -27,6 +27,13 @@ HIT_COLUMNS = ["hit_id", "ts", "received_at", "user_id", "session_id", "eventNam
                "searchTerm", "session_engaged", "session_seconds", "engagement_seconds"]
 
 
+def first_arrival(columns: Iterable[str]) -> Column:
+    """Aggregate: the first-arrived copy of a hit, as a struct of ``received_at``
+    and the given columns, which also settle ties in table order."""
+    wanted = set(columns) - {"hit_id", "received_at"}
+    return F.min(F.struct("received_at", *[c for c in HIT_COLUMNS if c in wanted]))
+
+
 def unique_hits(hits: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per hit_id with the given columns, taken from its first arrival.
 
@@ -38,7 +45,7 @@ def unique_hits(hits: DataFrame, columns: Iterable[str]) -> DataFrame:
     """
     wanted = set(columns)
     cols = [c for c in HIT_COLUMNS if c in wanted and c not in ("hit_id", "received_at")]
-    best = hits.groupBy("hit_id").agg(F.min(F.struct("received_at", *cols)).alias("_h"))
+    best = hits.groupBy("hit_id").agg(first_arrival(cols).alias("_h"))
     out = ["hit_id"] + (["received_at"] if "received_at" in wanted else []) + cols
     return best.select("hit_id", *[F.col("_h")[c].alias(c) for c in out[1:]])
 

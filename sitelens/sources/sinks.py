@@ -70,12 +70,14 @@ def overwrite_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
      .partitionBy(partition_col).parquet(path))
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str],
+                       clustered: bool = False) -> None:
     """Overwrite only the partitions present in ``df``; others stay as they are.
 
-    Rerunning with the same rows gives the same table.
+    Rerunning with the same rows gives the same table. Rows that already lie
+    together by partition (``clustered``) are written without another shuffle.
     """
-    (_clustered(df, partition_cols).write.mode("overwrite")
+    ((df if clustered else _clustered(df, partition_cols)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 

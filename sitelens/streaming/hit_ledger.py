@@ -3,16 +3,16 @@
 Hits arrive as files, in arrival order, and are read with Structured Streaming.
 Each micro-batch goes through :func:`process_hit_batch` (``foreachBatch``):
 
-1. the batch keeps one copy per ``hit_id`` (its first arrival);
-2. hits already in the ledger are dropped by an anti join that reads only the
-   ledger days the batch touches (copies of a hit share its time, so they
-   share its day partition);
-3. the new hits are staged, then written to the ledger partitions
-   ``(day, batch_id)`` with dynamic partition overwrite, so a replayed batch
-   rewrites exactly what it wrote before;
-4. for each derived table the new hits are reduced to partial counts, written
-   to partitions ``(day, batch_id)`` of their own in the same way;
-5. daily, hourly and sliding tables are brought up to date for the touched days
+1. hits are sorted into ranges of day and ``hit_id``, together with the ids that
+   the ledger holds for those days. Copies of a hit share its time, so they meet
+   in one range, where the first arrival is kept and known hits are dropped;
+2. as each range holds few days, it is written as it lies to the ledger
+   partitions ``(day, batch_id)``: whole hits are shuffled and written once.
+   Dynamic partition overwrite makes a replayed batch rewrite exactly what it
+   wrote before;
+3. for each derived table the new hits are read back from the ledger, reduced to
+   partial counts and written to partitions ``(day, batch_id)`` of their own;
+4. daily, hourly and sliding tables are brought up to date for the touched days
    by adding up partial counts, so no earlier hit is read again. Inactivity
    windows can reach over any number of days and are put together from the
    partial counts when they are read.
@@ -55,7 +55,6 @@ class HitStreamTables:
         self.sliding = f"{self.root}/active_users_sliding"
         self.partials = f"{self.root}/partial_counts"
         self.checkpoint = f"{self.root}/_checkpoint"
-        self.incoming = f"{self.root}/_incoming"
 
 
 def _ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -68,30 +67,33 @@ def _days(df: DataFrame, column: str) -> list[date]:
     return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
-def _stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    """Write a batch's intermediate rows once and read them back, cutting the
-    lineage so later steps do not recompute the batch."""
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+def _copies_differ_in_day(batch: DataFrame) -> bool:
+    """Whether any hit of the batch has copies of different days, or some without one."""
+    day = F.coalesce(F.unix_date(F.to_date("ts")), F.lit(-2 ** 31))
+    spans = batch.groupBy("hit_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    return not spans.filter(F.col("first") != F.col("last")).isEmpty()
 
 
 def new_hits(spark: SparkSession, batch: DataFrame, batch_id: int,
              tables: HitStreamTables) -> tuple[DataFrame, list[date]]:
     """Append the batch's unseen hits to the ledger; return them and their days."""
-    unique = H.unique_hits(batch, H.HIT_COLUMNS).select(*H.HIT_COLUMNS) \
-        .withColumn("day", F.to_date("ts"))
-    staged = _stage(spark, unique, f"{tables.incoming}/batch={batch_id}/unique")
-    days = _days(staged, "day")
-    fresh = staged
-    if days and path_exists(spark, tables.ledger):
+    c = F.col
+    if _copies_differ_in_day(batch):
+        batch = H.unique_hits(batch, H.HIT_COLUMNS)
+    rows = batch.select(*H.HIT_COLUMNS, F.to_date("ts").alias("day"), F.lit(False).alias("seen"))
+    if path_exists(spark, tables.ledger):
         seen = (_ledger(spark, tables.ledger)
-                .filter(F.col("day").isin(days) & (F.col("batch_id") != batch_id))
-                .select("day", "hit_id"))
-        fresh = staged.join(seen, ["day", "hit_id"], "left_anti")
-    fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    fresh = _stage(spark, fresh, f"{tables.incoming}/batch={batch_id}/new")
-    sinks.replace_partitions(fresh, tables.ledger, ["day", "batch_id"])
-    return fresh, _days(fresh, "day")
+                .filter(c("day").isin(_days(rows, "day")) & (c("batch_id") != batch_id))
+                .select("day", "hit_id", F.lit(True).alias("seen")))
+        rows = rows.unionByName(seen, allowMissingColumns=True)
+    fresh = (rows.repartitionByRange("day", "hit_id").groupBy("day", "hit_id")
+             .agg(H.first_arrival(H.HIT_COLUMNS).alias("_h"), F.bool_or("seen").alias("seen"))
+             .filter(~c("seen"))
+             .select("hit_id", *[c("_h")[name].alias(name) for name in H.HIT_COLUMNS[1:]],
+                     "day", F.lit(batch_id).cast("long").alias("batch_id")))
+    sinks.replace_partitions(fresh, tables.ledger, ["day", "batch_id"], clustered=True)
+    written = _ledger(spark, tables.ledger).filter(c("batch_id") == batch_id)
+    return written, _days(written, "day")
 
 
 def page_hours(hits: DataFrame) -> DataFrame:
@@ -176,7 +178,6 @@ def process_hit_batch(batch: DataFrame, batch_id: int, tables: HitStreamTables,
     if days:
         for output in outputs:
             _update(output, _add_partials(fresh, batch_id, output, tables), days, tables)
-    sinks.remove_own_folder(spark, f"{tables.incoming}/batch={batch_id}")
 
 
 def run_hit_stream(spark: SparkSession, source: str, tables: HitStreamTables,

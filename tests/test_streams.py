@@ -3,6 +3,8 @@ hits arrive in one batch, in several, across a restart or with a replay."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -114,3 +116,40 @@ def test_empty_batch_changes_nothing(spark, small_dir, tmp_path):
     after = {name: sorted(tuple(r) for r in reader(spark, tables).collect())
              for name, reader in READERS.items()}
     assert before == after
+
+
+def _made_up_hits(spark, rows):
+    """Made-up hits of (hit_id, ts, received_at, user_id, session_id)."""
+    hits = [{"hit_id": i, "ts": ts, "received_at": at, "user_id": user, "session_id": session,
+             "eventName": "page_view", "pagePath": "/a"} for i, ts, at, user, session in rows]
+    return spark.createDataFrame([tuple(h.get(f) for f in HITS.fieldNames()) for h in hits], HITS)
+
+
+def test_whole_hits_are_shuffled_and_written_once(spark, small_dir, tmp_path, monkeypatch):
+    tables = HL.HitStreamTables(str(tmp_path / "out"))
+    plans = []
+    write = HL.sinks.replace_partitions
+
+    def noted(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(HL.sinks, "replace_partitions", noted)
+    fresh, _ = HL.new_hits(spark, read_table(spark, small_dir, "hits"), 0, tables)
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1
+    assert all(tables.ledger in path for path in fresh.inputFiles())  # no second copy aside
+    days = fresh.select("day").distinct().count()
+    assert len(fresh.inputFiles()) < days + 4  # each task holds few days
+
+
+def test_copies_of_several_days_are_one_hit(spark, tmp_path):
+    tables = HL.HitStreamTables(str(tmp_path / "out"))
+    noon, late, next_day = (datetime(2025, 1, 1, 12), datetime(2025, 1, 1, 13),
+                            datetime(2025, 1, 2, 12))
+    HL.process_hit_batch(_made_up_hits(spark, [
+        (1, next_day, late, 7, 70), (1, noon, noon, 7, 70),
+        (2, None, late, 8, 80), (2, noon, noon, 8, 80), (3, noon, noon, 9, 90)]), 0, tables)
+    HL.process_hit_batch(_made_up_hits(spark, [
+        (3, noon, next_day, 9, 90), (4, noon, next_day, 9, 90)]), 1, tables)
+    got = sorted((r.hit_id, r.ts, r.received_at) for r in HL.read_ledger(spark, tables).collect())
+    assert got == [(1, noon, noon), (2, noon, noon), (3, noon, noon), (4, noon, next_day)]
