@@ -153,3 +153,19 @@ def test_copies_of_several_days_are_one_hit(spark, tmp_path):
         (3, noon, next_day, 9, 90), (4, noon, next_day, 9, 90)]), 1, tables)
     got = sorted((r.hit_id, r.ts, r.received_at) for r in HL.read_ledger(spark, tables).collect())
     assert got == [(1, noon, noon), (2, noon, noon), (3, noon, noon), (4, noon, next_day)]
+
+
+@pytest.mark.parametrize("output", ["windows"])
+def test_counts_come_from_the_ledger(spark, tmp_path, monkeypatch, output):
+    """New hits are counted from the ledger's own files, not from a copy beside them."""
+    tables = HL.HitStreamTables(str(tmp_path / "out"))
+    files, count = [], HL.PARTIALS[output]
+
+    def noted(hits):
+        files.extend(hits.inputFiles())
+        return count(hits)
+
+    monkeypatch.setitem(HL.PARTIALS, output, noted)
+    noon = datetime(2025, 1, 1, 12)
+    HL.process_hit_batch(_made_up_hits(spark, [(1, noon, noon, 7, 70)]), 0, tables, (output,))
+    assert files and all(tables.ledger in path for path in files)
