@@ -155,7 +155,7 @@ def test_copies_of_several_days_are_one_hit(spark, tmp_path):
     assert got == [(1, noon, noon), (2, noon, noon), (3, noon, noon), (4, noon, next_day)]
 
 
-@pytest.mark.parametrize("output", ["windows", "hourly", "daily"])
+@pytest.mark.parametrize("output", ["windows", "hourly", "daily", "sliding"])
 def test_counts_come_from_the_ledger(spark, tmp_path, monkeypatch, output):
     """New hits are counted from the ledger's own files, not from a copy beside them."""
     tables = HL.HitStreamTables(str(tmp_path / "out"))
