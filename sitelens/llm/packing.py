@@ -27,6 +27,7 @@ from sitelens.sources.tables import read_table
 SEQUENCE_TOKENS = 2048
 UNIT = 8      # tokens per length class of the cutting-stock program
 BUNDLE = 512  # most tokens of short pieces that are packed as one
+EXACT_LENGTHS = 64  # up to so many different lengths are packed without rounding
 ROWS_PER_RANKING = 100_000
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
@@ -79,20 +80,20 @@ def _slots(bins: list[tuple[dict[int, int], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-def _items(lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _items(lengths: np.ndarray, counts: np.ndarray, unit: int) -> np.ndarray:
     """What the program packs: pieces, or bundles of equally short ones.
 
     A bundle has as many pieces as lose least by rounding up to whole classes.
     Rows (length, first rank, pieces an item, class, first item of the class).
     """
-    rows, used = [], np.zeros(lengths.max(initial=0) // UNIT + BUNDLE // UNIT + 2, np.int64)
+    rows, used = [], np.zeros(lengths.max(initial=0) // unit + BUNDLE // unit + 2, np.int64)
     for length, count in zip(lengths.tolist(), counts.tolist()):
         sizes = range(1, max(1, BUNDLE // length) + 1)
-        many = min(sizes, key=lambda k: (-k * length % UNIT / k, k))
+        many = min(sizes, key=lambda k: (-k * length % unit / k, k))
         whole = count // many * many
         for first, pieces, each in ((0, whole, many), (whole, count - whole, 1)):
             if pieces:
-                kind = -(-each * length // UNIT)
+                kind = -(-each * length // unit)
                 rows.append((length, first, each, kind, used[kind]))
                 used[kind] += pieces // each
     return np.array(rows, np.int64).reshape(-1, 5)
@@ -105,12 +106,14 @@ def assign_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = pieces.groupBy("_class").count().orderBy("_class").collect()
     sizes = np.array([r["_class"] for r in histogram], np.int64)
     counts = np.array([r["count"] for r in histogram], np.int64)
-    items = _items(sizes, counts)
+    # few different lengths leave nothing to fill the gaps that rounding makes
+    unit = 1 if len(sizes) <= EXACT_LENGTHS else UNIT
+    items = _items(sizes, counts, unit)
     ends = np.append(items[1:, 1], 0)  # of an item row: the next one's first rank, or all pieces
     ends = np.where(ends > 0, ends, counts[np.searchsorted(sizes, items[:, 0])])
     demand = np.bincount(items[:, 3], (ends - items[:, 1]) // items[:, 2]).astype(np.int64)
     kinds = np.flatnonzero(demand)
-    slots = _slots(plan(kinds, demand[kinds], capacity // UNIT))
+    slots = _slots(plan(kinds, demand[kinds], capacity // unit))
 
     # rank within a class: number small shares of it, then add the shares before
     shares = max(1, int(counts.sum()) // ROWS_PER_RANKING)
