repair_reloaded_days: bring the loads of a report row together once

Symptom: repair_reloaded_days shuffled each raw table three times: to merge equal rows, to find the latest load of each report row, and to write by day.
Evidence: Over 0.02 GB of raw tables 452 MB were written to the shuffle, in 12 exchanges. Merging before the shuffle removed under 1% of the rows.
Fix: Rows are dealt by report row once and sorted once; equal rows and the latest load are both found in that order. The balanced write by day stays.
Effect: at 1 GB of input CPU 561 -> 496 s, shuffle 4.24 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2042 -> 1487 s, shuffle 23.41 -> 14.22 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 2.63 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 584 -> 512 s, shuffle 4.20 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -234,13 +234,20 @@ def mark_reloaded(table: DataFrame) -> DataFrame:
     of its report row's latest load (``_newest``).
 
     Rows report the same thing when they agree in everything but the metrics,
-    the load metadata and the campaign id. Equal rows collapse before the
-    shuffle, so a report row holds only its different versions.
+    the load metadata and the campaign id. There are as many of them as the day
+    was loaded. They are brought together once, by report row, which serves both
+    the search for equal rows and the choice of the latest load.
     """
     loose = {"loaded_date", "source_system", "sessionCampaignId"}
     keys = [f.name for f in table.schema.fields
             if f.dataType.typeName() not in ("integer", "float") and f.name not in loose]
-    rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rest = [name for name in table.columns if name not in keys]
+    equal = Window.partitionBy(*keys, *rest).orderBy("loaded_date")
+    whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (table.repartition(*keys)
+            .withColumns({"_copies": F.count(F.lit(1)).over(whole),
+                          "_nth": F.row_number().over(equal)})
+            .where("_nth = 1").drop("_nth"))
     latest = F.max("loaded_date").over(Window.partitionBy(*keys))
     return rows.withColumn("_newest", F.col("loaded_date") == latest)
 

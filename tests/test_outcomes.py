@@ -54,6 +54,20 @@ def test_repair_keeps_each_report_row_once(spark, odd_dir):
     assert all(r.raw_rows == r.kept_rows for r in again)
 
 
+def test_report_rows_are_brought_together_once_to_mark_them(spark):
+    early, late = date(2025, 1, 2), date(2025, 1, 3)
+    rows = [("/a", 1, early), ("/a", 2, late), ("/a", 2, late), ("/a", 3, late),
+            (None, 4, early), (None, 4, early), ("/b", None, early), ("/b", 5, None), ("/c", 6, None)]
+    table = spark.createDataFrame(rows, "pagePath string, sessions int, loaded_date date")
+    marked = ingest.mark_reloaded(table)
+    assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {tuple(r) for r in marked.collect()} == {
+        ("/a", 1, early, 1, False), ("/a", 2, late, 2, True), ("/a", 3, late, 1, True),
+        (None, 4, early, 2, True), ("/b", None, early, 1, True), ("/b", 5, None, 1, None),
+        ("/c", 6, None, 1, None)}
+    assert marked.count() == 7 and ingest.mark_reloaded(table.limit(0)).isEmpty()
+
+
 def test_backfill_ranges_and_loaded_days_cover_the_range(spark, small_dir):
     missing = {(r.feed, r.start_date + timedelta(days=i))
                for r in ingest.backfill_ranges(spark, small_dir).collect() for i in range(r.days)}
