@@ -18,6 +18,12 @@ def hour_start(ts: str | Column) -> Column:
                                 F.lit(0), F.lit(0))
 
 
+def minute_start(ts: str | Column) -> Column:
+    """The timestamp truncated to its minute."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.minute(ts), F.lit(0))
+
+
 def minute_stamp(ts: str | Column) -> Column:
     """``yyyyMMddHHmm`` text of the timestamp."""
     parts = [(F.year(ts), 4), (F.month(ts), 2), (F.dayofmonth(ts), 2), (F.hour(ts), 2),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens import config as C
-from sitelens.functions.timeparts import hour_start, minute_stamp, week_start
+from sitelens.functions.timeparts import hour_start, minute_stamp, minute_start, week_start
 from sitelens.operators.sequences import hour_bucket, with_previous
 
 PAGE_VIEW = "page_view"
@@ -291,15 +291,17 @@ def page_report(hits: DataFrame, start: str | None = C.HITS_START,
                     ["ts", "user_id", "session_id", "eventName", "firstSessionDate",
                      "engagement_seconds", *PAGE_DIMS])
     keys = ["date", *PAGE_DIMS]
-    h = h.select(F.to_date("ts").alias("date"), *[_not_set(d) for d in PAGE_DIMS],
-                 "user_id", "session_id", "eventName", "firstSessionDate",
+    date = F.to_date("ts")
+    h = h.select(date.alias("date"), *[_not_set(d) for d in PAGE_DIMS], "user_id", "session_id",
+                 is_page_view(c("eventName")).alias("view"),
+                 F.coalesce(c("firstSessionDate") == date, F.lit(False)).alias("new"),
                  "engagement_seconds").repartition(*keys)
     # A session counts once in a report row, even if several users share its id.
     nth = F.row_number().over(Window.partitionBy(*keys, "session_id").orderBy("user_id"))
     users = h.withColumn("nth", nth).groupBy(*keys, "user_id").agg(
-        F.count_if(is_page_view(c("eventName"))).alias("views"),
+        F.count_if("view").alias("views"),
         F.count_if(c("session_id").isNotNull() & (c("nth") == 1)).alias("sessions"),
-        F.max(F.coalesce(c("firstSessionDate") == c("date"), F.lit(False))).alias("new"),
+        F.max("new").alias("new"),
         F.sum("engagement_seconds").alias("seconds"))
     return users.groupBy(*keys).agg(
         F.sum("views").cast("int").alias("screenPageViews"),
@@ -315,18 +317,17 @@ def engagement_report(hits: DataFrame, start: str | None = C.HITS_START,
     """The minute-level event report built from hits.
 
     Aggregated in two levels, (row, session) then row, so each session's
-    duration and engagement count once per report row.
+    duration and engagement count once per report row. Hits carry their minute
+    as one time, from which the rows then get date and minute text.
     """
     c = F.col
     h = unique_hits(in_range(hits, start, end),
                     ["ts", "session_id", "eventName", "pagePath", "pageTitle", "sessionSource",
                      "sessionMedium", "session_engaged", "session_seconds", "engagement_seconds"])
-    h = h.select(F.to_date("ts").alias("date"),
-                 minute_stamp("ts").alias("dateHourMinute"),
+    h = h.select(minute_start("ts").alias("minute"),
                  *[_not_set(d) for d in EVENT_DIMS if d != "dateHourMinute"],
                  "session_id", "session_engaged", "session_seconds", "engagement_seconds")
-    keys = ["date", "pagePath", "pageTitle", "dateHourMinute", "eventName", "sessionSource",
-            "sessionMedium"]
+    keys = ["minute", "pagePath", "pageTitle", "eventName", "sessionSource", "sessionMedium"]
     per_session = h.groupBy(*keys, "session_id").agg(
         F.count(F.lit(1)).alias("hits"),
         F.sum("engagement_seconds").alias("eng"),
@@ -341,7 +342,8 @@ def engagement_report(hits: DataFrame, start: str | None = C.HITS_START,
         F.coalesce(F.sum("eng"), F.lit(0.0)).alias("userEngagementDuration"),
     )
     return rows.select(
-        *keys,
+        F.to_date("minute").alias("date"), "pagePath", "pageTitle",
+        minute_stamp("minute").alias("dateHourMinute"), "eventName", "sessionSource", "sessionMedium",
         c("eventCount").cast("int"), c("engagedSessions").cast("int"),
         (1 - c("engagedSessions") / c("_s")).cast("float").alias("bounceRate"),
         c("averageSessionDuration").cast("float"), c("userEngagementDuration").cast("float"),

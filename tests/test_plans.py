@@ -53,3 +53,11 @@ def test_page_report_moves_its_long_rows_twice(spark, small_dir):
     plan = _plan(traffic.page_report(spark, small_dir))
     assert "Expand" not in plan  # would copy every row for each distinct count
     assert plan.count("Exchange ") == 2
+
+
+def test_reports_move_no_text_they_can_do_without(spark, small_dir):
+    events = _plan(traffic.engagement_report(spark, small_dir)).splitlines()
+    assert not any("dateHourMinute" in line for line in events if "Exchange " in line)
+    pages = _plan(traffic.page_report(spark, small_dir)).splitlines()
+    moved = next(i for i, line in enumerate(pages) if "REPARTITION_BY_COL" in line) + 1
+    assert "AS pagePath" in pages[moved] and "AS eventName" not in pages[moved]

@@ -62,3 +62,19 @@ def test_referrer_pageviews_worked_out_by_hand(spark, tmp_path):
     spark.createDataFrame(full, HITS).write.parquet(str(tmp_path / "hits.parquet"))
     got = [tuple(r) for r in traffic.referrer_pageviews_from_hits(spark, str(tmp_path)).collect()]
     assert got == [("google_search", 1 + 2 * 2), ("facebook", 0)]
+
+
+def test_event_rows_without_time_or_texts(spark):
+    """Made-up hits: unknown times are a minute of their own, seconds don't part a minute."""
+    from datetime import date, datetime
+
+    from sitelens.operators.hits import engagement_report
+    from sitelens.schemas import HITS
+    times = [None, None, datetime(2025, 1, 2, 9, 5, 1), datetime(2025, 1, 2, 9, 5, 59),
+             datetime(2025, 1, 2, 9, 6)]
+    full = [tuple({"hit_id": i, "ts": ts, "session_id": i}.get(name) for name in HITS.fieldNames())
+            for i, ts in enumerate([*times, times[-1]])]
+    report = engagement_report(spark.createDataFrame(full + full[:3], HITS), None, None)
+    assert {(r.date, r.pagePath, r.dateHourMinute, r.eventCount) for r in report.collect()} == {
+        (None, "(not set)", None, 2), (date(2025, 1, 2), "(not set)", "202501020905", 2),
+        (date(2025, 1, 2), "(not set)", "202501020906", 2)}
